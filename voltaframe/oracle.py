@@ -16,7 +16,11 @@ _REF = re.compile(r"\{\{(\w+)\}\}")
 
 
 def _raw(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    """The file's SQL without its leading comment lines."""
+    lines = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";").splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines)
 
 
 def _deps(name: str, seen: list[str]) -> None:
@@ -34,8 +38,9 @@ def expand(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_REF.sub(lambda m: m.group(1), _raw(d))}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}" if not body.lstrip().upper().startswith("WITH") else \
-        f"WITH {ctes},\n{body.lstrip()[4:].lstrip()}"
+    if body.lstrip().upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body.lstrip()[5:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:

@@ -1,0 +1,7 @@
+-- The actual-versus-forecast rows with ISO-8601 date text and NaN as NULL.
+SELECT strftime(report_date, '%Y-%m-%dT00:00:00.000Z') AS report_date, forecast_year, month,
+    CASE WHEN isnan(actual_generation_gwh) THEN NULL ELSE actual_generation_gwh END
+        AS actual_generation_gwh,
+    forecast_2016, forecast_2017, forecast_2018, forecast_2019, forecast_2020, forecast_2021,
+    forecast_2022, forecast_2023
+FROM {{actual_vs_forecast}}

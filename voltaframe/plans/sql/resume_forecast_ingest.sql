@@ -1,0 +1,2 @@
+-- Resuming a stopped landing gives exactly the full landing.
+SELECT * FROM {{ingest_load_forecasts}}

@@ -9,11 +9,10 @@ from voltaframe.functions.classify import fuel_category, nuclear_fuel_category
 from voltaframe.functions.columns import join_codes, month_start
 from voltaframe.sources.schemas import GENERATION_MEASURES
 
-PLANT_ATTRIBUTES = [
-    F.col("plant_name_eia"), F.col("state"), F.col("county"), F.col("city"),
-    F.col("latitude").alias("plant_latitude"), F.col("longitude").alias("plant_longitude"),
-    F.col("timezone"),
-]
+def _plant_attributes() -> list:
+    return [F.col("plant_name_eia"), F.col("state"), F.col("county"), F.col("city"),
+            F.col("latitude").alias("plant_latitude"),
+            F.col("longitude").alias("plant_longitude"), F.col("timezone")]
 CODES = ["energy_source_code", "fuel_type_code_pudl", "fuel_type_code_agg", "prime_mover_code"]
 
 COMBINED_COLUMNS = [
@@ -39,7 +38,7 @@ def _stage(generation: DataFrame, plants: DataFrame, unit_cols: list[str],
                              & (F.col("net_generation_mwh") >= 0))
     joined = kept.join(_plant_lookup(plants), "plant_id_eia", "left")
     return joined.select(
-        "plant_id_eia", "report_date", *unit_cols, *PLANT_ATTRIBUTES, *CODES,
+        "plant_id_eia", "report_date", *unit_cols, *_plant_attributes(), *CODES,
         *GENERATION_MEASURES, "data_maturity",
         F.year("report_date").alias("report_year"),
         F.month("report_date").alias("report_month"),

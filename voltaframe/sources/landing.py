@@ -9,18 +9,25 @@ rerunning writes the same rows again.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root``, published as views in ``database``."""
+    """Versioned Parquet tables under ``root``, published as views in a catalog database.
+
+    The database is named ``<database>_<hash of root>`` so two stores never
+    share views, while reopening the same root finds its tables again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "landed"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        self.database = f"{database}_{digest}"
+        database = self.database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
                   f"LOCATION '{self.root}/_catalog/{database}'")
 
