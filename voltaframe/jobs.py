@@ -413,3 +413,50 @@ def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "SOURCES"}]
+
+
+# ---------------------------------------------------------------- streaming
+def stream_generation_fact_totals(spark: SparkSession, tables_dir: str,
+                                  root: str | None = None) -> DataFrame:
+    """Stream the generation rows into per-plant monthly totals kept current by key."""
+    from voltaframe.streaming import generation as sg
+    from voltaframe.streaming.sources import read_stream
+    root = root or work_dir(spark, "stream-plant-totals")
+    store = TableStore(spark, root, "stream_totals")
+    return sg.run_plant_month_totals(read_stream(spark, tables_dir, "generation_fuel"), store,
+                                     f"{root}/_progress")
+
+
+def stream_recency_by_state(spark: SparkSession, tables_dir: str,
+                            root: str | None = None) -> DataFrame:
+    """Stream the generation rows and keep the latest reported month per plant state."""
+    from voltaframe.streaming import generation as sg
+    from voltaframe.streaming.sources import read_stream
+    root = root or work_dir(spark, "stream-recency")
+    store = TableStore(spark, root, "stream_recency")
+    return sg.run_latest_by_state(read_stream(spark, tables_dir, "generation_fuel"),
+                                  Sources(spark, tables_dir).plants, store, f"{root}/_progress")
+
+
+def stream_monthly_totals_with_watermark(spark: SparkSession, tables_dir: str,
+                                         lateness: str = "62 days",
+                                         root: str | None = None) -> DataFrame:
+    """Stream monthly totals that close after ``lateness`` and drop later reports."""
+    from voltaframe.streaming import generation as sg
+    from voltaframe.streaming.sources import read_stream
+    root = root or work_dir(spark, "stream-watermark")
+    sg.run_monthly_totals_with_watermark(read_stream(spark, tables_dir, "generation_fuel"),
+                                         f"{root}/totals", f"{root}/_progress", lateness)
+    return spark.read.parquet(f"{root}/totals")
+
+
+def stream_forecast_upsert(spark: SparkSession, tables_dir: str,
+                           root: str | None = None) -> DataFrame:
+    """Stream workbook rows into the forecast table, first row per key by position."""
+    from voltaframe.streaming.forecasts import run_forecast_upsert
+    from voltaframe.streaming.sources import read_stream
+    root = root or work_dir(spark, "stream-forecasts")
+    store = TableStore(spark, root, "stream_forecasts")
+    return run_forecast_upsert(read_stream(spark, tables_dir, "forecast_rows"),
+                               Sources(spark, tables_dir).forecast_sheets, store,
+                               f"{root}/_progress")

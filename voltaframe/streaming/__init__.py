@@ -1,0 +1 @@
+"""Structured Streaming jobs: running totals, latest dates and keyed forecast upserts."""
