@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # Python workers receive this module's functions by value, so executors do
@@ -43,12 +44,12 @@ def lcs_ratio(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / total if total else 0.0
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def lcs_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([lcs_ratio(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def char_tokens(s: pd.Series) -> pd.Series:
     """Each character tagged with its occurrence number, so a multiset becomes a set."""
     out = []

@@ -39,8 +39,8 @@ def linear_trend(long: DataFrame, series: str, x: str, value: str) -> DataFrame:
                   F.count_distinct(x).alias("_nx")))
     centred = long.join(stats, series).withColumn("_dx", F.col(x) - F.col("_mx"))
     fit = (centred.groupBy(series)
-           .agg((F.sum(F.col("_dx") * (F.col(value) - F.col("_my")))
-                 / F.sum(F.col("_dx") * F.col("_dx"))).alias("_slope")))
+           .agg(F.try_divide(F.sum(F.col("_dx") * (F.col(value) - F.col("_my"))),
+                             F.sum(F.col("_dx") * F.col("_dx"))).alias("_slope")))
     return (centred.join(fit, series)
             .withColumn("fitted", F.when(F.col("_nx") >= 2,
                                          F.col("_my") + F.col("_slope") * F.col("_dx")))
