@@ -39,7 +39,7 @@ def url_path(url: Column) -> Column:
     """Path of a URL without its leading '/': text after the first '/' up to '?', '' without '/'."""
     s = F.replace(F.replace(url, F.lit("http://"), F.lit("")), F.lit("https://"), F.lit(""))
     pos = F.locate("/", s)
-    tail = F.when(pos > 0, F.substr(s, pos + 1)).otherwise(F.lit(""))
+    tail = F.when(pos > 0, F.substr(s, pos + 1)).when(pos == 0, F.lit(""))
     return _before(tail, "?")
 
 
