@@ -66,11 +66,19 @@ def data_center_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).data_center_dimension
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Build all models into a landed store and fail if a declared test fails."""
+def build_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    fail_on_test: bool = False) -> DataFrame:
+    """Build all models into a landed store, then run the declared tests on the built tables.
+
+    The test results are landed as ``declared_tests`` next to the models;
+    with ``fail_on_test`` a failing test fails the build.
+    """
     store = TableStore(spark, root or work_dir(spark, "warehouse"), "warehouse")
-    counts = _build(spark, tables_dir, store)
-    return counts
+    counts, built = _build(spark, tables_dir, store)
+    tests = store.replace("declared_tests", quality.run_declared_tests(built))
+    if fail_on_test and not tests.filter(F.col("status") == "fail").isEmpty():
+        raise RuntimeError("declared tests failed after the warehouse build")
+    return store.replace("model_counts", counts)
 
 
 # ---------------------------------------------------------------- landing
@@ -176,6 +184,20 @@ def data_center_plant_pairs_within_radius(spark: SparkSession, tables_dir: str,
 
 
 # ---------------------------------------------------------------- served
+def generation_by_census_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return served.generation_by_census_region(
+        Warehouse(spark, tables_dir).monthly_generation_summary)
+
+
+def data_center_nearby_generation(spark: SparkSession, tables_dir: str,
+                                  radius_miles: float = 25.0,
+                                  since: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Plants within the radius of each located data center and their recent generation."""
+    w = Warehouse(spark, tables_dir)
+    return datacenters.nearby_generation(w.data_center_dimension, w.plant_dimension,
+                                         w.generation_fact, radius_miles, since)
+
+
 def plants_in_box_primary_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     return served.plants_in_box_primary_fuel(w.plant_dimension, w.generation_fact,

@@ -88,3 +88,36 @@ def plant_pairs_within(dim: DataFrame, plant_dim: DataFrame, radius_miles: float
                                 radius_miles)
     return pairs.select("data_center_name", "address", "dc_latitude", "dc_longitude",
                         "plant_id_eia", "distance_miles")
+
+
+def nearby_generation(dim: DataFrame, plant_dim: DataFrame, fact: DataFrame, radius_miles: float,
+                      since) -> DataFrame:
+    """Per located data-center row: plants within the radius and their generation since ``since``.
+
+    Plant generation is aggregated once per plant before it meets the pairs,
+    so the pair join carries one small row per plant.
+    """
+    per_plant = (fact.filter(F.col("report_date") >= F.lit(since))
+                 .groupBy("plant_id_eia").agg(F.sum("net_generation_mwh").alias("_gen")))
+    located = dim.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "data_center_id", "data_center_name", "address",
+        F.col("latitude").alias("dc_latitude"), F.col("longitude").alias("dc_longitude"))
+    ids = plant_pairs_within_ids(dim, plant_dim, radius_miles)
+    agg = (ids.join(per_plant, "plant_id_eia", "left")
+           .groupBy("data_center_id")
+           .agg(F.count(F.lit(1)).alias("plants_within"),
+                F.sum("_gen").alias("nearby_generation_mwh")))
+    return (located.join(agg, "data_center_id", "left")
+            .select("data_center_name", "address", "dc_latitude", "dc_longitude",
+                    F.coalesce("plants_within", F.lit(0)).alias("plants_within"),
+                    "nearby_generation_mwh"))
+
+
+def plant_pairs_within_ids(dim: DataFrame, plant_dim: DataFrame, radius_miles: float) -> DataFrame:
+    """(data_center_id, plant_id_eia) of pairs within the radius."""
+    dcs = dim.select("data_center_id", F.col("latitude").alias("_dlat"),
+                     F.col("longitude").alias("_dlon"))
+    plants = plant_dim.select("plant_id_eia", F.col("latitude").alias("_plat"),
+                              F.col("longitude").alias("_plon"))
+    return pairs_within_radius(dcs, plants, "_dlat", "_dlon", "_plat", "_plon",
+                               radius_miles).select("data_center_id", "plant_id_eia")

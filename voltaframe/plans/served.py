@@ -162,3 +162,12 @@ def missing_months(summary: DataFrame) -> DataFrame:
                 .select(F.add_months("_m0", F.col("_k")).alias("report_date")))
     present = summary.select("report_date").distinct()
     return expected.join(present, "report_date", "left_anti")
+
+
+def generation_by_census_region(summary: DataFrame) -> DataFrame:
+    """Monthly generation per census region and fuel category (region from the plant's state)."""
+    from voltaframe.functions.classify import census_region
+    return (summary.groupBy("report_date", census_region(F.col("state")).alias("census_region"),
+                            "fuel_category")
+            .agg(F.sum("total_net_generation_mwh").alias("generation_mwh"),
+                 F.count_distinct("plant_id_eia").alias("plant_count")))

@@ -92,8 +92,9 @@ MODEL_ORDER = [
 VIEW_MODELS = {"stage_generation", "stage_generation_nuclear"}
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
-    """Build every model in dependency order; returns (model, row_count).
+def build_warehouse(spark: SparkSession, tables_dir: str,
+                    store: TableStore) -> tuple[DataFrame, Warehouse]:
+    """Build every model in dependency order; returns (model, row_count) and the built graph.
 
     Staging models are views; the combined table is landed once and the marts
     read it back, so the feeds are scanned and joined a single time.
@@ -121,4 +122,4 @@ def build_warehouse(spark: SparkSession, tables_dir: str, store: TableStore) ->
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    return out, wh

@@ -114,8 +114,9 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def listing_of(url_col) -> F.Column:
     """Listing id of a page URL: its path without scheme, host, query and trailing '/'."""
     no_scheme = F.regexp_replace(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    path = F.regexp_extract(no_scheme, r"^[^/?]*(/[^?]*)", 1)
-    return F.regexp_replace(path, r"/$", "")
+    slash = F.locate("/", no_scheme)
+    from_slash = F.when(slash > 0, F.substr(no_scheme, slash)).otherwise(F.lit(""))
+    return F.regexp_replace(F.split_part(from_slash, F.lit("?"), F.lit(1)), r"/$", "")
 
 
 def latest_fetches(pages: DataFrame, page_limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
