@@ -229,3 +229,32 @@ def test_checks_pass_and_fail(spark):
              C.CheckSpec("d", lambda: C.accepted_range(df, "v", 0, 100))]
     status = {r["check_name"]: (r["failures"], r["status"]) for r in C.run_checks(spark, specs).collect()}
     assert status == {"a": (1, "error"), "b": (1, "warn"), "c": (1, "warn"), "d": (0, "pass")}
+
+
+def test_small_helpers(spark, tmp_path):
+    from voltaframe.operators.reshape import deduplicate_ordered, filtered_columns
+    from voltaframe.operators.values import (column_values, query_results_as_dict,
+                                             relations_by_prefix, single_value)
+    from voltaframe.sources.tables import read_csv_table
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
+    b = spark.createDataFrame([(1, "x"), (3, "y")], "k long, v string")
+    loose = sorted(tuple(r) for r in C.equality(a, b).collect())
+    assert loose == [("a_minus_b", 2, None), ("b_minus_a", 3, "y")]
+    strict = sorted(tuple(r) for r in C.equality(a, b, strict=True).collect())
+    assert strict == [("a_minus_b", 1, "x"), ("a_minus_b", 2, None), ("b_minus_a", 3, "y")]
+    assert filtered_columns(a, ["V"]) == ["k"]
+    first = deduplicate_ordered(a, ["k"], [F.col("v").desc_nulls_last()])
+    assert sorted(tuple(r) for r in first.collect()) == [(1, "x"), (2, None)]
+    a.createOrReplaceTempView("pre_fix_a")
+    b.createOrReplaceTempView("prexfix_b")
+    assert relations_by_prefix(spark, "pre_fix") == ["pre_fix_a"]
+    assert query_results_as_dict(a.orderBy("k", "v")) == {"k": [1, 1, 2], "v": ["x", "x", None]}
+    with pytest.raises(ValueError):
+        query_results_as_dict(a, max_rows=2)
+    assert column_values(a, "v") == ["x"]
+    assert column_values(a.filter("k > 5"), "v", default=["none"]) == ["none"]
+    assert single_value(a.filter("k > 5").select("v"), "dflt") == "dflt"
+    csv = tmp_path / "seed.csv"
+    csv.write_text("k,v\n1,a\n2,\n")
+    rows = read_csv_table(spark, str(csv), "k long, v string").collect()
+    assert [tuple(r) for r in rows] == [(1, "a"), (2, None)]

@@ -147,13 +147,28 @@ def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field_name:
 
 
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
-             tag: str = "which_diff") -> DataFrame:
-    """Set difference both ways (NULLs equal, repeats ignored), tagged a_minus_b / b_minus_a."""
+             tag: str = "which_diff", strict: bool = False,
+             precision: int | None = None) -> DataFrame:
+    """Difference both ways (NULLs equal), tagged a_minus_b / b_minus_a.
+
+    Set semantics by default (repeats ignored); ``strict`` compares bags, so
+    a row repeated a different number of times is reported.  ``precision``
+    rounds floating columns before comparing.
+    """
     cols = list(compare_columns or a.columns)
     if sorted(c.lower() for c in a.select(*cols).columns) != sorted(
             c.lower() for c in b.select(*cols).columns):
         raise ValueError("compared relations have different columns")
     x, y = a.select(*cols), b.select(*cols)
+    if precision is not None:
+        def rounded(df):
+            return df.select(*[F.round(c, precision).alias(c)
+                               if dict(df.dtypes)[c] in ("double", "float") else F.col(c)
+                               for c in cols])
+        x, y = rounded(x), rounded(y)
+    if strict:
+        return (x.exceptAll(y).select(F.lit("a_minus_b").alias(tag), *cols)
+                .unionByName(y.exceptAll(x).select(F.lit("b_minus_a").alias(tag), *cols)))
     return (x.subtract(y).select(F.lit("a_minus_b").alias(tag), *cols)
             .unionByName(y.subtract(x).select(F.lit("b_minus_a").alias(tag), *cols)))
 

@@ -51,6 +51,12 @@ def unpivot(df: DataFrame, exclude: Sequence[str] = (), remove: Sequence[str] =
     return cast.unpivot(carried, melted, field_name, value_name)
 
 
+def filtered_columns(df: DataFrame, except_: Sequence[str] = ()) -> list[str]:
+    """Column names of ``df`` without ``except_`` (matched case-insensitively), in order."""
+    ex = {c.lower() for c in except_}
+    return [c for c in df.columns if c.lower() not in ex]
+
+
 def star(df: DataFrame, except_: Sequence[str] = (), prefix: str = "",
          suffix: str = "") -> DataFrame:
     """All columns except ``except_`` (case-insensitive), renamed prefix + name + suffix."""
@@ -125,6 +131,19 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str], prefer: Sequence[Col
             .select(*df.columns))
 
 
+def deduplicate_ordered(df: DataFrame, partition_by: Sequence[str],
+                        order_by: Sequence[Column]) -> DataFrame:
+    """One row per key: the first in ``order_by`` (any sort orders, NULL placement stated).
+
+    A window per key: use :func:`deduplicate` when one key may hold a large
+    share of the rows, since a window sorts each key's rows in one task.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+    return (df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+            .drop("_rn"))
+
+
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """Integers 1..upper_bound as ``generated_number``."""
     if upper_bound <= 0:

@@ -63,3 +63,17 @@ def relations_by_pattern(spark: SparkSession, table_pattern: str,
     return sorted({t.name for t in spark.catalog.listTables(database)
                    if rx.match(t.name.lower()) and not (ex and ex.match(t.name.lower()))
                    and (allowed is None or t.name.lower() in allowed)})
+
+
+def relations_by_prefix(spark: SparkSession, prefix: str, exclude: str | None = None,
+                        database: str | None = None) -> list[str]:
+    """Catalogue tables whose name starts with ``prefix`` ('_' is a literal underscore)."""
+    return relations_by_pattern(spark, prefix + "%", exclude, database)
+
+
+def query_results_as_dict(df: DataFrame, max_rows: int = 10000) -> dict[str, list]:
+    """Column name -> list of values of a small result; refuses results over ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"result has more than {max_rows} rows")
+    return {c: [r[c] for r in rows] for c in df.columns}

@@ -24,6 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CARD_CLASS, NAME_CLASS, META_CLASS = "dc-card", "dc-name", "dc-meta"
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
+# Start tags that close an open paragraph, as browsers do.
+CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "footer", "form", "h1",
+            "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre",
+            "section", "table", "ul"}
 CARD_SCHEMA = "page_id bigint, card_pos int, name string, address string"
 DEFAULT_PAGE_LIMIT = 10
 
@@ -43,6 +47,8 @@ class _CardParser(HTMLParser):
         self._capture: list[tuple[int, list]] = []     # (depth, text buffer)
 
     def handle_starttag(self, tag, attrs):
+        if tag in CLOSES_P and "p" in self._stack:
+            self.handle_endtag("p")
         if tag in VOID_TAGS:
             return
         classes = set()

@@ -47,3 +47,8 @@ class Sources:
         for n in names:
             self.table(n).createOrReplaceTempView(n)
         return names
+
+
+def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV file or folder with a header row, typed by ``schema``; empty cells are NULL."""
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
