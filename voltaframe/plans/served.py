@@ -61,13 +61,21 @@ def monthly_mix(summary: DataFrame, state: str | None = None) -> DataFrame:
                     "generation_mwh"))
 
 
-def _window_start(as_of: dt.date, months: int = 12):
-    return F.add_months(F.lit(as_of), -months)
+def _since(start: dt.date, months_back: int = 0):
+    """report_date >= start - months_back, plus the implied report_year bound.
+
+    The year bound is redundant for the result but lets a summary stored
+    partitioned by report_year skip whole years.
+    """
+    y, m = start.year, start.month - months_back
+    while m < 1:
+        y, m = y - 1, m + 12
+    return ((F.col("report_date") >= F.add_months(F.lit(start), -months_back))
+            & (F.col("report_year") >= y))
 
 
 def state_rollup(summary: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return (summary.filter((F.col("report_date") >= _window_start(as_of))
-                           & F.col("state").isNotNull())
+    return (summary.filter(_since(as_of, 12) & F.col("state").isNotNull())
             .groupBy("state")
             .agg(F.sum("total_net_generation_mwh").alias("total_generation_mwh"),
                  F.avg("heat_rate_btu_per_kwh").alias("avg_heat_rate"),
@@ -76,8 +84,7 @@ def state_rollup(summary: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
 
 
 def fuel_mix_since(summary: DataFrame, since: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
-    return (summary.filter((F.col("report_date") >= F.lit(since))
-                           & F.col("fuel_category").isNotNull())
+    return (summary.filter(_since(since) & F.col("fuel_category").isNotNull())
             .groupBy("report_date", "report_year", "report_month", "fuel_category")
             .agg(F.sum("total_net_generation_mwh").alias("generation_mwh"),
                  F.sum("total_fuel_consumed_mmbtu").alias("fuel_consumed_mmbtu")))
@@ -87,7 +94,7 @@ def efficiency_ranking(summary: DataFrame, as_of: dt.date = DEFAULT_AS_OF, top:
                        min_rows: int = 6, min_generation: float = 1000.0) -> DataFrame:
     """Groups with the lowest mean heat rate over the last twelve months (a top-k report)."""
     keys = ["plant_name_eia", "state", "fuel_category"]
-    rows = summary.filter((F.col("report_date") >= _window_start(as_of))
+    rows = summary.filter(_since(as_of, 12)
                           & F.col("heat_rate_btu_per_kwh").isNotNull()
                           & (F.col("total_net_generation_mwh") > min_generation))
     grouped = (rows.groupBy(*keys)

@@ -107,10 +107,12 @@ def build_warehouse(spark: SparkSession, tables_dir: str,
     landed = {"combine_generation": combined}
     landed["forecasts"] = store.replace("forecasts", wh.forecasts)
     wh.__dict__["_forecast_ingest"] = (landed["forecasts"], wh.forecast_rejects)
+    # the summary is stored by report_year so date-bounded readers skip whole years
+    partitioning = {"monthly_generation_summary": ["report_year"]}
     for name in ("fuel_dimension", "plant_dimension", "generation_fact",
                  "monthly_generation_summary"):
-        landed[name] = store.replace(name, getattr(wh, name))
-        wh.__dict__[name] = landed[name]
+        landed[name] = store.replace(name, getattr(wh, name), partitioning.get(name))
+        wh.__dict__[name] = landed[name].select(*getattr(wh, name).columns)
     landed["actual_vs_forecast"] = store.replace("actual_vs_forecast", wh.actual_vs_forecast)
     landed["data_center_dimension"] = store.replace("data_center_dimension",
                                                     wh.data_center_dimension)
