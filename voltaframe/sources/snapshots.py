@@ -26,21 +26,21 @@ def append_snapshot(current: DataFrame, store_path: str, ts: dt.datetime) -> boo
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the greatest ``snapshot_ts`` without that column (repeats kept)."""
-    latest = snapshots.agg(F.max("snapshot_ts").alias("_latest"))
-    # a one-row table: broadcasting it is always safe
-    return (snapshots.join(F.broadcast(latest), F.col("snapshot_ts") == F.col("_latest"))
-            .drop("_latest", "snapshot_ts"))
+    """Rows of the greatest ``snapshot_ts`` without that column (repeats kept).
+
+    The greatest time is a scalar subquery, so the filter reaches the scan
+    (and prunes ``snapshot_ts=`` folders of a partitioned store).
+    """
+    latest = snapshots.select(F.max("snapshot_ts")).scalar()
+    return snapshots.filter(F.col("snapshot_ts") == latest).drop("snapshot_ts")
 
 
 def previous_snapshot(snapshots: DataFrame) -> DataFrame:
     """Rows of the second greatest ``snapshot_ts`` without that column."""
-    times = snapshots.select("snapshot_ts").distinct()
-    latest = times.agg(F.max("snapshot_ts").alias("_latest"))
-    second = (times.join(F.broadcast(latest), F.col("snapshot_ts") < F.col("_latest"))
-              .agg(F.max("snapshot_ts").alias("_prev")))
-    return (snapshots.join(F.broadcast(second), F.col("snapshot_ts") == F.col("_prev"))
-            .drop("_prev", "snapshot_ts"))
+    latest = snapshots.select(F.max("snapshot_ts")).scalar()
+    previous = (snapshots.filter(F.col("snapshot_ts") < latest)
+                .select(F.max("snapshot_ts")).scalar())
+    return snapshots.filter(F.col("snapshot_ts") == previous).drop("snapshot_ts")
 
 
 def read_store(spark, store_path: str, schema) -> DataFrame:
