@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 
 def with_snapshot_ts(df: DataFrame, ts: dt.datetime) -> DataFrame:
-    return df.select(F.lit(ts).cast("timestamp_ntz").alias("snapshot_ts"), *df.columns)
+    """Prefix the wall-clock snapshot time (no time zone is involved in the conversion)."""
+    text = F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    return df.select(F.to_timestamp_ntz(text).alias("snapshot_ts"), *df.columns)
 
 
 def append_snapshot(current: DataFrame, store_path: str, ts: dt.datetime) -> bool:
