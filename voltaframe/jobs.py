@@ -469,7 +469,8 @@ def stream_monthly_totals_with_watermark(spark: SparkSession, tables_dir: str,
     root = root or work_dir(spark, "stream-watermark")
     sg.run_monthly_totals_with_watermark(read_stream(spark, tables_dir, "generation_fuel"),
                                          f"{root}/totals", f"{root}/_progress", lateness)
-    return spark.read.parquet(f"{root}/totals")
+    return (spark.read.schema("net_generation_mwh double, record_count bigint, report_month date")
+            .parquet(f"{root}/totals").select("report_month", "net_generation_mwh", "record_count"))
 
 
 def stream_forecast_upsert(spark: SparkSession, tables_dir: str,

@@ -18,8 +18,9 @@ def first_rows(stream: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def run_forecast_upsert(stream: DataFrame, sheets: DataFrame, store: TableStore,
                         checkpoint: str) -> DataFrame:
-    sink = KeyedUpsertSink(store, "forecasts", ["pk"])
-    query = (first_rows(stream, sheets).writeStream.outputMode("update").foreachBatch(sink)
+    rows = first_rows(stream, sheets)
+    sink = KeyedUpsertSink(store, "forecasts", ["pk"], rows.schema)
+    query = (rows.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return sink.read().select(*workbook.FORECAST_COLUMNS)

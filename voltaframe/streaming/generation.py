@@ -28,8 +28,9 @@ def plant_month_totals(stream: DataFrame) -> DataFrame:
 
 def run_plant_month_totals(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Process all available rows into the keyed totals table and return it."""
-    sink = KeyedUpsertSink(store, "plant_month_totals", ["plant_id_eia", "report_date"])
-    return _run(plant_month_totals(stream), sink, checkpoint)
+    agg = plant_month_totals(stream)
+    sink = KeyedUpsertSink(store, "plant_month_totals", ["plant_id_eia", "report_date"], agg.schema)
+    return _run(agg, sink, checkpoint)
 
 
 def latest_by_state(stream: DataFrame, plants: DataFrame) -> DataFrame:
@@ -41,8 +42,9 @@ def latest_by_state(stream: DataFrame, plants: DataFrame) -> DataFrame:
 
 def run_latest_by_state(stream: DataFrame, plants: DataFrame, store: TableStore,
                         checkpoint: str) -> DataFrame:
-    sink = KeyedUpsertSink(store, "latest_by_state", ["state"])
-    return _run(latest_by_state(stream, plants), sink, checkpoint)
+    agg = latest_by_state(stream, plants)
+    sink = KeyedUpsertSink(store, "latest_by_state", ["state"], agg.schema)
+    return _run(agg, sink, checkpoint)
 
 
 def monthly_totals_with_watermark(stream: DataFrame, lateness: str = "62 days") -> DataFrame:

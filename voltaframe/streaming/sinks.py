@@ -19,10 +19,11 @@ from voltaframe.sources.landing import TableStore
 class KeyedUpsertSink:
     """``foreachBatch`` target replacing rows of ``table`` by ``keys`` (NULL keys equal)."""
 
-    def __init__(self, store: TableStore, table: str, keys: list[str]):
+    def __init__(self, store: TableStore, table: str, keys: list[str], schema=None):
         self.store = store
         self.table = table
         self.keys = keys
+        self.schema = schema
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
@@ -41,4 +42,7 @@ class KeyedUpsertSink:
         self.store.replace(self.table, merged.checkpoint())
 
     def read(self) -> DataFrame:
+        """The current table; empty (with the stream's schema) before any row arrived."""
+        if not self.store.exists(self.table) and self.schema is not None:
+            return self.store.spark.createDataFrame([], self.schema)
         return self.store.read(self.table)

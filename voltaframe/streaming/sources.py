@@ -9,12 +9,18 @@ from voltaframe.sources.schemas import SOURCES
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name``: ``<folder>/<name>.parquet``, or the
-    Parquet files inside ``<folder>/<name>/`` when the table is a folder of parts."""
+    """Stream table ``name`` of ``folder``: the single file ``<name>.parquet``, or
+    the part files when ``<name>.parquet`` is a folder (new parts arrive as batches)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(SOURCES[name]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(SOURCES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if single_file:
+        # a file cannot be a stream source itself: stream its folder, this file only
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def read_stream_parts(spark: SparkSession, parts_dir: str, name: str,
