@@ -26,20 +26,26 @@ class KeyedUpsertSink:
         self.schema = schema
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if not self.store.exists(self.table):
-            self.store.replace(self.table, batch)
-            return
-        current = self.store.read(self.table)
-        cond = None
-        for k in self.keys:
-            c = current[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(batch.select(*self.keys), cond, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns))
-        # the new version must not read the files it replaces: cut the lineage first
-        self.store.replace(self.table, merged.checkpoint())
+        # the batch is used by several actions: keep it instead of re-running the
+        # stateful aggregation for each of them
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            if not self.store.exists(self.table):
+                self.store.replace(self.table, batch)
+                return
+            current = self.store.read(self.table)
+            cond = None
+            for k in self.keys:
+                c = current[k].eqNullSafe(batch[k])
+                cond = c if cond is None else cond & c
+            kept = current.join(batch.select(*self.keys), cond, "left_anti")
+            merged = kept.unionByName(batch.select(*current.columns))
+            # the new version must not read the files it replaces: cut the lineage first
+            self.store.replace(self.table, merged.checkpoint())
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         """The current table; empty (with the stream's schema) before any row arrived."""
