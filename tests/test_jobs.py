@@ -250,3 +250,22 @@ def test_table_columns_check(spark, tables_root):
     got = sorted(tuple(r) for r in jobs.check_table_columns(spark, folder).collect())
     assert got == [("plants", "OWNER", "unexpected"), ("plants", "TIMEZONE", "missing")]
     assert jobs.check_table_columns(spark, base).count() == 0
+
+
+def test_display_reshapes(spark, tables_root):
+    from voltaframe.functions.columns import parse_iso_text
+    from voltaframe.plans.forecasts import trend_lines_wide
+    from voltaframe.plans.resources import names_wide
+    tables = os.path.join(tables_root, "sf0.01")
+    long = jobs.resource_names_by_year(spark, tables)
+    years = sorted({r["file_year"] for r in long.collect()})
+    wide = names_wide(long, years).collect()
+    for r in long.collect():
+        assert wide[r["position"] - 1][str(r["file_year"])] == r["simplified_name"]
+    trends = jobs.forecast_trend_lines(spark, tables)
+    both = trend_lines_wide(trends)
+    dates = {r["report_date"] for r in trends.collect()}
+    assert both.count() == len(dates)
+    served = jobs.national_monthly_mix(spark, tables).select(
+        parse_iso_text("report_date").cast("date").alias("d")).first()["d"]
+    assert isinstance(served, dt.date)

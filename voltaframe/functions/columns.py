@@ -97,6 +97,11 @@ def iso_midnight_text(date_col: ColumnLike) -> Column:
     return F.date_format(_col(date_col).cast("date"), "yyyy-MM-dd'T'00:00:00.000'Z'")
 
 
+def parse_iso_text(text_col: ColumnLike) -> Column:
+    """ISO-8601 text such as 2020-01-01T00:00:00.000Z back to a timestamp (no time zone)."""
+    return F.to_timestamp_ntz(_col(text_col), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+
+
 def nan_to_null(c: ColumnLike) -> Column:
     """Replace floating NaN by NULL."""
     col = _col(c)

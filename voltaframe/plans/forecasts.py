@@ -114,3 +114,14 @@ def actual_vs_forecast_by_name(summary: DataFrame, forecasts: DataFrame, simplif
     return (f.join(actuals, (F.col("forecast_year") == F.col("_y")) & (F.col("month") == F.col("_m")),
                    "left")
             .select(*AVF_COLUMNS))
+
+
+def trend_lines_wide(trends: DataFrame) -> DataFrame:
+    """Both series on one time axis: an outer join of the two series on report_date."""
+    def side(series: str, prefix: str) -> DataFrame:
+        return (trends.filter(F.col("series") == series)
+                .select("report_date", F.col("value").alias(prefix),
+                        F.col("fitted").alias(f"{prefix}_trend")))
+    return (side("actual_generation_gwh", "actual")
+            .join(side("forecast_2023", "forecast_2023"), "report_date", "full_outer")
+            .orderBy("report_date"))

@@ -37,3 +37,14 @@ def name_set(units: DataFrame, year: int, zone: str = FOCUS_ZONE) -> DataFrame:
                          & F.col("unit_name").isNotNull())
             .select(F.array_join(F.slice(words, 1, 3), " ").alias("plant_name"))
             .distinct())
+
+
+def names_wide(by_year: DataFrame, years: list[int]) -> DataFrame:
+    """The ragged display table: one column per list year, names in order of first appearance.
+
+    Pivots the long (file_year, position, simplified_name) form; a year with
+    fewer names is padded with NULL.  ``years`` is given so no extra job has
+    to find the pivot values.
+    """
+    return (by_year.groupBy("position").pivot("file_year", years)
+            .agg(F.first("simplified_name")).orderBy("position"))
