@@ -9,6 +9,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,13 +245,19 @@ def plant_efficiency_ranking(spark: SparkSession, tables_dir: str,
 
 
 def export_json_records(spark: SparkSession, tables_dir: str,
-                        out_dir: str | None = None) -> DataFrame:
-    """Write the national monthly mix as JSON lines (null fields kept) and read the records back."""
-    out_dir = out_dir or work_dir(spark, "json-export")
+                        out_root: str | None = None) -> DataFrame:
+    """Write the national monthly mix as JSON lines (null fields kept) and read the records back.
+
+    Each export is a new folder under ``out_root`` (its name carries a fresh
+    id), so a reader of an earlier export never sees a partly written one and
+    nothing is deleted.
+    """
+    out_dir = f"{out_root.rstrip('/')}/records-{uuid.uuid4().hex}" if out_root \
+        else work_dir(spark, "json-export")
     rows = national_monthly_mix(spark, tables_dir)
     records = rows.select(F.to_json(F.struct(*rows.columns),
                                     {"ignoreNullFields": "false"}).alias("record"))
-    records.write.mode("overwrite").text(out_dir)
+    records.write.mode("errorifexists").text(out_dir)
     return spark.read.text(out_dir).withColumnRenamed("value", "record")
 
 
@@ -422,7 +429,7 @@ def run_checks_with_thresholds(spark: SparkSession, tables_dir: str,
     w = Warehouse(spark, tables_dir)
     status = run_checks(spark, quality.configured_checks(w, overrides))
     out_dir = out_dir or work_dir(spark, "check-status")
-    status.write.mode("overwrite").parquet(out_dir)
+    status.write.mode("errorifexists").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     if fail and not written.filter(F.col("status") == "error").isEmpty():
         raise RuntimeError("data checks failed with status error")
@@ -433,9 +440,6 @@ def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.run_declared_tests(Warehouse(spark, tables_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "DataFrame", "SparkSession", "F", "SOURCES"}]
-
 
 # ---------------------------------------------------------------- streaming
 def stream_generation_fact_totals(spark: SparkSession, tables_dir: str,
