@@ -269,3 +269,19 @@ def test_display_reshapes(spark, tables_root):
     served = jobs.national_monthly_mix(spark, tables).select(
         parse_iso_text("report_date").cast("date").alias("d")).first()["d"]
     assert isinstance(served, dt.date)
+
+
+def test_served_queries_over_a_built_store(spark, tables_root):
+    from voltaframe.plans import served
+    from voltaframe.plans.warehouse import Warehouse
+    from voltaframe.sources.landing import TableStore
+    tables = os.path.join(tables_root, "odd")
+    root = tempfile.mkdtemp(prefix="wh-served-")
+    jobs.build_warehouse(spark, tables, root).collect()
+    store = TableStore(spark, root, "warehouse")
+    built = Warehouse.over_store(spark, tables, store)
+    plan = built.monthly_generation_summary._jdf.queryExecution().executedPlan().toString()
+    assert "generation_fuel.parquet" not in plan
+    got = [tuple(r) for r in served.monthly_mix(built.monthly_generation_summary).collect()]
+    want = [tuple(r) for r in jobs.national_monthly_mix(spark, tables).collect()]
+    assert_same_bag(got, want, ["report_date", "fuel_category", "generation_mwh"])

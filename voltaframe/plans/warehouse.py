@@ -26,6 +26,26 @@ class Warehouse:
         self.spark = spark
         self.src = sources or Sources(spark, tables_dir)
 
+    @classmethod
+    def over_store(cls, spark: SparkSession, tables_dir: str, store: TableStore) -> "Warehouse":
+        """A graph whose models are read from a built store where present.
+
+        Served queries then read the landed marts instead of recomputing the
+        combined feed for every query.
+        """
+        wh = cls(spark, tables_dir)
+        for name in ("combine_generation", "fuel_dimension", "plant_dimension",
+                     "generation_fact", "monthly_generation_summary", "actual_vs_forecast",
+                     "data_center_dimension"):
+            if store.exists(name):
+                landed = store.read(name)
+                model = getattr(cls(spark, tables_dir), name)
+                wh.__dict__[name] = landed.select(*model.columns)
+        if store.exists("forecasts"):
+            wh.__dict__["_forecast_ingest"] = (store.read("forecasts"),
+                                               cls(spark, tables_dir).forecast_rejects)
+        return wh
+
     # staging and intermediate
     @cached_property
     def stage_generation(self) -> DataFrame:
