@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaframe.session import checkpoint_root
+
 
 def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n without gaps in ``order`` (ties in any order)."""
     spark = df.sparkSession
+    checkpoint_root(spark)  # the sorted copy is checkpointed to the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                    .withColumn("_pid", F.spark_partition_id())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaframe.functions.columns import EARTH_RADIUS_MILES, haversine_distance
+from voltaframe.session import checkpoint_root
 
 
 def _planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -30,6 +31,7 @@ def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
     since any point outside that block is farther than a cell away.
     Queries without a coordinate and an empty point set give no row.
     """
+    checkpoint_root(queries.sparkSession)  # settled levels are checkpointed to the shared folder
     pts = points.filter(F.col(p_lat).isNotNull() & F.col(p_lon).isNotNull()).select(
         F.col(pid).alias("_pid"), F.col(p_lat).alias("_plat"), F.col(p_lon).alias("_plon"))
     pending = queries.filter(F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()).select(

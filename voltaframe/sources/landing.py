@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltaframe.session import checkpoint_root
+
 
 class TableStore:
     """Versioned Parquet tables under ``root``, published as views in a catalog database.
@@ -47,6 +49,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """New version holding the current rows plus ``df`` (insert-only)."""
+        checkpoint_root(self.spark)
         current = self.read(name) if self.exists(name) else None
         rows = df if current is None else current.unionByName(df)
         # the new version is written from a checkpointed copy, so it never reads

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from voltaframe.session import checkpoint_root
 from voltaframe.sources.landing import TableStore
 
 
@@ -24,6 +25,7 @@ class KeyedUpsertSink:
         self.table = table
         self.keys = keys
         self.schema = schema
+        checkpoint_root(store.spark)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         # the batch is used by several actions: keep it instead of re-running the
