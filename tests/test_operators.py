@@ -258,3 +258,17 @@ def test_small_helpers(spark, tmp_path):
     csv.write_text("k,v\n1,a\n2,\n")
     rows = read_csv_table(spark, str(csv), "k long, v string").collect()
     assert [tuple(r) for r in rows] == [(1, "a"), (2, None)]
+
+
+def test_sequential_values_split_equals_unsplit(spark):
+    rng = random.Random(5)
+    rows = [(g, v) for g in ("a", "b", None) for v in rng.sample(range(0, 400), 120)]
+    rows += [("a", 1000), ("a", 1001), ("a", 1003)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    plain = C.sequential_values(df, "v", 1, ["g"])
+    split = C.sequential_values(df, "v", 1, ["g"], split_by=F.floor(F.col("v") / 50))
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+    ungrouped = C.sequential_values(df.filter("g = 'a'").select("v"), "v", 1,
+                                    split_by=F.floor(F.col("v") / 50))
+    want = C.sequential_values(df.filter("g = 'a'").select("v"), "v", 1)
+    assert sorted(map(tuple, ungrouped.collect())) == sorted(map(tuple, want.collect()))

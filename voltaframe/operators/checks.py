@@ -222,12 +222,35 @@ def _and(conds):
 
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1,
-                      group_by: Sequence[str] = (), previous_name: str | None = None) -> DataFrame:
-    """Rows whose value is not the previous row's value plus ``interval`` (first row passes)."""
+                      group_by: Sequence[str] = (), previous_name: str | None = None,
+                      split_by: Column | None = None) -> DataFrame:
+    """Rows whose value is not the previous row's value plus ``interval`` (first row passes).
+
+    ``split_by`` (non-decreasing in ``column``, e.g. its year) splits each group
+    into sub-windows so a large group, or a check without ``group_by``, is
+    sorted by many tasks; the previous value across a split comes from a small
+    per-split maximum table.
+    """
     prev = previous_name or f"previous_{column}"
-    w = Window.partitionBy(*group_by).orderBy(column)
-    return (df.withColumn(prev, F.lag(column).over(w))
-            .filter(F.col(prev).isNotNull() & (F.col(column) != F.col(prev) + interval)))
+    keys = list(group_by)
+    if split_by is None:
+        w = Window.partitionBy(*keys).orderBy(column)
+        return (df.withColumn(prev, F.lag(column).over(w))
+                .filter(F.col(prev).isNotNull() & (F.col(column) != F.col(prev) + interval)))
+    base = df.withColumn("_split", split_by)
+    inner = base.withColumn("_in_split", F.lag(column).over(
+        Window.partitionBy(*keys, "_split").orderBy(column)))
+    lasts = (base.groupBy(*keys, "_split").agg(F.max(column).alias("_last"))
+             .withColumn("_before", F.lag("_last").over(
+                 Window.partitionBy(*keys).orderBy("_split")))
+             .select(*[F.col(k).alias(f"_n_{k}") for k in keys],
+                     F.col("_split").alias("_n_split"), "_before"))
+    cond = _and([F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in keys]
+                + [F.col("_split") == F.col("_n_split")])
+    joined = inner.join(lasts, cond, "left")
+    out = joined.withColumn(prev, F.coalesce("_in_split", "_before"))
+    return (out.filter(F.col(prev).isNotNull() & (F.col(column) != F.col(prev) + interval))
+            .select(*df.columns, prev))
 
 
 def recency(df: DataFrame, field_name: str, as_of, interval: str,
