@@ -5,21 +5,23 @@ from __future__ import annotations
 import re
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def column_values_ranked(df: DataFrame, column: str, where: str | None = None) -> DataFrame:
     """Distinct non-NULL values by row count descending (ties by value), with position.
 
-    Stays a DataFrame: the per-value counts are a grouped aggregate, and the
-    ranking runs over that aggregate, whose size is the column's cardinality.
+    The per-value counts are a grouped aggregate; positions come from
+    range-partitioned dense ids, so a high-cardinality column is never ranked
+    in one task.
     """
+    from voltaframe.operators.ids import dense_ids
     src = df.filter(where) if where else df
     counts = (src.filter(F.col(column).isNotNull()).groupBy(column)
               .agg(F.count(F.lit(1)).alias("n_records")))
-    order = Window.orderBy(F.col("n_records").desc(), F.col(column).asc())
-    return counts.select(column, F.row_number().over(order).alias("position"), "n_records")
+    ranked = dense_ids(counts, [F.col("n_records").desc(), F.col(column).asc()], "position")
+    return ranked.select(column, F.col("position").cast("int").alias("position"), "n_records")
 
 
 def column_values(df: DataFrame, column: str, max_records: int = 1000,
