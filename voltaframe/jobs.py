@@ -190,6 +190,12 @@ def generation_by_census_region(spark: SparkSession, tables_dir: str) -> DataFra
         Warehouse(spark, tables_dir).monthly_generation_summary)
 
 
+def plant_primary_fuel_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plant's largest fuel by positive generation, with its source type and share."""
+    w = Warehouse(spark, tables_dir)
+    return served.primary_fuel_by_plant(w.generation_fact, w.fuel_dimension)
+
+
 def data_center_nearby_generation(spark: SparkSession, tables_dir: str,
                                   radius_miles: float = 25.0,
                                   since: dt.date = dt.date(2024, 7, 1)) -> DataFrame:

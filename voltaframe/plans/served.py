@@ -178,3 +178,26 @@ def generation_by_census_region(summary: DataFrame) -> DataFrame:
                             "fuel_category")
             .agg(F.sum("total_net_generation_mwh").alias("generation_mwh"),
                  F.count_distinct("plant_id_eia").alias("plant_count")))
+
+
+def primary_fuel_by_plant(fact: DataFrame, fuel_dim: DataFrame) -> DataFrame:
+    """Each plant's largest fuel key by positive generation, keyed by plant id.
+
+    Unlike the name-keyed primary fuel of the map query, same-named plants do
+    not share a fuel here.  The ranking window holds one row per fuel key of a
+    plant, a number bounded by the fuel dimension.
+    """
+    per_key = (fact.filter(F.col("net_generation_mwh") > 0)
+               .groupBy("plant_id_eia", "fuel_dim_key")
+               .agg(F.sum("net_generation_mwh").alias("_gen")))
+    w = Window.partitionBy("plant_id_eia").orderBy(F.col("_gen").desc(),
+                                                  F.col("fuel_dim_key").asc_nulls_last())
+    totals = Window.partitionBy("plant_id_eia")
+    ranked = (per_key.withColumn("_rn", F.row_number().over(w))
+              .withColumn("_total", F.sum("_gen").over(totals)).filter(F.col("_rn") == 1))
+    types = fuel_dim.select("fuel_dim_key", "fuel_source_type").distinct()
+    return (ranked.join(types, "fuel_dim_key", "left")
+            .select("plant_id_eia", F.col("fuel_dim_key").alias("primary_fuel_dim_key"),
+                    F.col("fuel_source_type").alias("primary_fuel_source_type"),
+                    F.col("_gen").alias("primary_fuel_generation_mwh"),
+                    (F.col("_gen") / F.col("_total")).alias("primary_fuel_share")))
