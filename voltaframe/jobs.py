@@ -32,38 +32,47 @@ GEN_KEY = ["plant_id_eia", "report_date", "energy_source_code", "prime_mover_cod
 
 # ---------------------------------------------------------------- models
 def stage_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular generation rows with non-negative generation, plant attributes, calendar fields, fuel category and generator id."""
     return Warehouse(spark, tables_dir).stage_generation
 
 
 def stage_generation_nuclear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nuclear unit rows staged like the regular feed, with a unit-based generator id."""
     return Warehouse(spark, tables_dir).stage_generation_nuclear
 
 
 def combine_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both staged feeds stacked by column name with a source tag."""
     return Warehouse(spark, tables_dir).combine_generation
 
 
 def fuel_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per fuel, energy source, prime mover and category combination with its classes."""
     return Warehouse(spark, tables_dir).fuel_dimension
 
 
 def plant_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered plant with its generation span, fuel list, fuel-count class and census region."""
     return Warehouse(spark, tables_dir).plant_dimension
 
 
 def generation_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation per plant, month and fuel key with sums, weighted ratios, counts and shares."""
     return Warehouse(spark, tables_dir).generation_fact
 
 
 def monthly_generation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per plant, place and fuel with counts, coordinates and heat rate."""
     return Warehouse(spark, tables_dir).monthly_generation_summary
 
 
 def actual_vs_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Focus-area actual generation per month beside each forecast vintage."""
     return Warehouse(spark, tables_dir).actual_vs_forecast
 
 
 def data_center_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest-snapshot data centers numbered 1..n by name and address."""
     return Warehouse(spark, tables_dir).data_center_dimension
 
 
@@ -96,10 +105,12 @@ def land_sources(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 
 def ingest_load_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed forecast table: gated tabs, validated rows, first row per key."""
     return Warehouse(spark, tables_dir).forecasts
 
 
 def forecast_ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every workbook row the forecast landing does not keep, with its reason."""
     return Warehouse(spark, tables_dir).forecast_rejects
 
 
@@ -121,15 +132,18 @@ def resume_forecast_ingest(spark: SparkSession, tables_dir: str, cutoff: str = "
 
 # ---------------------------------------------------------------- data centers
 def extract_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named data-center cards from the latest fetch of each listing page (first ten pages)."""
     return listings.extract_cards(Sources(spark, tables_dir).listing_pages)
 
 
 def geocode_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted data centers with coordinates of the best US gazetteer candidate."""
     src = Sources(spark, tables_dir)
     return datacenters.geocode(listings.extract_cards(src.listing_pages), src.geocode_candidates)
 
 
 def restore_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data-center table as saved in the newest snapshot."""
     return Warehouse(spark, tables_dir).data_centers
 
 
@@ -169,16 +183,19 @@ def refresh_data_centers(spark: SparkSession, tables_dir: str,
 
 
 def data_centers_with_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located data centers for the map layer."""
     return datacenters.with_coordinates(Warehouse(spark, tables_dir).data_center_dimension)
 
 
 def nearest_plant_per_data_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest located plant per data center and its distance in miles."""
     w = Warehouse(spark, tables_dir)
     return datacenters.nearest_plant(w.data_center_dimension, w.plant_dimension)
 
 
 def data_center_plant_pairs_within_radius(spark: SparkSession, tables_dir: str,
                                           radius_miles: float = 25.0) -> DataFrame:
+    """Data-center and plant pairs within a great-circle radius."""
     w = Warehouse(spark, tables_dir)
     return datacenters.plant_pairs_within(w.data_center_dimension, w.plant_dimension,
                                           radius_miles)
@@ -206,46 +223,56 @@ def data_center_nearby_generation(spark: SparkSession, tables_dir: str,
 
 
 def plants_in_box_primary_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plants in the state box with total generation and primary fuel type."""
     w = Warehouse(spark, tables_dir)
     return served.plants_in_box_primary_fuel(w.plant_dimension, w.generation_fact,
                                              w.fuel_dimension)
 
 
 def national_monthly_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National monthly generation by fuel category, ISO dates."""
     return served.monthly_mix(Warehouse(spark, tables_dir).monthly_generation_summary)
 
 
 def state_monthly_mix(spark: SparkSession, tables_dir: str, state: str = "IL") -> DataFrame:
+    """One state's monthly generation by fuel category, ISO dates."""
     return served.monthly_mix(Warehouse(spark, tables_dir).monthly_generation_summary, state)
 
 
 def actual_vs_forecast_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The actual-versus-forecast table with ISO dates and NaN as NULL."""
     return forecasts.serve_actual_vs_forecast(Warehouse(spark, tables_dir).actual_vs_forecast)
 
 
 def forecast_mase_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MASE of each vintage against a previous-month benchmark."""
     return forecasts.mase_by_vintage(Warehouse(spark, tables_dir).actual_vs_forecast, 1)
 
 
 def seasonal_mase_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MASE of each vintage against a same-month-last-year benchmark."""
     return forecasts.mase_by_vintage(Warehouse(spark, tables_dir).actual_vs_forecast, 12)
 
 
 def forecast_trend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trends of actuals and the latest vintage with fitted values."""
     return forecasts.trend_lines(Warehouse(spark, tables_dir).actual_vs_forecast)
 
 
 def state_rollup_last_12_months(spark: SparkSession, tables_dir: str,
                                 as_of: dt.date = served.DEFAULT_AS_OF) -> DataFrame:
+    """Per-state generation, mean heat rate and plant count over twelve months."""
     return served.state_rollup(Warehouse(spark, tables_dir).monthly_generation_summary, as_of)
 
 
 def fuel_mix_since_2020(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly generation and fuel burned by fuel category from 2020 on."""
     return served.fuel_mix_since(Warehouse(spark, tables_dir).monthly_generation_summary)
 
 
 def plant_efficiency_ranking(spark: SparkSession, tables_dir: str,
                              as_of: dt.date = served.DEFAULT_AS_OF) -> DataFrame:
+    """The fifty plant, state and fuel groups with the lowest mean heat rate."""
     return served.efficiency_ranking(Warehouse(spark, tables_dir).monthly_generation_summary,
                                      as_of)
 
@@ -268,49 +295,60 @@ def export_json_records(spark: SparkSession, tables_dir: str,
 
 
 def heat_rate_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of fact heat rates in equal-width buckets."""
     return served.heat_rate_histogram(Warehouse(spark, tables_dir).generation_fact)
 
 
 def unmatched_fuel_keys_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose fuel key is NULL or missing from the fuel dimension."""
     w = Warehouse(spark, tables_dir)
     return served.unmatched_fuel_keys(w.generation_fact, w.fuel_dimension)
 
 
 def pivot_fuel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state row counts, one column per fuel category."""
     return served.fuel_counts_by_state(Warehouse(spark, tables_dir).combine_generation)
 
 
 def unpivot_fact_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact's five summed measures as long (measure, value) rows."""
     return served.fact_measures_long(Warehouse(spark, tables_dir).generation_fact)
 
 
 def fuel_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel categories by row count, most frequent first."""
     return column_values_ranked(Warehouse(spark, tables_dir).combine_generation, "fuel_category")
 
 
 def latest_report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest report date of the generation source, or 1900-01-01."""
     return served.latest_date(Sources(spark, tables_dir).generation_fuel)
 
 
 def approx_generator_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct generator ids per state and month."""
     return served.approx_generators(Warehouse(spark, tables_dir).stage_generation)
 
 
 def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month starts over the generation reporting span."""
     return served.month_spine(Sources(spark, tables_dir).generation_fuel)
 
 
 def missing_months_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly dates between the first and last summary month with no rows."""
     return served.missing_months(Warehouse(spark, tables_dir).monthly_generation_summary)
 
 
 # ---------------------------------------------------------------- row-level helpers
 def generation_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MD5 key of plant, month, energy source and prime mover per row."""
     gen = Sources(spark, tables_dir).generation_fuel
     return gen.select(*GEN_KEY, surrogate_key(GEN_KEY).alias("generation_key"))
 
 
 def safe_generation_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null-safe fuel difference and sum, zero-safe fuel per generation."""
     gen = Sources(spark, tables_dir).generation_fuel
     return gen.select(
         *GEN_KEY,
@@ -323,6 +361,7 @@ def safe_generation_arithmetic(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def listing_url_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and query parameters of every listing page URL."""
     pages = Sources(spark, tables_dir).listing_pages
     u = F.col("url")
     return pages.select("page_id", url_host(u).alias("url_host"), url_path(u).alias("url_path"),
@@ -331,19 +370,23 @@ def listing_url_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plant_name_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifier-safe slug of every plant name."""
     plants = Sources(spark, tables_dir).plants
     return plants.select("plant_id_eia", slug(F.col("plant_name_eia")).alias("slug"))
 
 
 def star_plant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant register columns except the coordinates, prefixed."""
     return reshape.star(Sources(spark, tables_dir).plants, ["LATITUDE", "Longitude"], "plant_")
 
 
 def blank_strings_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plant register with empty strings as NULL."""
     return empty_strings_to_null(Sources(spark, tables_dir).plants)
 
 
 def dedupe_generation_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report per plant, month, source and mover: final first, then larger generation."""
     gen = Sources(spark, tables_dir).generation_fuel
     prefer = [F.coalesce(F.col("data_maturity") == "final", F.lit(False)),
               F.col("net_generation_mwh")]
@@ -351,6 +394,7 @@ def dedupe_generation_reports(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def union_generation_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both generation sources aligned by name with a source column."""
     src = Sources(spark, tables_dir)
     return reshape.union_relations([("generation_fuel", src.generation_fuel),
                                     ("generation_fuel_nuclear", src.generation_fuel_nuclear)])
@@ -369,10 +413,12 @@ def union_tables_by_pattern(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- resources
 def simplify_resource_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One upper-case key word per capacity-resource unit name."""
     return resources.simplify_resource_names(Sources(spark, tables_dir).resource_units)
 
 
 def resource_names_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct simplified focus-zone names per year by first appearance."""
     return resources.names_by_year(
         resources.simplify_resource_names(Sources(spark, tables_dir).resource_units))
 
@@ -391,6 +437,7 @@ def resource_name_set(spark: SparkSession, tables_dir: str, year: int = 2025,
 
 
 def actual_vs_forecast_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actuals of focus-state plants fuzzily matching that year's resource names, beside forecasts."""
     w = Warehouse(spark, tables_dir)
     simplified = resources.simplify_resource_names(w.src.resource_units)
     return forecasts.actual_vs_forecast_by_name(w.monthly_generation_summary, w.forecasts,
@@ -443,6 +490,7 @@ def run_checks_with_thresholds(spark: SparkSession, tables_dir: str,
 
 
 def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing-row counts of the declared column tests and the missing-months test."""
     return quality.run_declared_tests(Warehouse(spark, tables_dir))
 
 
