@@ -203,6 +203,7 @@ def data_center_plant_pairs_within_radius(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- served
 def generation_by_census_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly generation and plant count per census region and fuel category."""
     return served.generation_by_census_region(
         Warehouse(spark, tables_dir).monthly_generation_summary)
 

@@ -22,24 +22,29 @@ GEN_KEY = ["plant_id_eia", "report_date", "energy_source_code", "prime_mover_cod
 
 
 def check_accepted_range(w: Warehouse, min_value: float = 17, max_value: float = 72) -> DataFrame:
+    """Plants whose latitude lies outside [min, max] (NULL passes)."""
     return C.accepted_range(w.src.plants, "latitude", min_value, max_value).select(
         "plant_id_eia", "latitude")
 
 
 def check_accepted_values(w: Warehouse, values=("final", "provisional")) -> DataFrame:
+    """Maturity values outside the accepted list, with their row counts."""
     return C.accepted_values(w.src.generation_fuel, "data_maturity", values)
 
 
 def check_at_least_one(w: Warehouse) -> DataFrame:
+    """Plants whose generation rows never report fuel units."""
     return C.at_least_one(w.src.generation_fuel, "fuel_consumed_units", ["plant_id_eia"])
 
 
 def check_cardinality_equality(w: Warehouse) -> DataFrame:
+    """(plant id, row count) pairs found in only one of generation and the register."""
     return C.cardinality_equality(w.src.generation_fuel, "plant_id_eia", w.src.plants,
                                   "plant_id_eia")
 
 
 def check_columns_equal(w: Warehouse) -> DataFrame:
+    """Fact rows whose total record count is not final plus provisional."""
     fact = w.generation_fact.select(
         "plant_id_eia", "report_date", "fuel_dim_key", F.col("total_records").alias("actual"),
         (F.col("final_records") + F.col("provisional_records")).alias("expected"))
@@ -47,10 +52,12 @@ def check_columns_equal(w: Warehouse) -> DataFrame:
 
 
 def check_equal_rowcount(w: Warehouse) -> DataFrame:
+    """Report dates whose source and staged row counts differ (one-sided dates count 0)."""
     return C.equal_rowcount(w.src.generation_fuel, w.stage_generation, ["report_date"])
 
 
 def check_equality(w: Warehouse) -> DataFrame:
+    """Rows that differ between the newest and the previous data-center snapshot."""
     cols = ["name", "address", "latitude", "longitude"]
     snaps = w.src.data_center_snapshots
     return C.equality(snapshots.newest_snapshot(snaps).select(*cols),
@@ -58,17 +65,20 @@ def check_equality(w: Warehouse) -> DataFrame:
 
 
 def check_expression_is_true(w: Warehouse) -> DataFrame:
+    """Generation rows burning more fuel for electricity than in total."""
     return C.expression_is_true(
         w.src.generation_fuel,
         F.col("fuel_consumed_for_electricity_mmbtu") <= F.col("fuel_consumed_mmbtu"))
 
 
 def check_fewer_rows_than(w: Warehouse) -> DataFrame:
+    """Dates where the nuclear feed does not have fewer rows than the regular feed."""
     return C.fewer_rows_than(w.src.generation_fuel_nuclear, w.src.generation_fuel,
                              ["report_date"])
 
 
 def check_mutually_exclusive_ranges(w: Warehouse) -> DataFrame:
+    """Monthly reporting ranges overlapping the next one per plant, source and mover."""
     d = F.col("report_date")
     return C.mutually_exclusive_ranges(
         w.src.generation_fuel, d, F.add_months(d, 1),
@@ -77,41 +87,49 @@ def check_mutually_exclusive_ranges(w: Warehouse) -> DataFrame:
 
 
 def check_not_accepted_values(w: Warehouse, values=("incremental_ytd",)) -> DataFrame:
+    """Forbidden maturity values present in the generation source."""
     return C.not_accepted_values(w.src.generation_fuel, "data_maturity", values)
 
 
 def check_not_constant(w: Warehouse) -> DataFrame:
+    """Plants whose non-NULL net generation never varies."""
     return C.not_constant(w.src.generation_fuel, "net_generation_mwh", ["plant_id_eia"])
 
 
 def check_not_empty_string(w: Warehouse) -> DataFrame:
+    """Plants whose street address is empty once spaces are trimmed."""
     return C.not_empty_string(w.src.plants, "street_address").select(
         "plant_id_eia", "street_address")
 
 
 def check_not_null_proportion(w: Warehouse, at_least: float = 0.95,
                               at_most: float = 1.0) -> DataFrame:
+    """States whose share of plants with a latitude is outside the accepted range."""
     return C.not_null_proportion(w.src.plants, "latitude", at_least, at_most, ["state"])
 
 
 def check_recency(w: Warehouse, as_of: dt.date = dt.date(2025, 7, 1),
                   allowance: str = "6 months") -> DataFrame:
+    """States whose latest staged month is older than the allowance before the as-of date."""
     return C.recency(w.stage_generation, "report_date", as_of, allowance, ["state"])
 
 
 def check_relationships_where(w: Warehouse, since: str = "2010-01-01") -> DataFrame:
+    """Recent generation rows whose plant id is not in the register."""
     return C.relationships_where(w.src.generation_fuel, "plant_id_eia", w.src.plants,
                                  "plant_id_eia", from_condition=f"report_date >= date'{since}'"
                                  ).select("plant_id_eia")
 
 
 def check_sequential_values(w: Warehouse) -> DataFrame:
+    """Landed forecast months not following the previous month of their group."""
     return C.sequential_values(w.forecasts, "month", 1,
                                ["publication_year", "zone_name", "year"]).select(
         "publication_year", "zone_name", "year", "month", "previous_month")
 
 
 def check_unique_combination(w: Warehouse) -> DataFrame:
+    """Plant, month, source and mover combinations reported more than once."""
     return C.unique_combination(w.src.generation_fuel, GEN_KEY)
 
 
