@@ -30,12 +30,19 @@ def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
     candidate among the 3x3 neighbouring cells lies within one cell size,
     since any point outside that block is farther than a cell away.
     Queries without a coordinate and an empty point set give no row.
+
+    Points sharing a coordinate are collapsed to the smallest id (only it can
+    win), and queries sharing a coordinate are answered once, so a cluster of
+    identical coordinates never multiplies into all pairs.
     """
     checkpoint_root(queries.sparkSession)  # settled levels are checkpointed to the shared folder
-    pts = points.filter(F.col(p_lat).isNotNull() & F.col(p_lon).isNotNull()).select(
-        F.col(pid).alias("_pid"), F.col(p_lat).alias("_plat"), F.col(p_lon).alias("_plon"))
-    pending = queries.filter(F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()).select(
-        F.col(qid).alias("_qid"), F.col(q_lat).alias("_qlat"), F.col(q_lon).alias("_qlon"))
+    pts = (points.filter(F.col(p_lat).isNotNull() & F.col(p_lon).isNotNull())
+           .groupBy(F.col(p_lat).alias("_plat"), F.col(p_lon).alias("_plon"))
+           .agg(F.min(pid).alias("_pid")))
+    located = queries.filter(F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()).select(
+        F.col(qid).alias("_id"), F.col(q_lat).alias("_qlat"), F.col(q_lon).alias("_qlon"))
+    pending = (located.select("_qlat", "_qlon").distinct()
+               .withColumn("_qid", F.struct("_qlat", "_qlon")))
     settled = []
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     for level in range(max_levels):
@@ -65,8 +72,11 @@ def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
-    return result.select(F.col("_qid").alias(qid), F.col("_best").alias(pid),
-                         F.col("_d").alias("distance"))
+    by_coordinate = result.select(F.col("_qid._qlat").alias("_qlat"),
+                                  F.col("_qid._qlon").alias("_qlon"), "_best", "_d")
+    return (located.join(by_coordinate, ["_qlat", "_qlon"])
+            .select(F.col("_id").alias(qid), F.col("_best").alias(pid),
+                    F.col("_d").alias("distance")))
 
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
