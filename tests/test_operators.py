@@ -272,3 +272,13 @@ def test_sequential_values_split_equals_unsplit(spark):
                                     split_by=F.floor(F.col("v") / 50))
     want = C.sequential_values(df.filter("g = 'a'").select("v"), "v", 1)
     assert sorted(map(tuple, ungrouped.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_dense_ids_split_a_hot_value(spark):
+    rows = [("hot", "same")] * 3000 + [(f"n{i}", "x") for i in range(300)]
+    df = spark.createDataFrame(rows, "name string, address string")
+    out = dense_ids(df, [F.col("name").asc_nulls_last(), F.col("address").asc_nulls_last()],
+                    "id", partitions=8)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3000
+    assert sorted(r["id"] for r in out.collect()) == list(range(1, len(rows) + 1))

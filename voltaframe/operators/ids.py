@@ -21,7 +21,14 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id",
     spark = df.sparkSession
     checkpoint_root(spark)  # the sorted copy is checkpointed to the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # ties are ordered by a hash of the row and its input position, so a value
+    # shared by many rows spreads over several range partitions
+    tiebreak = [F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h"),
+                F.monotonically_increasing_id().alias("_in")]
+    keyed = df.select("*", *tiebreak)
+    full_order = list(order) + [F.col("_h"), F.col("_in")]
+    sorted_rows = (keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
+                   .drop("_h", "_in")
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_mono", F.monotonically_increasing_id())
                    .checkpoint())
