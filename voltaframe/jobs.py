@@ -255,6 +255,11 @@ def seasonal_mase_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.mase_by_vintage(Warehouse(spark, tables_dir).actual_vs_forecast, 12)
 
 
+def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute percentage error of each vintage by years ahead of publication."""
+    return forecasts.error_by_horizon(Warehouse(spark, tables_dir).actual_vs_forecast)
+
+
 def forecast_trend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares trends of actuals and the latest vintage with fitted values."""
     return forecasts.trend_lines(Warehouse(spark, tables_dir).actual_vs_forecast)

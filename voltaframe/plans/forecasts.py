@@ -125,3 +125,20 @@ def trend_lines_wide(trends: DataFrame) -> DataFrame:
     return (side("actual_generation_gwh", "actual")
             .join(side("forecast_2023", "forecast_2023"), "report_date", "full_outer")
             .orderBy("report_date"))
+
+
+def error_by_horizon(avf: DataFrame) -> DataFrame:
+    """Mean absolute percentage error of each vintage by years ahead of its publication.
+
+    Months with a zero actual are left out of the percentage (they have no
+    relative error); n_months counts the months that were scored.
+    """
+    long = vintages_long(avf).filter(F.col("actual_generation_gwh").isNotNull()
+                                     & F.col("forecast").isNotNull()
+                                     & (F.col("actual_generation_gwh") != 0))
+    vintage = F.regexp_extract("series", r"(\d{4})$", 1).cast("int")
+    horizon = (F.year("report_date") - vintage).alias("horizon_years")
+    ape = F.abs(F.col("actual_generation_gwh") - F.col("forecast")) / F.abs(
+        F.col("actual_generation_gwh"))
+    return (long.groupBy("series", horizon)
+            .agg(F.count(F.lit(1)).alias("n_months"), F.avg(ape).alias("mape")))

@@ -1,0 +1,16 @@
+-- Mean absolute percentage error of each vintage by years ahead of its publication.
+WITH long AS (
+    UNPIVOT (SELECT report_date, actual_generation_gwh, forecast_2016, forecast_2017,
+                    forecast_2018, forecast_2019, forecast_2020, forecast_2021, forecast_2022,
+                    forecast_2023 FROM {{actual_vs_forecast}})
+    ON forecast_2016, forecast_2017, forecast_2018, forecast_2019, forecast_2020,
+       forecast_2021, forecast_2022, forecast_2023
+    INTO NAME series VALUE forecast
+)
+SELECT series,
+       CAST(year(report_date) - CAST(right(series, 4) AS INTEGER) AS INTEGER) AS horizon_years,
+       count(*) AS n_months,
+       avg(abs(actual_generation_gwh - forecast) / abs(actual_generation_gwh)) AS mape
+FROM long
+WHERE actual_generation_gwh IS NOT NULL AND forecast IS NOT NULL AND actual_generation_gwh <> 0
+GROUP BY 1, 2
