@@ -20,7 +20,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="voltaframe-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "spark.sql.warehouse.dir":
+                                            tempfile.mkdtemp(prefix="voltaframe-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltaframe-tests-"))
