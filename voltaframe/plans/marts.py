@@ -53,18 +53,24 @@ def plant_dimension(plants: DataFrame, combined: DataFrame) -> DataFrame:
                     classify.census_region(F.col("state")).alias("census_region")))
 
 
-def _record_aggregates() -> list:
+def _avg_heat_content():
+    """Unit-weighted mean heat content, defined when the summed units are > 0."""
+    return guarded_ratio(F.sum(F.col("fuel_mmbtu_per_unit") * F.col("fuel_consumed_units")),
+                         F.sum("fuel_consumed_units")).alias("avg_fuel_mmbtu_per_unit")
+
+
+def _id_counts() -> list:
+    """Exact distinct generator and nuclear unit ids (NULL ignored)."""
+    return [F.count_distinct("generator_composite_id").alias("generator_count"),
+            F.count_distinct("nuclear_unit_id").alias("nuclear_unit_count")]
+
+
+def _maturity_counts() -> list:
+    """Rows with final data and rows with any other non-NULL maturity."""
     maturity = F.col("data_maturity")
-    units = F.sum("fuel_consumed_units")
-    return [
-        guarded_ratio(F.sum(F.col("fuel_mmbtu_per_unit") * F.col("fuel_consumed_units")), units)
-        .alias("avg_fuel_mmbtu_per_unit"),
-        F.count_distinct("generator_composite_id").alias("generator_count"),
-        F.count_distinct("nuclear_unit_id").alias("nuclear_unit_count"),
-    ], [
-        F.count(F.when(maturity == "final", 1)).alias("final_records"),
-        F.count(F.when(maturity.isNotNull() & (maturity != "final"), 1)).alias("provisional_records"),
-    ]
+    return [F.count(F.when(maturity == "final", 1)).alias("final_records"),
+            F.count(F.when(maturity.isNotNull() & (maturity != "final"), 1))
+            .alias("provisional_records")]
 
 
 def generation_fact(combined: DataFrame, plants: DataFrame) -> DataFrame:
@@ -74,13 +80,12 @@ def generation_fact(combined: DataFrame, plants: DataFrame) -> DataFrame:
     state share divides by a grouped (state, month) total joined back, so a
     state holding most rows never forms one huge window partition.
     """
-    weighted, maturity = _record_aggregates()
     facts = (combined.withColumn("fuel_dim_key", fuel_key())
              .groupBy("plant_id_eia", "report_date", "fuel_dim_key")
-             .agg(*[F.sum(m).alias(m) for m in SUMMED], *weighted[:1],
+             .agg(*[F.sum(m).alias(m) for m in SUMMED], _avg_heat_content(),
                   heat_rate(F.sum("fuel_consumed_for_electricity_mmbtu"),
                             F.sum("net_generation_mwh")).alias("heat_rate_btu_per_kwh"),
-                  *weighted[1:], *maturity, F.count(F.lit(1)).alias("total_records")))
+                  *_id_counts(), *_maturity_counts(), F.count(F.lit(1)).alias("total_records")))
     plant_total = F.sum("net_generation_mwh").over(
         Window.partitionBy("plant_id_eia", "report_date"))
     with_state = (facts.withColumn("pct_of_plant_generation",
@@ -109,10 +114,10 @@ SUMMARY_KEYS = ["report_date", "report_year", "report_month", "report_month_star
 
 def monthly_generation_summary(combined: DataFrame) -> DataFrame:
     """Monthly totals per plant, place and fuel with counts, coordinates and heat rate."""
-    weighted, maturity = _record_aggregates()
     agg = (combined.groupBy(*SUMMARY_KEYS)
            .agg(*[F.sum(m).alias(f"total_{m}") for m in SUMMED],
-                *weighted, F.count(F.lit(1)).alias("record_count"), *maturity,
+                _avg_heat_content(), *_id_counts(), F.count(F.lit(1)).alias("record_count"),
+                *_maturity_counts(),
                 F.min("plant_latitude").alias("plant_latitude"),
                 F.min("plant_longitude").alias("plant_longitude")))
     return agg.select(
