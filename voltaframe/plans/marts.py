@@ -76,29 +76,31 @@ def _maturity_counts() -> list:
 def generation_fact(combined: DataFrame, plants: DataFrame) -> DataFrame:
     """Generation per plant, month and fuel key with ratios, counts and shares.
 
-    The plant share is a window over the already aggregated fact rows; the
-    state share divides by a grouped (state, month) total joined back, so a
-    state holding most rows never forms one huge window partition.
+    The plant share is a window over the aggregated fact rows (one small
+    partition per plant and month).  The state total comes from a grouped sum
+    over the combined rows, which already carry the register's state, and
+    joins back: the fact aggregation runs once, and a state holding most rows
+    is summed map-side instead of forming one window partition.  ``plants``
+    is the register whose state the combined rows carry.
     """
     facts = (combined.withColumn("fuel_dim_key", fuel_key())
              .groupBy("plant_id_eia", "report_date", "fuel_dim_key")
              .agg(*[F.sum(m).alias(m) for m in SUMMED], _avg_heat_content(),
                   heat_rate(F.sum("fuel_consumed_for_electricity_mmbtu"),
                             F.sum("net_generation_mwh")).alias("heat_rate_btu_per_kwh"),
-                  *_id_counts(), *_maturity_counts(), F.count(F.lit(1)).alias("total_records")))
+                  *_id_counts(), *_maturity_counts(), F.count(F.lit(1)).alias("total_records"),
+                  # one state per plant id, as in the register
+                  F.max("state").alias("_state")))
     plant_total = F.sum("net_generation_mwh").over(
         Window.partitionBy("plant_id_eia", "report_date"))
-    with_state = (facts.withColumn("pct_of_plant_generation",
-                                   F.try_divide(F.col("net_generation_mwh"),
-                                                F.nullif(plant_total, F.lit(0.0))))
-                  .join(plants.select("plant_id_eia", "state"), "plant_id_eia", "left"))
-    state_totals = (with_state.groupBy("state", "report_date")
-                    .agg(F.sum("net_generation_mwh").alias("_state_total"))
-                    .withColumnRenamed("state", "_state")
-                    .withColumnRenamed("report_date", "_date"))
-    joined = with_state.join(state_totals,
-                             F.col("state").eqNullSafe(F.col("_state"))
-                             & (F.col("report_date") == F.col("_date")), "left")
+    with_share = facts.withColumn("pct_of_plant_generation",
+                                  F.try_divide(F.col("net_generation_mwh"),
+                                               F.nullif(plant_total, F.lit(0.0))))
+    state_totals = (combined.groupBy(F.col("state").alias("_s"), F.col("report_date").alias("_d"))
+                    .agg(F.sum("net_generation_mwh").alias("_state_total")))
+    joined = with_share.join(state_totals,
+                             F.col("_state").eqNullSafe(F.col("_s"))
+                             & (F.col("report_date") == F.col("_d")), "left")
     return joined.select(
         "plant_id_eia", "report_date", "fuel_dim_key", *SUMMED, "avg_fuel_mmbtu_per_unit",
         "heat_rate_btu_per_kwh", "generator_count", "nuclear_unit_count", "final_records",
