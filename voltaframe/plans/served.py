@@ -21,9 +21,11 @@ def plants_in_box_primary_fuel(plant_dim: DataFrame, fact: DataFrame,
                                fuel_dim: DataFrame) -> DataFrame:
     """Plants in the box with total positive generation and their largest fuel's source type.
 
-    Pairs are aggregated once at (name, latitude, longitude, fuel key); both
-    outputs are re-aggregations of that small table.  The primary fuel is
-    chosen per plant name (same-named plants share it).
+    Pairs are aggregated once at (name, latitude, longitude, fuel key); the
+    per-place totals and the per-name primary fuel are windows over that small
+    table, all partitioned by plant name, so the fact is read once and one
+    shuffle serves every window.  The primary fuel is chosen per plant name
+    (same-named plants share it).
     """
     located = plant_dim.filter(F.col("latitude").between(*BOX_LAT)
                                & F.col("longitude").between(*BOX_LON)).select(
@@ -33,22 +35,23 @@ def plants_in_box_primary_fuel(plant_dim: DataFrame, fact: DataFrame,
              .join(located, "plant_id_eia"))
     finest = (pairs.groupBy("plant_name_eia", "latitude", "longitude", "fuel_dim_key")
               .agg(F.sum("net_generation_mwh").alias("_gen")))
-    totals = (finest.groupBy("plant_name_eia", "latitude", "longitude")
-              .agg(F.sum("_gen").alias("total_net_generation_mwh")))
-    by_fuel = finest.groupBy("plant_name_eia", "fuel_dim_key").agg(F.sum("_gen").alias("_fuel_gen"))
-    w = Window.partitionBy("plant_name_eia").orderBy(F.col("_fuel_gen").desc(),
-                                                    F.col("fuel_dim_key").asc_nulls_last())
-    primary = (by_fuel.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-               .select("plant_name_eia", "fuel_dim_key"))
-    types = fuel_dim.select("fuel_dim_key", "fuel_source_type").distinct()
-    primary_type = primary.join(types, "fuel_dim_key", "left").select(
-        "plant_name_eia", F.col("fuel_source_type").alias("primary_fuel_source_type"))
-    return (totals.join(primary_type, totals["plant_name_eia"].eqNullSafe(
-        primary_type["plant_name_eia"]), "left")
-        .select(totals["plant_name_eia"], F.col("latitude").alias("pp_latitude"),
-                F.col("longitude").alias("pp_longitude"), "total_net_generation_mwh",
-                "primary_fuel_source_type")
-        .orderBy(F.col("total_net_generation_mwh").desc()))
+    fuel_total = F.sum("_gen").over(Window.partitionBy("plant_name_eia", "fuel_dim_key"))
+    ranked = finest.withColumn("_fuel_total", fuel_total)
+    by_rank = Window.partitionBy("plant_name_eia").orderBy(
+        F.col("_fuel_total").desc(), F.col("fuel_dim_key").asc_nulls_last())
+    place = Window.partitionBy("plant_name_eia", "latitude", "longitude")
+    per_place = (ranked
+                 .withColumn("_primary", F.first("fuel_dim_key").over(by_rank))
+                 .withColumn("total_net_generation_mwh", F.sum("_gen").over(place))
+                 .select("plant_name_eia", "latitude", "longitude", "total_net_generation_mwh",
+                         "_primary")
+                 .distinct())
+    types = fuel_dim.select(F.col("fuel_dim_key").alias("_primary"), "fuel_source_type").distinct()
+    return (per_place.join(types, "_primary", "left")
+            .select("plant_name_eia", F.col("latitude").alias("pp_latitude"),
+                    F.col("longitude").alias("pp_longitude"), "total_net_generation_mwh",
+                    F.col("fuel_source_type").alias("primary_fuel_source_type"))
+            .orderBy(F.col("total_net_generation_mwh").desc()))
 
 
 def monthly_mix(summary: DataFrame, state: str | None = None) -> DataFrame:
