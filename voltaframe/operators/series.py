@@ -31,17 +31,11 @@ def mase(long: DataFrame, series: str, order: str, actual: str, forecast: str,
 def linear_trend(long: DataFrame, series: str, x: str, value: str) -> DataFrame:
     """Ordinary least squares of ``value`` on ``x`` per series, with fitted values per row.
 
-    Fitting centres x on its mean for numeric stability; fitted is NULL when
-    a series has fewer than two distinct x values.
+    Slope and intercept are window aggregates over the series (one pass, no
+    join back); fitted is NULL when a series has fewer than two distinct x.
     """
-    stats = (long.groupBy(series)
-             .agg(F.avg(x).alias("_mx"), F.avg(value).alias("_my"),
-                  F.count_distinct(x).alias("_nx")))
-    centred = long.join(stats, series).withColumn("_dx", F.col(x) - F.col("_mx"))
-    fit = (centred.groupBy(series)
-           .agg(F.try_divide(F.sum(F.col("_dx") * (F.col(value) - F.col("_my"))),
-                             F.sum(F.col("_dx") * F.col("_dx"))).alias("_slope")))
-    return (centred.join(fit, series)
-            .withColumn("fitted", F.when(F.col("_nx") >= 2,
-                                         F.col("_my") + F.col("_slope") * F.col("_dx")))
-            .drop("_mx", "_my", "_nx", "_dx", "_slope"))
+    w = Window.partitionBy(series)
+    slope = F.regr_slope(F.col(value), F.col(x)).over(w)
+    intercept = F.regr_intercept(F.col(value), F.col(x)).over(w)
+    distinct_x = F.size(F.collect_set(x).over(w))
+    return long.withColumn("fitted", F.when(distinct_x >= 2, intercept + slope * F.col(x)))

@@ -118,11 +118,15 @@ def heat_rate_histogram(fact: DataFrame, low: float = 0.0, high: float = 20000.0
 
 
 def unmatched_fuel_keys(fact: DataFrame, fuel_dim: DataFrame) -> DataFrame:
-    keys = fuel_dim.select("fuel_dim_key").filter(F.col("fuel_dim_key").isNotNull()).distinct()
-    null_key = fact.filter(F.col("fuel_dim_key").isNull()).withColumn("reason", F.lit("null_key"))
-    no_row = (fact.filter(F.col("fuel_dim_key").isNotNull()).join(keys, "fuel_dim_key", "left_anti")
-              .withColumn("reason", F.lit("no_dimension_row")))
-    return (null_key.unionByName(no_row).groupBy("reason")
+    """Fact rows whose fuel key is NULL or has no dimension row, counted in one pass."""
+    keys = (fuel_dim.select(F.col("fuel_dim_key").alias("_known"))
+            .filter(F.col("_known").isNotNull()).distinct())
+    reason = (F.when(F.col("fuel_dim_key").isNull(), "null_key")
+              .when(F.col("_known").isNull(), "no_dimension_row"))
+    return (fact.select("fuel_dim_key", "net_generation_mwh")
+            .join(keys, F.col("fuel_dim_key") == F.col("_known"), "left")
+            .withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .groupBy("reason")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
                  F.sum("net_generation_mwh").alias("net_generation_mwh")))
 
