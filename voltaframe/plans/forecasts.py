@@ -95,6 +95,7 @@ def actual_vs_forecast_by_name(summary: DataFrame, forecasts: DataFrame, simplif
     the summary rows are then kept with a semi join on the matched names.
     """
     from voltaframe.operators.fuzzy import fuzzy_pairs
+    from voltaframe.session import checkpoint_root
 
     rows = (summary.filter(F.col("state") == FOCUS_STATE)
             .select("report_date", "report_year", "total_net_generation_mwh",
@@ -102,7 +103,11 @@ def actual_vs_forecast_by_name(summary: DataFrame, forecasts: DataFrame, simplif
     names = (simplified.filter((F.col("zone_name") == FOCUS_ZONE)
                                & F.col("simplified_name").isNotNull())
              .select(F.col("file_year").alias("report_year"), "simplified_name"))
-    matched = (fuzzy_pairs(rows.select("report_year", "_name"), names, "report_year", "_name",
+    # the distinct names are read several times by the blocked match: cut their
+    # lineage once so the summary is not recomputed for each read
+    checkpoint_root(summary.sparkSession)
+    plant_names = rows.select("report_year", "_name").distinct().checkpoint()
+    matched = (fuzzy_pairs(plant_names, names.distinct().checkpoint(), "report_year", "_name",
                            "simplified_name", threshold)
                .select("report_year", "_name").distinct())
     kept = rows.join(matched, ["report_year", "_name"], "left_semi")
