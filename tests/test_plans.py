@@ -12,6 +12,8 @@ from voltaframe import jobs
 # Jobs that write tables or run streams execute while they are built; their
 # plans are checked through the jobs they are made of.
 WRITERS = {"land_sources", "build_warehouse", "resume_forecast_ingest", "snapshot_data_centers",
+           "ingest_load_forecasts", "forecast_ingest_rejects", "extract_data_centers",
+           "geocode_data_centers", "restore_data_centers",
            "refresh_data_centers", "export_json_records", "run_checks_with_thresholds",
            "resource_name_set", "stream_generation_fact_totals", "stream_recency_by_state",
            "stream_monthly_totals_with_watermark", "stream_forecast_upsert"}
@@ -44,6 +46,7 @@ def test_filters_and_columns_reach_the_scan(spark, tables_root):
 def test_skew_safe_plans_use_no_window_per_key(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.001")
     assert "Window" not in _plan(jobs.dedupe_generation_reports(spark, tables))
-    assert "Window" not in _plan(jobs.ingest_load_forecasts(spark, tables))
+    from voltaframe.plans.warehouse import Warehouse
+    assert "Window" not in _plan(Warehouse(spark, tables).forecasts)
     ranges = _plan(jobs.check_mutually_exclusive_ranges(spark, tables))
     assert "_split" in ranges

@@ -28,6 +28,8 @@ from voltaframe.sources.schemas import DATA_CENTER_SNAPSHOTS, SOURCES
 from voltaframe.sources.tables import Sources
 
 GEN_KEY = ["plant_id_eia", "report_date", "energy_source_code", "prime_mover_code"]
+# Run time of a new data-center snapshot unless given.
+DEFAULT_SNAPSHOT_TS = dt.datetime(2025, 9, 8)
 
 
 # ---------------------------------------------------------------- models
@@ -104,14 +106,29 @@ def land_sources(spark: SparkSession, tables_dir: str, root: str | None = None)
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def ingest_load_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _land_forecasts(spark: SparkSession, tables_dir: str, root: str | None) -> TableStore:
+    """Replace the landed forecast table and its quarantine table side by side."""
+    from voltaframe.operators import checks
+    wh = Warehouse(spark, tables_dir)
+    store = TableStore(spark, root or work_dir(spark, "forecast-landing"), "forecast_landing")
+    store.replace("forecast_rejects", wh.forecast_rejects)
+    landed = store.replace("forecasts", wh.forecasts)
+    # declared checks of the landed key
+    if not (checks.unique(landed, "pk").isEmpty() and checks.not_null(landed, "pk").isEmpty()):
+        raise RuntimeError("landed forecast keys are not unique and non-NULL")
+    return store
+
+
+def ingest_load_forecasts(spark: SparkSession, tables_dir: str,
+                          root: str | None = None) -> DataFrame:
     """The landed forecast table: gated tabs, validated rows, first row per key."""
-    return Warehouse(spark, tables_dir).forecasts
+    return _land_forecasts(spark, tables_dir, root).read("forecasts")
 
 
-def forecast_ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_ingest_rejects(spark: SparkSession, tables_dir: str,
+                            root: str | None = None) -> DataFrame:
     """Every workbook row the forecast landing does not keep, with its reason."""
-    return Warehouse(spark, tables_dir).forecast_rejects
+    return _land_forecasts(spark, tables_dir, root).read("forecast_rejects")
 
 
 def resume_forecast_ingest(spark: SparkSession, tables_dir: str, cutoff: str = "2020",
@@ -131,23 +148,51 @@ def resume_forecast_ingest(spark: SparkSession, tables_dir: str, cutoff: str = "
 
 
 # ---------------------------------------------------------------- data centers
-def extract_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Named data-center cards from the latest fetch of each listing page (first ten pages)."""
-    return listings.extract_cards(Sources(spark, tables_dir).listing_pages)
+def _data_center_store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:
+    return TableStore(spark, root or work_dir(spark, purpose), "data_center_landing")
 
 
-def geocode_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extracted data centers with coordinates of the best US gazetteer candidate."""
-    src = Sources(spark, tables_dir)
+def extract_data_centers(spark: SparkSession, tables_dir: str,
+                         root: str | None = None) -> DataFrame:
+    """Named data-center cards from the latest fetch of each listing page (first ten pages),
+    landed as the data-center table (full replace)."""
+    store = _data_center_store(spark, root, "dc-extract")
+    return store.replace("data_centers",
+                         listings.extract_cards(Sources(spark, tables_dir).listing_pages))
+
+
+def _geocoded(src: Sources) -> DataFrame:
     return datacenters.geocode(listings.extract_cards(src.listing_pages), src.geocode_candidates)
 
 
-def restore_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The data-center table as saved in the newest snapshot."""
-    return Warehouse(spark, tables_dir).data_centers
+def geocode_data_centers(spark: SparkSession, tables_dir: str, root: str | None = None,
+                         ts: dt.datetime | None = None) -> DataFrame:
+    """Extracted data centers with coordinates of the best US gazetteer candidate.
 
+    The landed table gets coordinate columns if it lacks them, is updated in
+    place of the old version, and is snapshotted after the update.
+    """
+    src = Sources(spark, tables_dir)
+    root = root or work_dir(spark, "dc-geocode")
+    store = _data_center_store(spark, root, "dc-geocode")
+    loaded = store.replace("data_centers", listings.extract_cards(src.listing_pages))
+    geocoded = store.replace("data_centers",
+                             datacenters.geocode(loaded, src.geocode_candidates))
+    snapshots.append_snapshot(geocoded.select("name", "address", "latitude", "longitude"),
+                              f"{root}/snapshots", ts or DEFAULT_SNAPSHOT_TS)
+    return geocoded
 
-DEFAULT_SNAPSHOT_TS = dt.datetime(2025, 9, 8)
+
+def restore_data_centers(spark: SparkSession, tables_dir: str,
+                         root: str | None = None) -> DataFrame:
+    """The data-center table replaced by the newest snapshot; unchanged when there is none."""
+    store = _data_center_store(spark, root, "dc-restore")
+    found = snapshots.restore_into(store, "data_centers",
+                                   Sources(spark, tables_dir).data_center_snapshots)
+    if not found and not store.exists("data_centers"):
+        return spark.createDataFrame([], "name string, address string, latitude double, "
+                                         "longitude double")
+    return store.read("data_centers")
 
 
 def snapshot_data_centers(spark: SparkSession, tables_dir: str,
@@ -157,8 +202,7 @@ def snapshot_data_centers(spark: SparkSession, tables_dir: str,
     src = Sources(spark, tables_dir)
     store_path = store_path or work_dir(spark, "dc-snapshots")
     src.data_center_snapshots.write.mode("append").partitionBy("snapshot_ts").parquet(store_path)
-    current = geocode_data_centers(spark, tables_dir).select("name", "address", "latitude",
-                                                             "longitude")
+    current = _geocoded(src).select("name", "address", "latitude", "longitude")
     snapshots.append_snapshot(current, store_path, ts)
     return snapshots.read_store(spark, store_path, DATA_CENTER_SNAPSHOTS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ def previous_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.filter(F.col("snapshot_ts") == previous).drop("snapshot_ts")
 
 
+def restore_into(store, table: str, snapshots: DataFrame) -> bool:
+    """Replace ``table`` of ``store`` with the newest snapshot; False (table untouched) if none."""
+    newest = newest_snapshot(snapshots)
+    if newest.isEmpty():
+        logging.getLogger(__name__).warning("no snapshot to restore %s from", table)
+        return False
+    store.replace(table, newest)
+    logging.getLogger(__name__).info("restored %s from the newest snapshot", table)
+    return True
+
+
 def read_store(spark, store_path: str, schema) -> DataFrame:
     """The snapshot store with its declared schema (snapshot_ts first)."""
     cols = [f.name for f in schema.fields]
