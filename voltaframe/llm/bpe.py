@@ -41,6 +41,20 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_strings(path: str) -> tuple[list[bytes], dict[str, int]]:
+    """The byte string of each id of a tokenizer file, and its special tokens."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    to_byte, vocab = printable_bytes(), spec["model"]["vocab"]
+    specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = [b""] * (1 + max([*vocab.values(), *specials.values()]))
+    for token, i in vocab.items():
+        strings[i] = token.encode() if token in specials else bytes(map(to_byte.__getitem__, token))
+    for token, i in specials.items():
+        strings[i] = token.encode()
+    return strings, specials
+
+
 class BytePairEncoder(dict):
     """Maps a piece of text to its ids, packed as little-endian unsigned 32-bit integers.
 
@@ -49,21 +63,15 @@ class BytePairEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.strings, specials = token_strings(path)
         with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        to_byte = printable_bytes()
-        vocab = spec["model"]["vocab"]
-        specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = [b""] * (1 + max([*vocab.values(), *specials.values()]))
-        for token, i in vocab.items():
-            self.strings[i] = token.encode() if token in specials else bytes(map(to_byte.__getitem__, token))
-        for token, i in specials.items():
-            self.strings[i] = token.encode()
+            model = json.load(f)["model"]
+        vocab = model["vocab"]
         self.byte_ids = [0] * 256
-        for char, byte in to_byte.items():
+        for char, byte in printable_bytes().items():
             self.byte_ids[byte] = vocab[char]
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
+        for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[left], vocab[right]] = rank, vocab[left + right]
         self.split = regex.compile(SPLIT)
