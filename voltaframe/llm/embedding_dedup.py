@@ -2,12 +2,13 @@
 
 Equal vectors are one node.  Nodes are dealt at random to shards of bounded
 size, and each shard gets a hierarchical navigable small-world graph.  Every
-node queries every shard, in blocks.  A beam starts at the width at which a shard finds
-its own nodes, is widened while an audit against all nodes of the shard misses
-links, and is widened for single queries as long as everything in it is a link.
-Links are verified in double precision.  A block returns link counts and a
-spanning forest of its links, never the links themselves, so a large group of
-near copies costs no more rows than it has members.
+node queries every shard, in blocks.  The beam starts at the width at which a
+shard finds its own nodes, and is widened while an audit against all nodes of
+the shard misses links.  A query that lands in a dense group, which no beam
+would hold, is compared with the whole shard.  Links are verified in double
+precision.  A block returns link counts and a spanning forest of its links,
+never the links themselves, so a large group of near copies costs no more rows
+than it has members.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ MIN_COSINE = 0.9
 #: Most nodes of a shard's graph, and of a block of queries, on average.
 SHARD_NODES, BLOCK_NODES = 60_000, 4_000
 #: Links per node on each level, and the share of nodes that reach the next level.
-DEGREE, LEVEL_SHARE = 16, 1 / 16
-FIRST_BEAM, RECALL, AUDITED = 16, 0.98, 256
+DEGREE, LEVEL_SHARE = 16, 1 / 4
+FIRST_BEAM, RECALL, AUDITED = 32, 0.98, 256
+#: Nodes that a search expands at once.
+EXPANDED = 8
 QUERIES_AT_ONCE = 512
-#: A query whose beam would have to hold more than this share of a shard is compared with all of it.
-WIDEST = 1 / 8
+#: A query that finds more links than this lies in a dense group, and is compared with the whole shard.
+CROWDED = 8
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -42,8 +45,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class SmallWorld:
     """A hierarchical navigable small-world graph over unit vectors."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 0):
-        self.vectors = vectors.astype("f4")
+    def __init__(self, vectors: np.ndarray, least: float = MIN_COSINE, seed: int = 0):
+        self.least, self.vectors = least, vectors.astype("f4")
         n, rng = len(vectors), np.random.default_rng(seed)
         height = np.floor(np.log(1 - rng.random(n)) / np.log(LEVEL_SHARE)).astype(int)
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []  # members, and their neighbours as node numbers
@@ -54,9 +57,14 @@ class SmallWorld:
                 break
         self.beam = FIRST_BEAM
         own = np.linspace(0, n - 1, min(n, 4 * AUDITED)).astype(int)
-        while self.beam < n and np.mean((self.search(self.vectors[own], self.beam)[0] == own[:, None]).any(axis=1)) < RECALL:
+        while self.beam < n and self.reached(own) < RECALL:
             self.beam *= 2
 
+    def reached(self, own: np.ndarray) -> float:
+        """The share of these nodes that a search for them finds, or whose dense group it finds."""
+        found, cosine = self.search(self.vectors[own], self.beam)
+        return np.mean((found == own[:, None]).any(axis=1) | ((cosine >= self.least).sum(axis=1) > CROWDED))
+
     def neighbours(self, members: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Near and diverse links of each member, with links back, and a few random ones that keep the graph connected."""
         v, n = self.vectors[members], len(members)
@@ -118,11 +126,16 @@ class SmallWorld:
         expanded = found < 0
         active = rows
         while len(active):
-            # every open query expands its best node that is not yet expanded
-            at = np.argmin(expanded[active], axis=1)
-            expanded[active, at] = True
-            next_ = links[row_of[found[active, at]]]
+            # every open query expands its best nodes that are not yet expanded
+            at = np.argsort(expanded[active], axis=1, kind="stable")[:, :EXPANDED]
+            old = np.take_along_axis(expanded[active], at, 1)
+            expanded[active[:, None], at] = True
+            next_ = np.where(old[:, :, None], -1, links[row_of[found[active[:, None], at]]]).reshape(len(active), -1)
+            next_.sort(axis=1)
+            next_[:, 1:][next_[:, 1:] == next_[:, :-1]] = -1
             fresh = ~seen[active[:, None], next_]
+            next_ = next_[:, fresh.any(axis=0)]
+            fresh = fresh[:, fresh.any(axis=0)]
             seen[active[:, None], next_] = True
             near = np.where(fresh, np.matmul(self.vectors[next_], queries[active][:, :, None])[:, :, 0], -2)
             nodes = np.concatenate([found[active], np.where(fresh, next_, -1)], axis=1)
@@ -143,28 +156,20 @@ def links_into(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least:
         q, node = np.nonzero(short[rows] @ graph.vectors.T >= loose)
         return rows[q], node
 
+    def searched(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, cosine = graph.search(short[rows], graph.beam)
+        links = cosine >= loose
+        crowded = links.sum(axis=1) > CROWDED
+        q, slot = np.nonzero(links & ~crowded[:, None])
+        rest = compared(rows[crowded])
+        return np.r_[rows[q], rest[0]], np.r_[found[q, slot], rest[1]]
+
     # audit: widen the shard's beam while sampled queries miss links
     sample = np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int)
     true = len(compared(sample)[0])
-    while true and graph.beam < WIDEST * len(graph.vectors):
-        found, cosine = graph.search(short[sample], graph.beam)
-        full = cosine[:, -1] >= loose  # widened below, query by query
-        hits = (cosine[~full] >= loose).sum() + len(compared(sample[full])[0])
-        if hits >= RECALL * true:
-            break
+    while graph.beam < len(graph.vectors) and len(searched(sample)[0]) < RECALL * true:
         graph.beam *= 2
-
-    pairs, rows, beam = [], np.arange(len(queries)), graph.beam
-    while len(rows):
-        if beam >= WIDEST * len(graph.vectors):
-            pairs.append(compared(rows))
-            break
-        found, cosine = graph.search(short[rows], beam)
-        full = cosine[:, -1] >= loose
-        q, slot = np.nonzero((cosine >= loose) & ~full[:, None])
-        pairs.append((rows[q], found[q, slot]))
-        rows, beam = rows[full], 4 * beam
-    q, node = (np.concatenate(x) for x in zip(*pairs, strict=True))
+    q, node = searched(np.arange(len(queries)))
     sure = np.einsum("nd,nd->n", queries[q], exact[node]) >= least if len(q) < 10**6 else np.concatenate(
         [np.einsum("nd,nd->n", queries[q[i:i + 10**6]], exact[node[i:i + 10**6]]) >= least for i in range(0, len(q), 10**6)])
     return q[sure], node[sure]
@@ -228,7 +233,7 @@ def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
         small = vectors.astype("f4")
         out = {"ids": part["node"].to_numpy(), "copies": part["copies"].to_numpy(),
                "vectors": small if (small == vectors).all() else vectors}
-        return pickle.dumps(out | {"graph": SmallWorld(unit(vectors))} if with_graph else out)
+        return pickle.dumps(out | {"graph": SmallWorld(unit(vectors), least)} if with_graph else out)
 
     def grouped(name: str, n: int, with_graph: bool) -> DataFrame:
         def build(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
