@@ -278,7 +278,7 @@ def test_served_queries_over_a_built_store(spark, tables_root):
     tables = os.path.join(tables_root, "odd")
     root = tempfile.mkdtemp(prefix="wh-served-")
     jobs.build_warehouse(spark, tables, root).collect()
-    store = TableStore(spark, root, "warehouse")
+    store = TableStore(spark, root)
     built = Warehouse.over_store(spark, tables, store)
     plan = built.monthly_generation_summary._jdf.queryExecution().executedPlan().toString()
     assert "generation_fuel.parquet" not in plan

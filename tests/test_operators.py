@@ -233,8 +233,7 @@ def test_checks_pass_and_fail(spark):
 
 def test_small_helpers(spark, tmp_path):
     from voltaframe.operators.reshape import deduplicate_ordered, filtered_columns
-    from voltaframe.operators.values import (column_values, query_results_as_dict,
-                                             relations_by_prefix, single_value)
+    from voltaframe.operators.values import relations_by_prefix, single_value
     from voltaframe.sources.tables import read_csv_table
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
     b = spark.createDataFrame([(1, "x"), (3, "y")], "k long, v string")
@@ -248,11 +247,6 @@ def test_small_helpers(spark, tmp_path):
     a.createOrReplaceTempView("pre_fix_a")
     b.createOrReplaceTempView("prexfix_b")
     assert relations_by_prefix(spark, "pre_fix") == ["pre_fix_a"]
-    assert query_results_as_dict(a.orderBy("k", "v")) == {"k": [1, 1, 2], "v": ["x", "x", None]}
-    with pytest.raises(ValueError):
-        query_results_as_dict(a, max_rows=2)
-    assert column_values(a, "v") == ["x"]
-    assert column_values(a.filter("k > 5"), "v", default=["none"]) == ["none"]
     assert single_value(a.filter("k > 5").select("v"), "dflt") == "dflt"
     csv = tmp_path / "seed.csv"
     csv.write_text("k,v\n1,a\n2,\n")

@@ -39,7 +39,7 @@ def test_totals_any_batching_and_restart(spark, tables_root):
     parts = _split_table(spark, gen, 4, "report_date", descending=True)
     files = sorted(p for p in os.listdir(parts) if p.endswith(".parquet"))
     root = tempfile.mkdtemp(prefix="stream-root-")
-    store = TableStore(spark, root, "totals")
+    store = TableStore(spark, root)
     ck = os.path.join(root, "_progress")
     # first run sees only two files, then stops
     staging_dir = tempfile.mkdtemp(prefix="stream-in-")
@@ -68,7 +68,7 @@ def test_forecast_upsert_any_order(spark, tables_root):
     parts = _split_table(spark, rows, 5, "row_number", descending=True)
     root = tempfile.mkdtemp(prefix="stream-fc-")
     out = sf.run_forecast_upsert(read_stream_parts(spark, parts, "forecast_rows", 1), sheets,
-                                 TableStore(spark, root, "fc"), os.path.join(root, "_progress"))
+                                 TableStore(spark, root), os.path.join(root, "_progress"))
     expected, _ = workbook.ingest_forecasts(rows, sheets)
     assert_same_bag([tuple(r) for r in out.collect()],
                     [tuple(r) for r in expected.select(*out.columns).collect()], out.columns)

@@ -85,7 +85,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str | None = Non
     The test results are landed as ``declared_tests`` next to the models;
     with ``fail_on_test`` a failing test fails the build.
     """
-    store = TableStore(spark, root or work_dir(spark, "warehouse"), "warehouse")
+    store = TableStore(spark, root or work_dir(spark, "warehouse"))
     counts, built = _build(spark, tables_dir, store)
     tests = store.replace("declared_tests", quality.run_declared_tests(built))
     if fail_on_test and not tests.filter(F.col("status") == "fail").isEmpty():
@@ -96,7 +96,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str | None = Non
 # ---------------------------------------------------------------- landing
 def land_sources(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Replace the landed plant and generation tables with the sources, whole and atomically."""
-    store = TableStore(spark, root or work_dir(spark, "landing"), "landed")
+    store = TableStore(spark, root or work_dir(spark, "landing"))
     src = Sources(spark, tables_dir)
     parts = []
     for name in ("plants", "generation_fuel", "generation_fuel_nuclear"):
@@ -110,7 +110,7 @@ def _land_forecasts(spark: SparkSession, tables_dir: str, root: str | None) -> T
     """Replace the landed forecast table and its quarantine table side by side."""
     from voltaframe.operators import checks
     wh = Warehouse(spark, tables_dir)
-    store = TableStore(spark, root or work_dir(spark, "forecast-landing"), "forecast_landing")
+    store = TableStore(spark, root or work_dir(spark, "forecast-landing"))
     store.replace("forecast_rejects", wh.forecast_rejects)
     landed = store.replace("forecasts", wh.forecasts)
     # declared checks of the landed key
@@ -135,7 +135,7 @@ def resume_forecast_ingest(spark: SparkSession, tables_dir: str, cutoff: str = "
                            root: str | None = None) -> DataFrame:
     """Land the tabs before ``cutoff``, then resume over all tabs inserting absent keys only."""
     src = Sources(spark, tables_dir)
-    store = TableStore(spark, root or work_dir(spark, "forecast-resume"), "forecast_landing")
+    store = TableStore(spark, root or work_dir(spark, "forecast-resume"))
     rows, sheets = src.forecast_rows, src.forecast_sheets
     early, _ = workbook.ingest_forecasts(rows.filter(F.col("file_name") < cutoff), sheets)
     store.replace("forecasts", early)
@@ -149,7 +149,7 @@ def resume_forecast_ingest(spark: SparkSession, tables_dir: str, cutoff: str = "
 
 # ---------------------------------------------------------------- data centers
 def _data_center_store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:
-    return TableStore(spark, root or work_dir(spark, purpose), "data_center_landing")
+    return TableStore(spark, root or work_dir(spark, purpose))
 
 
 def extract_data_centers(spark: SparkSession, tables_dir: str,
@@ -213,7 +213,7 @@ def refresh_data_centers(spark: SparkSession, tables_dir: str,
     """Extract, fall back to the newest snapshot when empty, geocode, snapshot."""
     src = Sources(spark, tables_dir)
     root = root or work_dir(spark, "dc-refresh")
-    store = TableStore(spark, root, "data_center_landing")
+    store = TableStore(spark, root)
     extracted = listings.extract_cards(src.listing_pages).select("name", "address")
     if extracted.isEmpty():
         extracted = snapshots.newest_snapshot(src.data_center_snapshots).select("name", "address")
@@ -477,7 +477,7 @@ def resource_name_set(spark: SparkSession, tables_dir: str, year: int = 2025,
                       root: str | None = None) -> DataFrame:
     """Short names of one list year, inserted into a name table that ignores known names."""
     names = resources.name_set(Sources(spark, tables_dir).resource_units, year)
-    store = TableStore(spark, root or work_dir(spark, "resource-names"), "resource_names")
+    store = TableStore(spark, root or work_dir(spark, "resource-names"))
     if not store.exists("plant_names"):
         store.replace("plant_names", names.limit(0))
     new = names.join(store.read("plant_names"), "plant_name", "left_anti")
@@ -552,7 +552,7 @@ def stream_generation_fact_totals(spark: SparkSession, tables_dir: str,
     from voltaframe.streaming import generation as sg
     from voltaframe.streaming.sources import read_stream
     root = root or work_dir(spark, "stream-plant-totals")
-    store = TableStore(spark, root, "stream_totals")
+    store = TableStore(spark, root)
     return sg.run_plant_month_totals(read_stream(spark, tables_dir, "generation_fuel"), store,
                                      f"{root}/_progress")
 
@@ -563,7 +563,7 @@ def stream_recency_by_state(spark: SparkSession, tables_dir: str,
     from voltaframe.streaming import generation as sg
     from voltaframe.streaming.sources import read_stream
     root = root or work_dir(spark, "stream-recency")
-    store = TableStore(spark, root, "stream_recency")
+    store = TableStore(spark, root)
     return sg.run_latest_by_state(read_stream(spark, tables_dir, "generation_fuel"),
                                   Sources(spark, tables_dir).plants, store, f"{root}/_progress")
 
@@ -587,7 +587,7 @@ def stream_forecast_upsert(spark: SparkSession, tables_dir: str,
     from voltaframe.streaming.forecasts import run_forecast_upsert
     from voltaframe.streaming.sources import read_stream
     root = root or work_dir(spark, "stream-forecasts")
-    store = TableStore(spark, root, "stream_forecasts")
+    store = TableStore(spark, root)
     return run_forecast_upsert(read_stream(spark, tables_dir, "forecast_rows"),
                                Sources(spark, tables_dir).forecast_sheets, store,
                                f"{root}/_progress")

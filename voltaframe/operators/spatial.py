@@ -7,6 +7,7 @@ query points it has not yet settled.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ def _planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
 
 def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
                    q_lat: str, q_lon: str, p_lat: str, p_lon: str,
-                   start_cell: float = 0.25, max_levels: int = 16) -> DataFrame:
+                   start_cell: float = 0.25) -> DataFrame:
     """For each query row, the point with the smallest planar degree distance.
 
     Returns (qid, pid, distance); ties go to the smaller ``pid``.  At level k
@@ -45,9 +46,9 @@ def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
                .withColumn("_qid", F.struct("_qlat", "_qlon")))
     settled = []
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    for level in range(max_levels):
+    for level in itertools.count():
         cell = start_cell * (2 ** level)
-        last = level == max_levels - 1 or cell >= 360.0
+        last = cell >= 360.0
         cells = pts.select("*", F.floor(F.col("_plat") / cell).alias("_cy"),
                            F.floor(F.col("_plon") / cell).alias("_cx"))
         probes = (pending

@@ -1,4 +1,4 @@
-"""Bounded value lookups and catalogue-driven table discovery."""
+"""Value lookups and catalogue-driven table discovery."""
 
 from __future__ import annotations
 
@@ -24,14 +24,6 @@ def column_values_ranked(df: DataFrame, column: str, where: str | None = None) -
     return ranked.select(column, F.col("position").cast("int").alias("position"), "n_records")
 
 
-def column_values(df: DataFrame, column: str, max_records: int = 1000,
-                  default: list | None = None, where: str | None = None) -> list:
-    """Most frequent values first, at most ``max_records`` brought to the driver."""
-    rows = (column_values_ranked(df, column, where).orderBy("position")
-            .limit(max_records).collect())
-    return [r[column] for r in rows] if rows else list(default or [])
-
-
 def single_value(df: DataFrame, default: Any = None) -> Any:
     """First column of the first row, or ``default`` when there is no row."""
     rows = df.limit(1).collect()
@@ -71,11 +63,3 @@ def relations_by_prefix(spark: SparkSession, prefix: str, exclude: str | None =
                         database: str | None = None) -> list[str]:
     """Catalogue tables whose name starts with ``prefix`` ('_' is a literal underscore)."""
     return relations_by_pattern(spark, prefix + "%", exclude, database)
-
-
-def query_results_as_dict(df: DataFrame, max_rows: int = 10000) -> dict[str, list]:
-    """Column name -> list of values of a small result; refuses results over ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows")
-    return {c: [r[c] for r in rows] for c in df.columns}

@@ -53,44 +53,44 @@ def plant_dimension(plants: DataFrame, combined: DataFrame) -> DataFrame:
                     classify.census_region(F.col("state")).alias("census_region")))
 
 
-def _avg_heat_content():
-    """Unit-weighted mean heat content, defined when the summed units are > 0."""
-    return guarded_ratio(F.sum(F.col("fuel_mmbtu_per_unit") * F.col("fuel_consumed_units")),
-                         F.sum("fuel_consumed_units")).alias("avg_fuel_mmbtu_per_unit")
+def _aggregated(combined: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums, weighted heat content, exact id counts and record counts per ``keys``.
 
-
-def _id_counts() -> list:
-    """Exact distinct generator and nuclear unit ids (NULL ignored)."""
-    return [F.count_distinct("generator_composite_id").alias("generator_count"),
-            F.count_distinct("nuclear_unit_id").alias("nuclear_unit_count")]
-
-
-def _maturity_counts() -> list:
-    """Rows with final data and rows with any other non-NULL maturity."""
+    Grouping by the generator first makes each id one row, so both distinct
+    counts are plain counts, without copies of the input or sets: a nuclear
+    unit's generator id names the unit.
+    """
     maturity = F.col("data_maturity")
-    return [F.count(F.when(maturity == "final", 1)).alias("final_records"),
-            F.count(F.when(maturity.isNotNull() & (maturity != "final"), 1))
-            .alias("provisional_records")]
-
-
-def generation_fact(combined: DataFrame, plants: DataFrame) -> DataFrame:
+    per_generator = combined.groupBy(*keys, "generator_composite_id").agg(
+        *[F.sum(m).alias(m) for m in SUMMED],
+        F.sum(F.col("fuel_mmbtu_per_unit") * F.col("fuel_consumed_units")).alias("_heat"),
+        F.count("nuclear_unit_id").alias("_unit_rows"),
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(maturity == "final", 1)).alias("_final"),
+        F.count(F.when(maturity != "final", 1)).alias("_provisional"),
+        F.min("plant_latitude").alias("plant_latitude"), F.min("plant_longitude").alias("plant_longitude"))
+    return per_generator.groupBy(*keys).agg(
+        *[F.sum(m).alias(m) for m in SUMMED],
+        guarded_ratio(F.sum("_heat"), F.sum("fuel_consumed_units")).alias("avg_fuel_mmbtu_per_unit"),
+        F.count("generator_composite_id").alias("generator_count"), F.count(F.when(F.col("_unit_rows") > 0, 1)).alias("nuclear_unit_count"),
+        F.sum("_rows").alias("total_records"), F.sum("_final").alias("final_records"),
+        F.sum("_provisional").alias("provisional_records"),
+        F.min("plant_latitude").alias("plant_latitude"), F.min("plant_longitude").alias("plant_longitude"))
+
+
+def generation_fact(combined: DataFrame) -> DataFrame:
     """Generation per plant, month and fuel key with ratios, counts and shares.
 
     The plant share is a window over the aggregated fact rows (one small
     partition per plant and month).  The state total comes from a grouped sum
     over the combined rows, which already carry the register's state, and
     joins back: the fact aggregation runs once, and a state holding most rows
-    is summed map-side instead of forming one window partition.  ``plants``
-    is the register whose state the combined rows carry.
+    is summed map-side instead of forming one window partition.
     """
-    facts = (combined.withColumn("fuel_dim_key", fuel_key())
-             .groupBy("plant_id_eia", "report_date", "fuel_dim_key")
-             .agg(*[F.sum(m).alias(m) for m in SUMMED], _avg_heat_content(),
-                  heat_rate(F.sum("fuel_consumed_for_electricity_mmbtu"),
-                            F.sum("net_generation_mwh")).alias("heat_rate_btu_per_kwh"),
-                  *_id_counts(), *_maturity_counts(), F.count(F.lit(1)).alias("total_records"),
-                  # one state per plant id, as in the register
-                  F.max("state").alias("_state")))
+    # one state per plant id, as in the register, so the state as a key adds no groups
+    facts = (_aggregated(combined.withColumn("fuel_dim_key", fuel_key()).withColumnRenamed("state", "_state"),
+                         ["plant_id_eia", "report_date", "fuel_dim_key", "_state"])
+             .withColumn("heat_rate_btu_per_kwh", heat_rate(F.col("fuel_consumed_for_electricity_mmbtu"),
+                                                            F.col("net_generation_mwh"))))
     plant_total = F.sum("net_generation_mwh").over(
         Window.partitionBy("plant_id_eia", "report_date"))
     with_share = facts.withColumn("pct_of_plant_generation",
@@ -116,12 +116,8 @@ SUMMARY_KEYS = ["report_date", "report_year", "report_month", "report_month_star
 
 def monthly_generation_summary(combined: DataFrame) -> DataFrame:
     """Monthly totals per plant, place and fuel with counts, coordinates and heat rate."""
-    agg = (combined.groupBy(*SUMMARY_KEYS)
-           .agg(*[F.sum(m).alias(f"total_{m}") for m in SUMMED],
-                _avg_heat_content(), *_id_counts(), F.count(F.lit(1)).alias("record_count"),
-                *_maturity_counts(),
-                F.min("plant_latitude").alias("plant_latitude"),
-                F.min("plant_longitude").alias("plant_longitude")))
+    agg = _aggregated(combined, SUMMARY_KEYS).withColumnsRenamed(
+        {m: f"total_{m}" for m in SUMMED} | {"total_records": "record_count"})
     return agg.select(
         *SUMMARY_KEYS, *[f"total_{m}" for m in SUMMED], "avg_fuel_mmbtu_per_unit",
         "generator_count", "nuclear_unit_count", "record_count", "final_records",

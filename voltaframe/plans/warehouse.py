@@ -28,7 +28,7 @@ class Warehouse:
 
     @classmethod
     def over_store(cls, spark: SparkSession, tables_dir: str, store: TableStore) -> "Warehouse":
-        """A graph whose models are read from a built store where present.
+        """A graph whose models are read from a built store; a missing one is an error.
 
         Served queries then read the landed marts instead of recomputing the
         combined feed for every query.
@@ -37,13 +37,10 @@ class Warehouse:
         for name in ("combine_generation", "fuel_dimension", "plant_dimension",
                      "generation_fact", "monthly_generation_summary", "actual_vs_forecast",
                      "data_center_dimension"):
-            if store.exists(name):
-                landed = store.read(name)
-                model = getattr(cls(spark, tables_dir), name)
-                wh.__dict__[name] = landed.select(*model.columns)
-        if store.exists("forecasts"):
-            wh.__dict__["_forecast_ingest"] = (store.read("forecasts"),
-                                               cls(spark, tables_dir).forecast_rejects)
+            model = getattr(cls(spark, tables_dir), name)
+            wh.__dict__[name] = store.read(name).select(*model.columns)
+        wh.__dict__["_forecast_ingest"] = (store.read("forecasts"),
+                                           cls(spark, tables_dir).forecast_rejects)
         return wh
 
     # staging and intermediate
@@ -70,7 +67,7 @@ class Warehouse:
 
     @cached_property
     def generation_fact(self) -> DataFrame:
-        return marts.generation_fact(self.combine_generation, self.src.plants)
+        return marts.generation_fact(self.combine_generation)
 
     @cached_property
     def monthly_generation_summary(self) -> DataFrame:
@@ -116,29 +113,31 @@ def build_warehouse(spark: SparkSession, tables_dir: str,
                     store: TableStore) -> tuple[DataFrame, Warehouse]:
     """Build every model in dependency order; returns (model, row_count) and the built graph.
 
-    Staging models are views; the combined table is landed once and the marts
+    Staging models are plans that are never stored, and any process can compose
+    them again from the feeds; the combined table is landed once and the marts
     read it back, so the feeds are scanned and joined a single time.
     """
     wh = Warehouse(spark, tables_dir)
-    wh.stage_generation.createOrReplaceTempView("stage_generation")
-    wh.stage_generation_nuclear.createOrReplaceTempView("stage_generation_nuclear")
     combined = store.replace("combine_generation", wh.combine_generation)
     wh.combine_generation = combined
     landed = {"combine_generation": combined}
     landed["forecasts"] = store.replace("forecasts", wh.forecasts)
     wh.__dict__["_forecast_ingest"] = (landed["forecasts"], wh.forecast_rejects)
     # the summary is stored by report_year so date-bounded readers skip whole years
-    partitioning = {"monthly_generation_summary": ["report_year"]}
-    for name in ("fuel_dimension", "plant_dimension", "generation_fact",
-                 "monthly_generation_summary"):
-        landed[name] = store.replace(name, getattr(wh, name), partitioning.get(name))
+    # and sorted within files, so a state or date filter skips row groups
+    summary = (wh.monthly_generation_summary.hint("rebalance", "report_year")
+               .sortWithinPartitions("report_year", "state", "report_date"))
+    landed["monthly_generation_summary"] = store.replace("monthly_generation_summary", summary, ["report_year"])
+    wh.__dict__["monthly_generation_summary"] = landed["monthly_generation_summary"].select(*summary.columns)
+    for name in ("fuel_dimension", "plant_dimension", "generation_fact"):
+        landed[name] = store.replace(name, getattr(wh, name))
         wh.__dict__[name] = landed[name].select(*getattr(wh, name).columns)
     landed["actual_vs_forecast"] = store.replace("actual_vs_forecast", wh.actual_vs_forecast)
     landed["data_center_dimension"] = store.replace("data_center_dimension",
                                                     wh.data_center_dimension)
     counts = []
     for name in MODEL_ORDER:
-        df = spark.table(name) if name in VIEW_MODELS else landed[name]
+        df = getattr(wh, name) if name in VIEW_MODELS else landed[name]
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("model"), "row_count"))
     out = counts[0]

@@ -1,63 +1,65 @@
 """Landed tables with a whole-table replace that readers see atomically.
 
-A replace writes the new rows to a fresh version folder and only then
-repoints the catalog view named after the table, so a reader sees either
-the old or the new version, never a partly written one.  A run that stops
-part-way leaves an unreferenced folder behind and the old version current;
-rerunning writes the same rows again.
+A table is a folder of numbered versions.  A replace writes the new rows as the
+next version, which counts only once its write has succeeded, so a reader sees
+either the old or the new version, never a partly written one.  The files alone
+say which version is current: any process that opens the same root finds it.
+A run that stops part-way leaves an uncounted folder behind; rerunning writes
+the same rows again.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaframe.session import checkpoint_root
-
 
 class TableStore:
-    """Versioned Parquet tables under ``root``, published as views in a catalog database.
-
-    The database is named ``<database>_<hash of root>`` so two stores never
-    share views, while reopening the same root finds its tables again.
-    """
+    """Versioned Parquet tables under ``root``: one folder per table."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "landed"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        self.database = f"{database}_{digest}"
-        database = self.database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
-                  f"LOCATION '{self.root}/_catalog/{database}'")
 
-    def qualified(self, name: str) -> str:
-        return f"{self.database}.{name}"
+    def folders(self, path: str) -> list[str]:
+        """Names inside a folder of any file system that Spark reaches; none if it does not exist."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+
+    def _current(self, name: str) -> list[str]:
+        """The newest complete version of a table, and what was appended to it since."""
+        done = [v for v in self.folders(f"{self.root}/{name}")
+                if v.startswith("v-") and "_SUCCESS" in self.folders(f"{self.root}/{name}/{v}")]
+        whole = [v for v in done if v.endswith("-whole")]
+        return [v for v in done if v >= whole[-1] and (v == whole[-1] or not v.endswith("-whole"))] if whole else []
+
+    def _next(self, name: str, kind: str) -> str:
+        used = [int(v.split("-")[1]) for v in self.folders(f"{self.root}/{name}") if v.startswith("v-")]
+        return f"{self.root}/{name}/v-{max(used, default=0) + 1:010d}-{uuid.uuid4().hex}-{kind}"
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and switch readers to it."""
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-                       f"SELECT * FROM parquet.`{path}`")
+        """Write ``df`` as the new version of table ``name``, which readers then see."""
+        df.write.mode("errorifexists").parquet(self._next(name, "whole"), partitionBy=partition_by)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """New version holding the current rows plus ``df`` (insert-only)."""
-        checkpoint_root(self.spark)
-        current = self.read(name) if self.exists(name) else None
-        rows = df if current is None else current.unionByName(df)
-        # the new version is written from a checkpointed copy, so it never reads
-        # the files it replaces
-        return self.replace(name, rows.checkpoint() if current is not None else rows)
+        """Add the rows of ``df`` as new files; rows already there are neither read nor written."""
+        if not self.exists(name):
+            return self.replace(name, df)
+        df.write.mode("errorifexists").parquet(self._next(name, "more"))
+        return self.read(name)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return bool(self._current(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        versions = self._current(name)
+        if not versions:
+            raise LookupError(f"no landed table {name!r} under {self.root}")
+        parts = [self.spark.read.parquet(f"{self.root}/{name}/{v}") for v in versions]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out

@@ -1,56 +1,43 @@
 """A keyed upsert sink for streaming aggregates.
 
 Streaming aggregations in update mode emit, per micro-batch, the complete
-new value of every key that changed.  :class:`KeyedUpsertSink` merges those
-rows into a landed table by key: rows of changed keys are replaced, all
-other rows are kept.  The merge of a batch is idempotent (re-running an
-epoch after a failure writes the same table), and the aggregation state
-itself lives in the query's checkpoint, so a restart neither loses nor
-double-counts rows.
+new value of every key that changed.  :class:`KeyedUpsertSink` writes just
+these rows, under the batch's epoch; a reader takes each key's row of its
+newest epoch.  A batch that is replayed after a failure writes the same rows
+again, which changes nothing.  The aggregation state itself lives in the
+query's checkpoint, so a restart, in this process or another, neither loses
+nor double-counts rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from voltaframe.session import checkpoint_root
 from voltaframe.sources.landing import TableStore
 
 
 class KeyedUpsertSink:
-    """``foreachBatch`` target replacing rows of ``table`` by ``keys`` (NULL keys equal)."""
+    """``foreachBatch`` target replacing rows of ``table`` by ``keys`` (NULL keys equal).
 
-    def __init__(self, store: TableStore, table: str, keys: list[str], schema=None):
+    A table belongs to one query checkpoint, whose epochs order its rows.
+    """
+
+    def __init__(self, store: TableStore, table: str, keys: list[str], schema: T.StructType):
         self.store = store
-        self.table = table
+        self.path = f"{store.root}/{table}/epochs"
         self.keys = keys
         self.schema = schema
-        checkpoint_root(store.spark)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        # the batch is used by several actions: keep it instead of re-running the
-        # stateful aggregation for each of them
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            if not self.store.exists(self.table):
-                self.store.replace(self.table, batch)
-                return
-            current = self.store.read(self.table)
-            cond = None
-            for k in self.keys:
-                c = current[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            kept = current.join(batch.select(*self.keys), cond, "left_anti")
-            merged = kept.unionByName(batch.select(*current.columns))
-            # the new version must not read the files it replaces: cut the lineage first
-            self.store.replace(self.table, merged.checkpoint())
-        finally:
-            batch.unpersist()
+        batch.write.mode("append").parquet(f"{self.path}/epoch={epoch_id}")
 
     def read(self) -> DataFrame:
-        """The current table; empty (with the stream's schema) before any row arrived."""
-        if not self.store.exists(self.table) and self.schema is not None:
-            return self.store.spark.createDataFrame([], self.schema)
-        return self.store.read(self.table)
+        """The current table; empty before any row arrived."""
+        spark = self.store.spark
+        if not self.store.folders(self.path):
+            return spark.createDataFrame([], self.schema)
+        stored = spark.read.schema(T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])).parquet(self.path)
+        newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "epoch").alias("row"))
+        return newest.select("row.*")
