@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Signature: so many bands of so many coordinates.  A pair at 0.8 shares a band with probability 0.99997.
 BANDS, ROWS = 20, 4
+#: Documents of a bucket that are compared with as many others at once.
+BLOCK_DOCS = 64
 #: Odd multipliers that mix words into shingles and darts into hashes.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "u8")
 
@@ -145,6 +147,41 @@ def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 8192) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each set of ``b``."""
+    every_a, every_b = np.concatenate(a), np.concatenate(b)
+    shared = np.intersect1d(every_a, every_b)
+    out = np.zeros((len(a), len(b)), "f4")
+    sides = []
+    for sets, every in ((a, every_a), (b, every_b)):
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        known = np.isin(every, shared)
+        sides.append((owner[known], np.searchsorted(shared, every[known]), len(sets)))
+    for start in range(0, len(shared), width):
+        marks = []
+        for owner, column, n in sides:
+            here = (column >= start) & (column < start + width)
+            mark = np.zeros((n, width), "f4")
+            mark[owner[here], column[here] - start] = 1
+            marks.append(mark)
+        out += marks[0] @ marks[1].T
+    return out
+
+
+def _links_across(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of documents that lie in different parts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            one, two = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+            a, b = ([np.frombuffer(d["shingles"], "u4") for d in docs] for docs in (one, two))
+            common = common_shingles(a, b)
+            total = np.add.outer([len(x) for x in a], [len(x) for x in b]) - common
+            apart = np.not_equal.outer([d["part"] for d in one], [d["part"] for d in two])
+            x, y = np.nonzero(apart & (common >= least * total))
+            yield pa.RecordBatch.from_arrays([pa.array([docs[k]["doc_id"] for k in at], pa.int64())
+                                              for docs, at in ((one, x), (two, y))], names=["a", "b"])
+
+
 def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The ``pairs(a, b)`` whose shingle sets have a Jaccard similarity of ``least`` or more."""
     def side(name: str) -> DataFrame:
@@ -184,22 +221,23 @@ def duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFram
              .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")).distinct())
     links = stored(verified(first, sets, least), "verified")
 
-    # buckets that still hold several parts: compare all but the largest part with the others
+    # Buckets that still hold several parts: compare all but the largest part with the others, block by block.
     parts = components(links)
     placed = crowded.select("bucket", "doc_id", "n_shingles").join(
         parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "part", F.coalesce("component", "doc_id")).drop("component")
     sizes = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("largest"),
-                                        F.count("*").alias("n_parts")).where("n_parts > 1")
-    apart = stored(placed.join(split.select("bucket", "largest"), "bucket"), "apart")
-    minor = apart.where("part != largest").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("n_shingles").alias("n_a"))
-    across = (minor.join(apart, "bucket").where("part != part_a and (part = largest or doc_id < a)")
-              .where(near_sized("n_shingles", "n_a"))
-              .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    late = stored(verified(across, sets, least), "verified")
+                                        F.count("*").alias("n_parts"), F.sum("n").alias("n")).where("n_parts > 1")
+    minor = F.col("part") != F.col("largest")
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_DOCS))
+    blocks = stored(placed.join(split.select("bucket", "largest", "n"), "bucket").join(sets, "doc_id")
+                    .groupBy("bucket", minor.alias("minor"), block.alias("block"))
+                    .agg(F.collect_list(F.struct("doc_id", "part", "shingles")).alias("docs")), "apart")
+    other = blocks.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("minor", "block", "docs")])
+    late = stored(blocks.where("minor").join(other, "bucket").where("not other_minor or other_block <= block")
+                  .select("docs", "other_docs")
+                  .mapInArrow(lambda batches: _links_across(batches, least), "a long, b long").distinct(), "verified")
     if not late.isEmpty():
         parts = components(links.unionByName(late))
 
