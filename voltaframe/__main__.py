@@ -12,6 +12,7 @@ import inspect
 import sys
 
 from voltaframe import jobs
+from voltaframe.sources.landing import TableStore
 
 
 def job_names() -> list[str]:
@@ -43,9 +44,12 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in job_names():
             parser.error(f"unknown job {args.job!r}")
         getattr(jobs, args.job)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        result = spark.read.parquet(args.out)
     else:
         jobs.build_warehouse(spark, args.tables, args.root).show(truncate=False)
-    return 0
+        result = TableStore(spark, args.root).read("declared_tests")
+    # a job that reports checks fails the run once its report is written
+    return int("status" in result.columns and not result.where("status in ('error', 'fail')").isEmpty())
 
 
 if __name__ == "__main__":
