@@ -2,17 +2,20 @@
 
 A check passes when it returns no rows (or fewer than its thresholds
 allow); :func:`run_checks` counts the rows of many checks and gives each a
-pass / warn / error status.
+pass / warn / error status.  To check part of a table, pass ``df.where(...)``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltaframe.operators.reshape import COMPARISONS, filtered_columns
+
 
 def _cond(df: DataFrame, where: str | None) -> DataFrame:
     return df.filter(where) if where else df
@@ -148,16 +151,20 @@ def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field_name:
 
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
              tag: str = "which_diff", strict: bool = False,
-             precision: int | None = None) -> DataFrame:
+             precision: int | None = None,
+             exclude_columns: Sequence[str] = ()) -> DataFrame:
     """Difference both ways (NULLs equal), tagged a_minus_b / b_minus_a.
 
     Set semantics by default (repeats ignored); ``strict`` compares bags, so
     a row repeated a different number of times is reported.  ``precision``
-    rounds floating columns before comparing.
+    rounds floating columns before comparing.  Name the columns to compare or
+    those to leave out (``exclude_columns``), not both.
     """
-    cols = list(compare_columns or a.columns)
-    if sorted(c.lower() for c in a.select(*cols).columns) != sorted(
-            c.lower() for c in b.select(*cols).columns):
+    if compare_columns and exclude_columns:
+        raise ValueError("give compare_columns or exclude_columns, not both")
+    cols = list(compare_columns or filtered_columns(a, exclude_columns))
+    others = list(compare_columns or filtered_columns(b, exclude_columns))
+    if sorted(c.lower() for c in cols) != sorted(c.lower() for c in others):
         raise ValueError("compared relations have different columns")
     x, y = a.select(*cols), b.select(*cols)
     if precision is not None:
@@ -254,10 +261,17 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1,
 
 
 def recency(df: DataFrame, field_name: str, as_of, interval: str,
-            group_by: Sequence[str] = (), most_recent: str = "most_recent") -> DataFrame:
-    """Groups whose latest ``field_name`` is before ``as_of - interval``; empty groups pass."""
+            group_by: Sequence[str] = (), most_recent: str = "most_recent",
+            ignore_time_component: bool = False) -> DataFrame:
+    """Groups whose latest ``field_name`` is before ``as_of - interval``; empty groups pass.
+
+    ``ignore_time_component`` compares whole days.
+    """
     threshold = F.lit(as_of) - F.expr(f"interval {interval}")
-    agg = F.max(field_name).alias(most_recent)
+    latest = F.max(field_name)
+    if ignore_time_component:
+        threshold, latest = threshold.cast("date"), latest.cast("date")
+    agg = latest.alias(most_recent)
     grouped = df.groupBy(*group_by).agg(agg) if group_by else df.agg(agg)
     return grouped.filter(F.col(most_recent) < threshold)
 
@@ -272,18 +286,30 @@ def column_set_differences(actual: Sequence[str], documented: Sequence[str]) ->
 
 @dataclass
 class CheckSpec:
-    """A named check with its thresholds; ``build`` returns the violating rows."""
+    """A named check with its thresholds; ``build`` returns the violating rows.
+
+    A threshold is the number of rows still allowed, or a comparison such as
+    ``"< 1"`` that is true of a count to report.
+    """
     name: str
     build: Callable[[], DataFrame]
     severity: str = "error"
-    error_if: int = 0
-    warn_if: int = 0
-    tags: list[str] = field(default_factory=list)
+    error_if: int | str = 0
+    warn_if: int | str = 0
+
+
+def _reached(failures: Column, threshold: int | str) -> Column:
+    if isinstance(threshold, int):
+        return failures > threshold
+    parts = re.fullmatch(r"\s*(!=|<=|>=|=|<|>)\s*(\d+)\s*", threshold)
+    if not parts:
+        raise ValueError(f"not a comparison with a row count: {threshold!r}")
+    return COMPARISONS[parts[1]](failures, int(parts[2]))
 
 
-def status_of(failures: Column, severity: str, error_if: int, warn_if: int) -> Column:
-    return (F.when(F.lit(severity == "error") & (failures > error_if), "error")
-            .when(failures > warn_if, "warn").otherwise("pass"))
+def status_of(failures: Column, severity: str, error_if: int | str, warn_if: int | str) -> Column:
+    return (F.when(F.lit(severity == "error") & _reached(failures, error_if), "error")
+            .when(_reached(failures, warn_if), "warn").otherwise("pass"))
 
 
 def run_checks(spark: SparkSession, checks: Sequence[CheckSpec]) -> DataFrame:

@@ -9,7 +9,6 @@ scored.  This finds every matching pair without comparing all pairs.
 
 from __future__ import annotations
 
-import math
 
 import sys
 
@@ -107,8 +106,3 @@ def fuzzy_pairs(left: DataFrame, right: DataFrame, block: str, left_text: str,
     scored = plausible.withColumn("ratio", lcs_ratio_udf("_a", "_b"))
     return (scored.filter(F.col("ratio") > threshold)
             .select(block, F.col("_a").alias(left_text), F.col("_b").alias(right_text), "ratio"))
-
-
-def min_overlap(length: int, threshold: float = 80.0) -> int:
-    """Smallest shared-character count a string of ``length`` needs with any match."""
-    return math.floor(length * _min_overlap_fraction(threshold) + 1e-9) + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,26 +12,31 @@ from pyspark.sql import types as T
 
 from voltaframe.functions.text import slugify_text
 
-_CMP = {"=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<": lambda c, v: c < v,
-        ">": lambda c, v: c > v, "<=": lambda c, v: c <= v, ">=": lambda c, v: c >= v}
+COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<": operator.lt,
+               ">": operator.gt, "<=": operator.le, ">=": operator.ge}
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min, "avg": F.avg, "count": F.count}
+_AGG_DISTINCT = {"sum": F.sum_distinct, "max": F.max, "min": F.min, "count": F.count_distinct,
+                 "avg": lambda c: F.sum_distinct(c) / F.count_distinct(c)}
 
 
 def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Iterable,
           agg: str = "sum", cmp: str = "=", prefix: str = "", suffix: str = "",
-          then_value=1, else_value=0, quote_identifiers: bool = False) -> DataFrame:
+          then_value=1, else_value=0, quote_identifiers: bool = False,
+          distinct: bool = False) -> DataFrame:
     """One conditional aggregate per value: ``agg(case when column cmp value then 1 else 0)``.
 
     Unlike ``groupBy().pivot()``, a value with no rows gives ``else_value``
     aggregated (0 for counts) rather than NULL.  Column names are
     prefix + value + suffix, slugified unless ``quote_identifiers``.
+    ``then_value`` may be a column; ``distinct`` aggregates each of its values once.
     """
+    aggregate = (_AGG_DISTINCT if distinct else _AGG)[agg]
     col = F.col(column)
     exprs = []
     for v in values:
         name = f"{prefix}{v}{suffix}"
         alias = name if quote_identifiers else slugify_text(name)
-        exprs.append(_AGG[agg](F.when(_CMP[cmp](col, F.lit(v)), F.lit(then_value))
+        exprs.append(aggregate(F.when(COMPARISONS[cmp](col, F.lit(v)), F.lit(then_value))
                                .otherwise(F.lit(else_value))).alias(alias))
     return df.groupBy(*group_by).agg(*exprs)
 
@@ -68,13 +74,14 @@ def star(df: DataFrame, except_: Sequence[str] = (), prefix: str = "",
 def union_relations(relations: Sequence[tuple[str, DataFrame]],
                     source_column_name: str | None = "source_relation",
                     include: Sequence[str] = (), exclude: Sequence[str] = (),
-                    column_override: dict[str, str] | None = None) -> DataFrame:
+                    column_override: dict[str, str] | None = None,
+                    where: str | None = None) -> DataFrame:
     """Bag union of relations aligned on the union of their columns.
 
     Columns match by name case-insensitively in first-seen order; a column a
     relation lacks is NULL of the column's type; ``include`` xor ``exclude``
     narrows the set; ``source_column_name`` (if not None) names each row's
-    relation.
+    relation.  ``where`` filters every relation by its own columns first.
     """
     if include and exclude:
         raise ValueError("give include or exclude, not both")
@@ -107,7 +114,7 @@ def union_relations(relations: Sequence[tuple[str, DataFrame]],
             cols.append(src.cast(target).alias(names[key]))
         if source_column_name:
             cols.append(F.lit(rel_name).alias(source_column_name))
-        parts.append(df.select(*cols))
+        parts.append((df.where(where) if where else df).select(*cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -151,10 +158,15 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).withColumnRenamed("id", "generated_number")
 
 
-_STEPS = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months",
+_STEPS = {"hour": "1 hour", "day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months",
           "year": "1 year"}
 
 
+def intervals_between(start: Column, end: Column, datepart: str = "day") -> Column:
+    """Whole periods from ``start`` to ``end``; negative when ``end`` is earlier."""
+    return F.timestamp_diff(datepart.upper(), start, end)
+
+
 def spine_between(start: Column, end: Column, datepart: str = "month",
                   name: str = "date_month") -> Column:
     """Array of period starts from ``start`` up to but excluding ``end``."""
@@ -165,7 +177,7 @@ def spine_between(start: Column, end: Column, datepart: str = "month",
 
 def date_spine(spark: SparkSession, datepart: str, start: dt.date, end: dt.date,
                name: str | None = None) -> DataFrame:
-    """Period starts from ``start`` (included) to ``end`` (excluded)."""
+    """Period starts from ``start`` (included) to ``end`` (excluded); hours need timestamps."""
     name = name or f"date_{datepart}"
     row = spark.range(1).select(F.lit(start).alias("_s"), F.lit(end).alias("_e"))
     return row.select(F.explode(spine_between(F.col("_s"), F.col("_e"), datepart)).alias(name))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def column_values_ranked(df: DataFrame, column: str, where: str | None = None) -> DataFrame:
+def column_values_ranked(df: DataFrame, column: str, where: str | None = None,
+                         order_by: Column | None = None, descending: bool = True) -> DataFrame:
     """Distinct non-NULL values by row count descending (ties by value), with position.
 
+    ``order_by`` ranks them by another aggregate of their rows, such as ``F.min("report_date")``.
+
     The per-value counts are a grouped aggregate; positions come from
     range-partitioned dense ids, so a high-cardinality column is never ranked
     in one task.
@@ -19,8 +22,10 @@ def column_values_ranked(df: DataFrame, column: str, where: str | None = None) -
     from voltaframe.operators.ids import dense_ids
     src = df.filter(where) if where else df
     counts = (src.filter(F.col(column).isNotNull()).groupBy(column)
-              .agg(F.count(F.lit(1)).alias("n_records")))
-    ranked = dense_ids(counts, [F.col("n_records").desc(), F.col(column).asc()], "position")
+              .agg(F.count(F.lit(1)).alias("n_records"),
+                   (F.count(F.lit(1)) if order_by is None else order_by).alias("_rank")))
+    rank = F.col("_rank").desc() if descending else F.col("_rank").asc()
+    ranked = dense_ids(counts, [rank, F.col(column).asc()], "position")
     return ranked.select(column, F.col("position").cast("int").alias("position"), "n_records")
 
 

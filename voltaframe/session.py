@@ -7,7 +7,6 @@ local session without that setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,12 +75,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     name = "-".join(list(parts) + [uuid.uuid4().hex[:12]])
     return f"{root}/work/{name}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[5:].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
