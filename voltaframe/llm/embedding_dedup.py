@@ -28,20 +28,40 @@ from voltaframe.llm.graph import components
 MIN_COSINE = 0.9
 #: Most nodes of a shard's graph, and of a block of queries, on average.
 SHARD_NODES, BLOCK_NODES = 60_000, 4_000
-#: Links per node on each level, and the share of nodes that reach the next level.
-DEGREE, LEVEL_SHARE = 16, 1 / 4
+#: Links per node on each level, the share of nodes that reach the next level, and the most nodes of the topmost level,
+#: which has no links: a search meets all its nodes.
+DEGREE, LEVEL_SHARE, TOP_NODES = 16, 1 / 16, 4_096
 FIRST_BEAM, RECALL, AUDITED = 32, 0.98, 256
 #: Nodes that a search expands at once.
 EXPANDED = 8
 QUERIES_AT_ONCE = 512
 #: A query that finds more links than this lies in a dense group, and is compared with the whole shard.
 CROWDED = 8
+#: By so much, at most, a cosine in single precision may fall short of the exact one.
+ROUNDING = 1e-4
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def largest(scores: np.ndarray, k: int, groups_of: int = 16) -> np.ndarray:
+    """Positions of the ``k`` largest scores of each row, best first."""
+    rows, n = scores.shape
+    n_groups = n // groups_of
+    at = None
+    if n_groups > 2 * k:
+        # the k largest lie in the k groups with the largest maxima, or in the rest that fills no group
+        maxima = scores[:, :n_groups * groups_of].reshape(rows, groups_of, n_groups).max(axis=1)
+        group = np.argpartition(-maxima, k - 1, axis=1)[:, :k, None]
+        rest = np.broadcast_to(np.arange(n_groups * groups_of, n), (rows, n % groups_of))
+        at = np.concatenate([(group + n_groups * np.arange(groups_of)).reshape(rows, -1), rest], axis=1)
+        scores = np.take_along_axis(scores, at, 1)
+    best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
+    return best if at is None else np.take_along_axis(at, best, 1)
+
+
 class SmallWorld:
     """A hierarchical navigable small-world graph over unit vectors."""
 
@@ -49,12 +69,12 @@ class SmallWorld:
         self.least, self.vectors = least, vectors.astype("f4")
         n, rng = len(vectors), np.random.default_rng(seed)
         height = np.floor(np.log(1 - rng.random(n)) / np.log(LEVEL_SHARE)).astype(int)
+        height[0] = n  # one node at least is on every level
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []  # members, and their neighbours as node numbers
-        for level in range(max(1, height.max() + 1)):
-            members = np.flatnonzero(height >= level) if level else np.arange(n)
-            self.levels.append((members, self.neighbours(members, rng)))
-            if len(members) <= DEGREE:
-                break
+        self.top = np.arange(n)
+        while not self.levels or len(self.top) > TOP_NODES:
+            self.levels.append((self.top, self.neighbours(self.top, rng)))
+            self.top = np.flatnonzero(height >= len(self.levels))
         self.beam = FIRST_BEAM
         own = np.linspace(0, n - 1, min(n, 4 * AUDITED)).astype(int)
         while self.beam < n and self.reached(own) < RECALL:
@@ -76,8 +96,7 @@ class SmallWorld:
             near = v[start:start + QUERIES_AT_ONCE] @ v.T
             rows = np.arange(len(near))
             near[rows, start + rows] = -2
-            top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1), 1)
+            top = largest(near, k)
             to_node = np.take_along_axis(near, top, 1)
             between = np.einsum("bkd,bjd->bkj", v[top], v[top])
             chosen = np.zeros(top.shape, bool)
@@ -102,8 +121,7 @@ class SmallWorld:
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the nodes its beam ends with, best first, and their cosines; -1 where a beam is not full."""
-        entry = np.repeat(self.levels[-1][0][:1], len(queries))
-        found = entry[:, None]
+        found = self.top[largest(queries @ self.vectors[self.top].T, min(beam, len(self.top)))]
         for level in reversed(self.levels):
             # the whole beam enters the next level: groups too dense to be left by their own links are met above
             found, cosine = self.search_level(queries, found, *level, beam)
@@ -148,30 +166,37 @@ class SmallWorld:
         return found, cosine
 
 
-def links_into(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All links from ``queries`` into the graph's nodes, as positions; ``exact`` and ``queries`` are in double precision."""
-    short, loose = queries.astype("f4"), least - 1e-4
-
-    def compared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        q, node = np.nonzero(short[rows] @ graph.vectors.T >= loose)
-        return rows[q], node
-
-    def searched(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, cosine = graph.search(short[rows], graph.beam)
-        links = cosine >= loose
-        crowded = links.sum(axis=1) > CROWDED
-        q, slot = np.nonzero(links & ~crowded[:, None])
-        rest = compared(rows[crowded])
-        return np.r_[rows[q], rest[0]], np.r_[found[q, slot], rest[1]]
-
-    # audit: widen the shard's beam while sampled queries miss links
-    sample = np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int)
-    true = len(compared(sample)[0])
-    while graph.beam < len(graph.vectors) and len(searched(sample)[0]) < RECALL * true:
+def compared(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All links from ``queries`` to nodes of the graph, as positions, by comparison with every node."""
+    return np.nonzero(queries @ graph.vectors.T >= least)
+
+
+def searched(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The same by search; queries that land in a dense group are compared with every node."""
+    found, cosine = graph.search(queries, graph.beam)
+    links = cosine >= least
+    crowded = np.flatnonzero(links.sum(axis=1) > CROWDED)
+    links[crowded] = False
+    q, slot = np.nonzero(links)
+    rest = compared(graph, queries[crowded], least)
+    return np.r_[q, crowded[rest[0]]], np.r_[found[q, slot], rest[1]]
+
+
+def audit(graph: SmallWorld, queries: np.ndarray, least: float) -> None:
+    """Widen the graph's beam while a sample of ``queries`` misses links."""
+    sample = queries[np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int)].astype("f4")
+    true = len(compared(graph, sample, least)[0])
+    while graph.beam < len(graph.vectors) and len(searched(graph, sample, least)[0]) < RECALL * true:
         graph.beam *= 2
-    q, node = searched(np.arange(len(queries)))
-    sure = np.einsum("nd,nd->n", queries[q], exact[node]) >= least if len(q) < 10**6 else np.concatenate(
-        [np.einsum("nd,nd->n", queries[q[i:i + 10**6]], exact[node[i:i + 10**6]]) >= least for i in range(0, len(q), 10**6)])
+
+
+def links_into(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links from ``queries`` into the graph's nodes, as positions; ``exact`` and ``queries`` are in double precision."""
+    q, node = searched(graph, queries.astype("f4"), least - ROUNDING)
+    sure = np.zeros(len(q), bool)
+    for i in range(0, len(q), 10**6):
+        part = slice(i, i + 10**6)
+        sure[part] = np.einsum("nd,nd->n", queries[q[part]], exact[node[part]]) >= least
     return q[sure], node[sure]
 
 
@@ -196,6 +221,7 @@ def link_block(block: dict, shard: dict, least: float) -> pd.DataFrame:
     ids = np.union1d(block["ids"], shard["ids"])  # numbered by id, so that the smallest item has the smallest id
     at_block, at_shard = np.searchsorted(ids, block["ids"]), np.searchsorted(ids, shard["ids"])
     counts, root = np.zeros(len(ids), "i8"), np.arange(len(ids))
+    audit(shard["graph"], inner, least - ROUNDING)
     for start in range(0, len(inner), QUERIES_AT_ONCE):
         q, node = links_into(shard["graph"], outer, inner[start:start + QUERIES_AT_ONCE], least)
         a, b = at_block[start + q], at_shard[node]
