@@ -87,6 +87,19 @@ def test_nearest_planar_matches_brute_force(spark):
         assert got[qid][1] == pytest.approx(math.hypot(best[1] - qlat, best[2] - qlon))
 
 
+@pytest.mark.parametrize("start_cell", [0.001, 0.25, 400.0])
+def test_nearest_planar_far_from_every_point(spark, start_cell):
+    """Many queries half a world away from a dense field of points."""
+    rng = random.Random(5)
+    pts = [(i, 40 + rng.random(), -90 + rng.random()) for i in range(400)]
+    qs = [(i, -60 + rng.random() * 20, 100 + rng.random() * 70) for i in range(100)]
+    got = {r["qid"]: r["pid"] for r in nearest_planar(
+        spark.createDataFrame(qs, "qid long, qlat double, qlon double"),
+        spark.createDataFrame(pts, "pid long, plat double, plon double"),
+        "qid", "pid", "qlat", "qlon", "plat", "plon", start_cell).collect()}
+    assert got == {q: min(pts, key=lambda p: (math.hypot(p[1] - y, p[2] - x), p[0]))[0] for q, y, x in qs}
+
+
 def _haversine(lat1, lon1, lat2, lon2):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     a = (math.sin((p2 - p1) / 2) ** 2

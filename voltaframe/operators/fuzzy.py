@@ -3,13 +3,14 @@
 ratio(a, b) = 200 * LCS(a, b) / (len a + len b).  A pair with ratio above a
 threshold shares many characters, so both strings must share a token among
 the rarest few of their characters (prefix filtering over character
-multisets); only pairs meeting on such a token within the same block are
+multisets), and their lengths differ by a bounded factor.  Only pairs of
+neighbouring length bands meeting on such a token within the same block are
 scored.  This finds every matching pair without comparing all pairs.
 """
 
 from __future__ import annotations
 
-
+import math
 import sys
 
 import pandas as pd
@@ -99,9 +100,13 @@ def fuzzy_pairs(left: DataFrame, right: DataFrame, block: str, left_text: str,
     fraction = _min_overlap_fraction(threshold)
     pa = _prefixes(a, block, "_a", freq, fraction)
     pb = _prefixes(b, block, "_b", freq, fraction)
-    candidates = pa.join(pb, [block, "_tok"]).select(block, "_a", "_b").distinct()
     la, lb = F.length("_a"), F.length("_b")
     ratio_bound = threshold / (200.0 - threshold)
+    # a band spans the largest factor between the lengths of partners, so they lie in the same band or in neighbours
+    width = -math.log(min(max(ratio_bound, 1e-9), 0.99))
+    pa = pa.withColumn("_band", F.explode(F.sequence(F.floor(F.log(la) / width) - 1, F.floor(F.log(la) / width) + 1)))
+    pb = pb.withColumn("_band", F.floor(F.log(lb) / width))
+    candidates = pa.join(pb, [block, "_tok", "_band"]).select(block, "_a", "_b").distinct()
     plausible = candidates.filter((lb > la * ratio_bound) & (la > lb * ratio_bound))
     scored = plausible.withColumn("ratio", lcs_ratio_udf("_a", "_b"))
     return (scored.filter(F.col("ratio") > threshold)

@@ -1,24 +1,22 @@
 """Spatial joins by grid blocking: nearest point and all pairs within a radius.
 
 Both are equi-joins on grid cells, so no pair of far-apart points is ever
-formed; the nearest search widens its cells level by level only for the
-query points it has not yet settled.
+formed; the nearest search narrows its cells level by level.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaframe.functions.columns import EARTH_RADIUS_MILES, haversine_distance
 from voltaframe.session import checkpoint_root
 
 
-def _planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    return F.sqrt(F.pow(lat2 - lat1, 2) + F.pow(lon2 - lon1, 2))
+#: How many cells of one level lie side by side in a cell of the next.
+CELLS_ACROSS = 8
 
 
 def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
@@ -26,58 +24,70 @@ def nearest_planar(queries: DataFrame, points: DataFrame, qid: str, pid: str,
                    start_cell: float = 0.25) -> DataFrame:
     """For each query row, the point with the smallest planar degree distance.
 
-    Returns (qid, pid, distance); ties go to the smaller ``pid``.  At level k
-    cells are ``start_cell * 2**k`` degrees; a query is settled once its best
-    candidate among the 3x3 neighbouring cells lies within one cell size,
-    since any point outside that block is farther than a cell away.
-    Queries without a coordinate and an empty point set give no row.
+    Returns (qid, pid, distance); ties go to the smaller ``pid``.  Queries
+    without a coordinate and an empty point set give no row.
+
+    The search descends from cells that span the globe to cells of
+    ``start_cell`` degrees.  Each occupied cell is one row with the bounds of its
+    points.  A query enters only cells whose nearest edge is no farther than the
+    farthest corner of its best cell, so it meets few points wherever it lies.
 
     Points sharing a coordinate are collapsed to the smallest id (only it can
     win), and queries sharing a coordinate are answered once, so a cluster of
     identical coordinates never multiplies into all pairs.
     """
-    checkpoint_root(queries.sparkSession)  # settled levels are checkpointed to the shared folder
-    pts = (points.filter(F.col(p_lat).isNotNull() & F.col(p_lon).isNotNull())
+    checkpoint_root(queries.sparkSession)  # the cells are read once per level
+    pts = (points.filter(_is_number(p_lat) & _is_number(p_lon))
            .groupBy(F.col(p_lat).alias("_plat"), F.col(p_lon).alias("_plon"))
-           .agg(F.min(pid).alias("_pid")))
-    located = queries.filter(F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()).select(
+           .agg(F.min(pid).alias("_pid"))
+           .withColumns({"_cy": F.floor(F.col("_plat") / start_cell),
+                         "_cx": F.floor(F.col("_plon") / start_cell)})).checkpoint()
+    located = queries.filter(_is_number(q_lat) & _is_number(q_lon)).select(
         F.col(qid).alias("_id"), F.col(q_lat).alias("_qlat"), F.col(q_lon).alias("_qlon"))
-    pending = (located.select("_qlat", "_qlon").distinct()
-               .withColumn("_qid", F.struct("_qlat", "_qlon")))
-    settled = []
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    for level in itertools.count():
-        cell = start_cell * (2 ** level)
-        last = cell >= 360.0
-        cells = pts.select("*", F.floor(F.col("_plat") / cell).alias("_cy"),
-                           F.floor(F.col("_plon") / cell).alias("_cx"))
-        probes = (pending
-                  .withColumn("_dy", F.explode(offsets)).withColumn("_dx", F.explode(offsets))
-                  .select("*", (F.floor(F.col("_qlat") / cell) + F.col("_dy")).alias("_cy"),
-                          (F.floor(F.col("_qlon") / cell) + F.col("_dx")).alias("_cx")))
-        # at the last level (cells of 360 degrees) every remaining query sees
-        # every point, so its best candidate is final
-        candidates = probes.join(cells, ["_cy", "_cx"])
-        dist = _planar_distance(F.col("_qlat"), F.col("_qlon"), F.col("_plat"), F.col("_plon"))
-        best = (candidates.groupBy("_qid")
-                .agg(F.min(F.struct(dist.alias("d"), F.col("_pid").alias("p"))).alias("b"))
-                .select("_qid", F.col("b.d").alias("_d"), F.col("b.p").alias("_best")))
-        done = best if last else best.filter(F.col("_d") <= cell)
-        done = done.checkpoint()
-        settled.append(done)
-        if last:
-            break
-        pending = pending.join(done.select("_qid"), "_qid", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    by_coordinate = result.select(F.col("_qid._qlat").alias("_qlat"),
-                                  F.col("_qid._qlon").alias("_qlon"), "_best", "_d")
-    return (located.join(by_coordinate, ["_qlat", "_qlon"])
-            .select(F.col("_id").alias(qid), F.col("_best").alias(pid),
-                    F.col("_d").alias("distance")))
+
+    n_levels = max(1, math.ceil(math.log(360.0 / start_cell, CELLS_ACROSS)))
+    widest = CELLS_ACROSS ** n_levels
+    around = F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))
+    entered = (located.select("_qlat", "_qlon").distinct()
+               .withColumn("_dy", around).withColumn("_dx", around)
+               .select("_qlat", "_qlon",
+                       (F.floor(F.floor(F.col("_qlat") / start_cell) / widest) + F.col("_dy")).alias("_cy"),
+                       (F.floor(F.floor(F.col("_qlon") / start_cell) / widest) + F.col("_dx")).alias("_cx")))
+    same_query = Window.partitionBy("_qlat", "_qlon")
+    for level in reversed(range(n_levels)):
+        inner = entered.join(_occupied_cells(pts, CELLS_ACROSS ** level), ["_cy", "_cx"])
+        near_lat, far_lat = _gap_and_reach(F.col("_qlat"), F.col("_south"), F.col("_north"))
+        near_lon, far_lon = _gap_and_reach(F.col("_qlon"), F.col("_west"), F.col("_east"))
+        entered = (inner.select("_qlat", "_qlon", F.col("_inner_cy").alias("_cy"), F.col("_inner_cx").alias("_cx"),
+                                _length(near_lat, near_lon).alias("_nearest"),
+                                F.min(_length(far_lat, far_lon)).over(same_query).alias("_bound"))
+                   .filter("_nearest <= _bound").drop("_nearest", "_bound"))
+    distance = _length(F.col("_plat") - F.col("_qlat"), F.col("_plon") - F.col("_qlon"))
+    best = (entered.join(pts, ["_cy", "_cx"]).groupBy("_qlat", "_qlon")
+            .agg(F.min(F.struct(distance.alias("d"), F.col("_pid").alias("p"))).alias("_best")))
+    return (located.join(best, ["_qlat", "_qlon"])
+            .select(F.col("_id").alias(qid), F.col("_best.p").alias(pid), F.col("_best.d").alias("distance")))
+
+
+def _is_number(name: str) -> Column:
+    return F.col(name).isNotNull() & ~F.isnan(name)
+
+
+def _length(dy: Column, dx: Column) -> Column:
+    return F.sqrt(F.pow(dy, 2) + F.pow(dx, 2))
+
+
+def _gap_and_reach(at: Column, low: Column, high: Column) -> tuple[Column, Column]:
+    """Distance from ``at`` to the nearest and to the farthest value in ``low..high``."""
+    return F.greatest(low - at, at - high, F.lit(0.0)), F.greatest(F.abs(low - at), F.abs(high - at))
+
+
+def _occupied_cells(points: DataFrame, across: int) -> DataFrame:
+    """One row per occupied cell, ``across`` smallest cells wide, with its bounds and the key of the cell around it."""
+    keys = [F.floor(F.col(c) / across).alias(f"_inner{c}") for c in ("_cy", "_cx")]
+    cells = points.groupBy(*keys).agg(F.min("_plat").alias("_south"), F.max("_plat").alias("_north"),
+                                      F.min("_plon").alias("_west"), F.max("_plon").alias("_east"))
+    return cells.withColumns({c: F.floor(F.col(f"_inner{c}") / CELLS_ACROSS) for c in ("_cy", "_cx")})
 
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
