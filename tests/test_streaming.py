@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag
@@ -92,3 +95,33 @@ def test_watermark_drops_only_late_rows(spark, tables_root):
     # order are complete; the newest months stay open behind the watermark
     assert got and all(got[m] <= want[m] for m in got)
     assert sum(got.values()) >= 0.9 * sum(want[m] for m in got)
+
+
+def test_watermark_drops_a_month_reported_after_it_closed(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    schema = "report_date date, net_generation_mwh double"
+
+    def arrive(*rows):
+        spark.createDataFrame([(dt.date(*day), mwh) for day, mwh in rows], schema).coalesce(1).write.mode(
+            "append").parquet(f"{root}/in")
+        sg.run_monthly_totals_with_watermark(spark.readStream.schema(schema).parquet(f"{root}/in"),
+                                             f"{root}/out", f"{root}/progress", "62 days")
+        return {(r["report_month"].isoformat(), r["net_generation_mwh"], r["record_count"])
+                for r in spark.read.parquet(f"{root}/out").collect()}
+
+    # made-up reports: December closes January and leaves November open
+    assert arrive(((2024, 1, 1), 10.0), ((2024, 11, 1), 20.0), ((2024, 12, 1), 30.0)) == {("2024-01-01", 10.0, 1)}
+    # January comes too late and is dropped, November is still counted
+    assert arrive(((2024, 1, 1), 500.0), ((2024, 11, 1), 1.0), ((2025, 6, 1), 2.0)) == {
+        ("2024-01-01", 10.0, 1), ("2024-11-01", 21.0, 2), ("2024-12-01", 30.0, 1)}
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_latest_month_by_state_over_several_batches(spark, tables_root, descending):
+    src = Sources(spark, os.path.join(tables_root, "odd"))
+    parts = _split_table(spark, src.generation_fuel, 4, "report_date", descending)
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    out = sg.run_latest_by_state(read_stream_parts(spark, parts, "generation_fuel", 1), src.plants,
+                                 TableStore(spark, root), os.path.join(root, "_progress"))
+    expected = sg.latest_by_state(src.generation_fuel, src.plants)
+    assert_same_bag([tuple(r) for r in out.collect()], [tuple(r) for r in expected.collect()], out.columns)

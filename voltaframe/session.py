@@ -2,12 +2,11 @@
 
 Jobs that write tables (landing, snapshots, streaming progress) keep their
 files under the folder the cluster names in ``spark.checkpoint.dir``.  Only a
-local session without that setting gets a private scratch folder.
+local session without that setting gets a folder of its own in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     It comes from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``).
-    A local-mode session without one gets a fresh scratch folder; a cluster
+    A local-mode session without one gets a new folder in its warehouse; a cluster
     session without one is an error, since machine-local folders are not
     shared between executors.
     """
@@ -65,7 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        configured = tempfile.mkdtemp(prefix="voltaframe-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/voltaframe-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
