@@ -27,7 +27,7 @@ from voltaframe.llm.graph import components
 
 MIN_COSINE = 0.9
 #: Most nodes of a shard's graph, and of a block of queries, on average.
-SHARD_NODES, BLOCK_NODES = 60_000, 4_000
+SHARD_NODES, BLOCK_NODES = 60_000, 12_000
 #: Links per node on each level, the share of nodes that reach the next level, and the most nodes of the topmost level,
 #: which has no links: a search meets all its nodes.
 DEGREE, LEVEL_SHARE, TOP_NODES = 16, 1 / 16, 4_096
