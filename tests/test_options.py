@@ -77,3 +77,17 @@ def test_hours_and_interval_counts(spark):
 def test_group_by_the_first_columns(spark):
     df = spark.createDataFrame([(1, 1, 5), (1, 1, 6), (1, 2, 7)], "a int, b int, v int")
     assert sorted(map(tuple, group_by_first(df, 2).agg(F.sum("v")).collect())) == [(1, 1, 11), (1, 2, 7)]
+
+
+def test_row_checks_of_one_table_are_counted_in_one_pass(spark):
+    df = spark.createDataFrame([(1, None), (None, "x"), (None, None)], "id long, s string")
+    specs = [C.CheckSpec("id", lambda: df, violates=F.col("id").isNull()),
+             C.CheckSpec("s", lambda: df, "warn", violates=F.col("s").isNull()),
+             C.CheckSpec("unknown", lambda: df, violates=F.col("s") == "y"),  # null is no violation
+             C.CheckSpec("rows", lambda: df, error_if=3)]
+    status = C.run_checks(spark, specs)
+    assert {tuple(r) for r in status.collect()} == {("id", 2, "error"), ("s", 2, "warn"), ("unknown", 0, "pass"),
+                                                    ("rows", 3, "warn")}
+    assert status._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
+    empty = df.limit(0)
+    assert C.run_checks(spark, [C.CheckSpec("e", lambda: empty, violates=F.col("id").isNull())]).first()["failures"] == 0

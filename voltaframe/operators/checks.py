@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -289,13 +290,16 @@ class CheckSpec:
     """A named check with its thresholds; ``build`` returns the violating rows.
 
     A threshold is the number of rows still allowed, or a comparison such as
-    ``"< 1"`` that is true of a count to report.
+    ``"< 1"`` that is true of a count to report.  A check that looks at single
+    rows may give their condition as ``violates``; ``build`` then returns the
+    whole table, and all such checks of one table are counted in one pass.
     """
     name: str
     build: Callable[[], DataFrame]
     severity: str = "error"
     error_if: int | str = 0
     warn_if: int | str = 0
+    violates: Column | None = None
 
 
 def _reached(failures: Column, threshold: int | str) -> Column:
@@ -319,14 +323,19 @@ def run_checks(spark: SparkSession, checks: Sequence[CheckSpec]) -> DataFrame:
     the counts of all checks are stacked with a union, so the status table is
     one DataFrame with one row per check.
     """
-    parts = []
+    def result(spec: CheckSpec, failures: Column) -> list[Column]:
+        return [F.lit(spec.name).alias("check_name"), failures.alias("failures"),
+                status_of(failures, spec.severity, spec.error_if, spec.warn_if).alias("status")]
+
+    parts, tables = [], {}
     for spec in checks:
-        counted = spec.build().agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(counted.select(
-            F.lit(spec.name).alias("check_name"), F.col("failures"),
-            status_of(F.col("failures"), spec.severity, spec.error_if, spec.warn_if)
-            .alias("status")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        df = spec.build()
+        if spec.violates is None:
+            parts.append(df.agg(F.count(F.lit(1)).alias("failures")).select(*result(spec, F.col("failures"))))
+        else:
+            tables.setdefault(id(df), (df, []))[1].append(spec)
+    for df, specs in tables.values():
+        counts = df.agg(*[F.count_if(spec.violates).alias(f"failures_{i}") for i, spec in enumerate(specs)])
+        results = F.array(*[F.struct(*result(spec, F.col(f"failures_{i}"))) for i, spec in enumerate(specs)])
+        parts.append(counts.select(F.inline(results)))
+    return reduce(DataFrame.unionByName, parts)

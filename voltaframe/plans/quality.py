@@ -184,28 +184,19 @@ def configured_checks(w: Warehouse, overrides: dict[str, dict] | None = None) ->
 
 def declared_tests(w: Warehouse) -> list[C.CheckSpec]:
     """Declared unique / not-null column tests and the missing-months data test."""
-    restored = w.data_centers
-    t = [
-        ("plants_plant_id_eia_unique", lambda: C.unique(w.src.plants, "plant_id_eia")),
-        ("plants_plant_id_eia_not_null", lambda: C.not_null(w.src.plants, "plant_id_eia")),
-        ("forecasts_pk_unique", lambda: C.unique(w.forecasts, "pk")),
-        ("forecasts_pk_not_null", lambda: C.not_null(w.forecasts, "pk")),
-        ("data_centers_name_not_null", lambda: C.not_null(restored, "name")),
-        ("stage_generation_plant_id_eia_not_null",
-         lambda: C.not_null(w.stage_generation, "plant_id_eia")),
-        ("stage_generation_report_date_not_null",
-         lambda: C.not_null(w.stage_generation, "report_date")),
-        ("stage_generation_net_generation_mwh_not_null",
-         lambda: C.not_null(w.stage_generation, "net_generation_mwh")),
-        ("stage_generation_nuclear_plant_id_eia_not_null",
-         lambda: C.not_null(w.stage_generation_nuclear, "plant_id_eia")),
-        ("stage_generation_nuclear_nuclear_unit_id_not_null",
-         lambda: C.not_null(w.stage_generation_nuclear, "nuclear_unit_id")),
-        ("summary_report_date_not_null",
-         lambda: C.not_null(w.monthly_generation_summary, "report_date")),
-        ("no_missing_months", lambda: missing_months(w.monthly_generation_summary)),
+    filled = [("plants", w.src.plants, ["plant_id_eia"]),
+              ("forecasts", w.forecasts, ["pk"]),
+              ("data_centers", w.data_centers, ["name"]),
+              ("stage_generation", w.stage_generation, ["plant_id_eia", "report_date", "net_generation_mwh"]),
+              ("stage_generation_nuclear", w.stage_generation_nuclear, ["plant_id_eia", "nuclear_unit_id"]),
+              ("summary", w.monthly_generation_summary, ["report_date"])]
+    return [
+        *[C.CheckSpec(f"{name}_{column}_not_null", lambda df=df: df, violates=F.col(column).isNull())
+          for name, df, columns in filled for column in columns],
+        C.CheckSpec("plants_plant_id_eia_unique", lambda: C.unique(w.src.plants, "plant_id_eia")),
+        C.CheckSpec("forecasts_pk_unique", lambda: C.unique(w.forecasts, "pk")),
+        C.CheckSpec("no_missing_months", lambda: missing_months(w.monthly_generation_summary)),
     ]
-    return [C.CheckSpec(name, fn) for name, fn in t]
 
 
 def run_declared_tests(w: Warehouse) -> DataFrame:
