@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from voltaframe.llm.main_text import extract_main_text, features, leaf_blocks, made_up_page, trained_labeller
+from voltaframe.llm.main_text import extract_main_text, features, leaf_blocks, made_up_page, main_texts, trained_labeller
 from voltaframe.llm.recurrent import SequenceLabeller
 
 SENTENCE = "The river rose slowly through the night, and by morning the lower fields were under water."
@@ -37,6 +37,15 @@ def test_blocks_of_odd_markup():
     assert [b.linked for b in leaf_blocks("<p>ab<a>cde</a></p>")] == [3]
 
 
+def test_self_closing_icons_hide_no_text():
+    icon = '<svg class="icon" title="a > b"/>'
+    drawn = "<svg viewBox='0 0 9 9'><text>drawn</text><path d='M0 0'/></svg>"
+    for page in (PAGE.replace("<article>", icon + "<article>"), PAGE.replace("<p>Fish", f"{icon}<p>{icon}Fish"),
+                 PAGE.replace("<article>", f"{icon}<article>{drawn}").replace("<p>Fish", f"<p>{icon}Fish")):
+        assert [(b.path, b.text) for b in leaf_blocks(page)] == [(b.path, b.text) for b in leaf_blocks(PAGE)]
+        assert main_texts([page], trained_labeller()) == [TEXT]
+
+
 def test_labels_of_held_out_pages():
     rng = random.Random(99)  # pages that the labeller was not trained on
     made = [made_up_page(rng) for _ in range(200)]

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from voltaframe.llm.frames import as_texts, map_batches
 from voltaframe.llm.recurrent import SequenceLabeller
 
-#: Tags, comments, and elements whose content is no markup.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|template|svg|select|noscript|iframe)\b.*?(?:</\1\s*>|\Z)"
+#: Tags, comments, and elements whose content is no markup.  An svg may close itself; then what follows is the page's.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
+                    r"|<(script|style|textarea|title|template|svg|select|noscript|iframe)\b.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements inside a line; all others begin and end blocks.
