@@ -20,8 +20,8 @@ from voltaframe.sources.tables import source_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose words and compression ratios are those of prose."""
-    return keep_good_documents(docs)
+    """Documents whose words and compression ratios are those of prose labelled as good."""
+    return keep_good_documents(docs, spark.read.parquet(source_path(sf_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,4 +68,4 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word measures and quality verdict of every document."""
-    return quality_report(_table(spark, tables_dir, "documents"))
+    return quality_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
