@@ -36,6 +36,39 @@ def test_documents(spark):
     assert license_scan(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def gnu_notice(title, version, sign=":", before=","):
+    return (f"# This program is free software{sign} you can redistribute it and/or modify\n# it under the terms of the GNU {title} as "
+            f"published by\n# the Free Software Foundation{before} either version {version} of the License, or\n# (at your option) any later "
+            "version.\n#\n# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY.")
+
+
+NOTICES = [
+    (gnu_notice("General Public License", "3"), "GPL-3.0"),
+    (gnu_notice("General Public License", "2", ";", ";"), "GPL-2.0"),
+    (gnu_notice("Lesser General Public License", "2.1", ";", ";"), "LGPL-2.1"),
+    (gnu_notice("Lesser General Public License", "3"), "LGPL-3.0"),
+    (gnu_notice("Affero General Public License", "3"), "AGPL-3.0"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+     "version 2 as published by the Free Software Foundation.", "GPL-2.0"),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", "MPL-2.0"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0"),
+    ("The code is released under the MIT License", "MIT"),
+    ("All examples in this book are licensed under the MIT License, see the file LICENSE.", "MIT"),
+    ("This crate is licensed under either the MIT License or the Apache License, Version 2.0, at your option.", "MIT Apache-2.0"),
+    ("The code is not released under the MIT License. If your code is released under the MIT License, tell us.", ""),
+    *((wrapped("bsd-permission", "bsd-source", "bsd-binary") + f"\n\n3. Neither the name of {who} nor the names of its\n   contributors "
+       "may be used to endorse or promote products derived from this software without specific prior written permission.",
+       "BSD-3-Clause") for who in ("the Example Foundation", "Example Inc.", "the University")),
+]
+
+
+def test_standard_notices_and_variable_parts(spark):
+    rows = [("x", t, i) for i, (t, _) in enumerate(NOTICES)]
+    got = {r["doc_id"]: r["licenses"] for r in license_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(len(NOTICES))] == [want for _, want in NOTICES]
+
+
 def test_anchors_cover_every_known_sentence():
     assert all(re.search(ANCHORS, s) for s in known_sentences())
     assert set(known_sentences().values()) == {*NAMES, *SENTENCES}

@@ -1,6 +1,7 @@
 """Licence statements in documents, recognised sentence by sentence.
 
-Sentences are normalised and looked up among the known licence sentences, each
+Sentences are normalised, their variable parts (subject, holder, version option)
+replaced by fixed ones, and looked up among the known licence sentences, each
 with an identifier.  A document's identifiers, in order, are then matched
 against licence rules; earlier rules win, and what a rule has used is not
 matched again.  All of it is DataFrame expressions and one join with a table of
@@ -14,16 +15,22 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+def gnu_titles(title: str, short: str, *versions: str) -> list[str]:
+    """The ways to name a version of a GNU licence."""
+    return [form.format(name, v) for v in versions for name in (f"GNU {title}", title, f"GNU {short}", short)
+            for form in ("{}, version {}", "{} v{}", "{} v {}", "{} {}", "version {1} of the {0}")] + [f"{short}v{v}" for v in versions]
+
+
 #: Names by which a licence is granted in one sentence.
 NAMES = {
     "MIT": ["MIT License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL v3"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "GPL-2.0": gnu_titles("General Public License", "GPL", "2", "2.0"),
+    "GPL-3.0": gnu_titles("General Public License", "GPL", "3", "3.0"),
+    "LGPL-2.1": gnu_titles("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": gnu_titles("Lesser General Public License", "LGPL", "3", "3.0"),
+    "AGPL-3.0": gnu_titles("Affero General Public License", "AGPL", "3", "3.0"),
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "ISC": ["ISC License"],
@@ -33,10 +40,20 @@ NAMES = {
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
-#: How such a sentence begins, and what may stand before the name.
-GRANTS = ["{} under", "This work is {} under", "This software is {} under", "This program is {} under",
-          "This project is {} under", "This file is {} under", "This document is {} under"]
-VERBS, ARTICLES = ["licensed", "released", "distributed", "available"], ["", "the ", "a "]
+VERBS = "licensed|released|distributed|redistributed|available|published|provided|offered"
+#: In normal form: a subject that neither denies the grant nor makes it a condition, up to the verb.
+SUBJECT = (r"(?:(?!(?:if|unless|whether|when|not|no|never|neither|nor|without) )[a-z0-9]++ ){1,40}?(?:is|are|has been|have been) "
+           r"(?:(?:also|now|hereby|dual|freely|made) )*")
+#: Variable parts of sentences in normal form, and what stands for them.
+VARIABLE = [
+    (r"^(?:[0-9a-d]|i+) (?=neither |redistributions |the names? of )", ""),
+    (r"^neither the names? of .{1,200}? nor the names? of (?:(?:its|their|any|other|the) )*contributors may",
+     "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"^the names? of .{1,200}? may not be used to endorse",
+     "neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+    (r"^(?:either )?(version [0-9 ]+ of the license)(?: or at your option any later version| or any later version| or later| only)?$", "$1"),
+    (r"^(permission to use copy modify and) (?:or )?distribute", "$1 or distribute"),
+]
 #: Sentences of licence texts that are longer than one sentence.
 SENTENCES = {
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -59,6 +76,19 @@ SENTENCES = {
                  "promote products derived from this software without specific prior written permission.",
     "apache-compliance": "You may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
+    **{f"{short}-terms": "you can redistribute it and/or modify it under the terms of the GNU " + title +
+       " as published by the Free Software Foundation"
+       for short, title in [("gpl", "General Public License"), ("lgpl", "Lesser General Public License"),
+                            ("agpl", "Affero General Public License")]},
+    **{f"version-{v}": f"either version {v} of the License, or (at your option) any later version." for v in ("2", "2.1", "3")},
+    "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "gpl-2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl-3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl-3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl-3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
     "reserved": "All rights reserved.",
 }
 #: Rules in order: the licence, and the identifiers that must follow one another.
@@ -66,29 +96,56 @@ RULES = [("MIT", "mit-permission mit-notice"), ("ISC", "isc-permission"),
          ("BSD-3-Clause", "bsd-permission bsd-source bsd-binary bsd-names"),
          ("BSD-2-Clause", "bsd-permission bsd-source bsd-binary"),
          ("Apache-2.0", "Apache-2.0 apache-compliance"), ("Apache-2.0", "apache-compliance apache-copy"),
+         ("GPL-2.0", "gpl-terms version-2"), ("GPL-3.0", "gpl-terms version-3"), ("LGPL-2.1", "lgpl-terms version-2.1"),
+         ("LGPL-3.0", "lgpl-terms version-3"), ("AGPL-3.0", "agpl-terms version-3"), ("MPL-2.0", "mpl-terms"),
+         ("GPL-2.0", "gpl-2-title"), ("GPL-3.0", "gpl-3-title"), ("LGPL-2.1", "lgpl-2.1-title"), ("LGPL-3.0", "lgpl-3-title"),
+         ("AGPL-3.0", "agpl-3-title"), ("MPL-2.0", "mpl-2-title"), ("Apache-2.0", "apache-2-title"),
          *((name, name) for name in NAMES), ("all-rights-reserved", "reserved")]
 #: Every known sentence holds one of these, so other texts need no splitting.
-ANCHORS = (r"(?i)(licensed|released|distributed|available)[^a-z0-9]+under|rights[^a-z0-9]+reserved|permission|permitted|"
-           r"redistributions|copyright[^a-z0-9]+notice|the[^a-z0-9]+license")
+ANCHORS = (rf"(?i)({VERBS})[^a-z0-9]+under|rights[^a-z0-9]+reserved|permission|permitted|redistributions|"
+           r"copyright[^a-z0-9]+notice|the[^a-z0-9]+license|terms[^a-z0-9]+(and[^a-z0-9]+conditions[^a-z0-9]+)?of|"
+           r"(public|apache)[^a-z0-9]+license")
+#: A sentence ends at a sign followed by white space, but not at an abbreviation before a number or after a
+#: company's name; at an empty line; and before the version that a GNU notice names after a comma.
+ENDS = (r"(?<=[.!?:;])(?<!(?i:\b(?:v|inc|ltd|co|corp))\.)\s+|\n\s*\n|"
+        r"(?<=,)\s[^A-Za-z0-9]*(?=(?:either[^A-Za-z0-9]+)?version[^A-Za-z0-9]+[0-9.]+[^A-Za-z0-9]+of[^A-Za-z0-9]+the[^A-Za-z0-9]+License)")
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case letters and digits, with one blank for whatever stands between them."""
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    """Lower-case letters and digits, with one blank for whatever stands between them, and fixed variable parts."""
+    out = re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    for pattern, fixed in VARIABLE:
+        out = re.sub(pattern, fixed.replace("$", "\\"), out)
+    return out
 
 
 def known_sentences() -> dict[str, str]:
-    """Identifier of each known sentence, by its normal form."""
-    grants = {normalised(f"{grant.format(verb)} {article}{title}"): name
-              for name, titles in NAMES.items() for title in titles for grant in GRANTS
-              for verb in VERBS for article in ARTICLES}
+    """Identifier of each known sentence, by its normal form; every grant stands as "licensed under" and a name."""
+    grants = {normalised(f"licensed under {title}"): name for name, titles in NAMES.items() for title in titles}
     return grants | {normalised(text): name for name, text in SENTENCES.items()}
 
 
+def grant_pattern() -> str:
+    """Finds the names that a sentence in normal form grants, one after the other, whatever follows them."""
+    titles = sorted({normalised(t) for titles in NAMES.values() for t in titles}, key=len, reverse=True)
+    return (rf"(?:^(?:(?:{SUBJECT})?(?:{VERBS})|(?:you (?:can|may) )?redistribute it and or modify it) under|\G (?:and or|and|or))"
+            rf"(?: either| both)?(?: the terms(?: and conditions)? of)?(?: the| a)? ({'|'.join(titles)})(?= |$)")
+
+
 def _normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def _identifiers(sentence: Column, table: Column) -> Column:
+    """The identifiers of a sentence in normal form, joined by blanks; null for an unknown sentence."""
+    fixed = sentence
+    for pattern, text in VARIABLE:
+        fixed = F.regexp_replace(fixed, pattern, text)
+    granted = F.regexp_extract_all(sentence, F.lit(grant_pattern()), F.lit(1))
+    names = F.array_join(F.transform(granted, lambda t: F.try_element_at(table, F.concat(F.lit("licensed under "), t))), " ")
+    return F.coalesce(F.nullif(names, F.lit("")), F.try_element_at(table, fixed))
+
+
 def license_scan(docs: DataFrame) -> DataFrame:
     """``doc_id, licenses, sentences`` for every row of ``docs``.
 
@@ -100,11 +157,10 @@ def license_scan(docs: DataFrame) -> DataFrame:
     """
     known = known_sentences()
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    # A sentence ends at a sign followed by white space, or at an empty line.  One that begins on a new line
-    # after an unfinished line is looked up from that line on as well.
-    pieces = F.split("text", r"(?<=[.!?:;])\s+|\n\s*\n", -1)
-    found = F.transform(pieces, lambda s: F.coalesce(
-        F.try_element_at(table, _normal(s)), F.try_element_at(table, _normal(F.substring_index(s, "\n", -1)))))
+    # A sentence that begins on a new line after an unfinished line is looked up from that line on as well.
+    normal = F.transform(F.split("text", ENDS, -1), lambda s: F.struct(
+        _normal(s).alias("whole"), _normal(F.substring_index(s, "\n", -1)).alias("last")))
+    found = F.transform(normal, lambda s: F.coalesce(_identifiers(s["whole"], table), _identifiers(s["last"], table)))
     sentences = F.when(F.col("text").rlike(ANCHORS), F.array_join(found, " ")).otherwise("")
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(rf"(?<!\S){re.escape(ids)}(?!\S)").alias("ids"))
                       for name, ids in RULES])
