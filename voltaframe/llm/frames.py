@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -69,3 +71,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def totals(df: DataFrame, fn: Callable[[pa.RecordBatch], np.ndarray], length: int, kind: str = "long") -> np.ndarray:
+    """The sum of the arrays that ``fn`` makes of the Arrow batches of ``df``.
+
+    All are ``length`` long whatever the table's size, and each task adds up its
+    own before Spark adds up the tasks', so one short array reaches the driver.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((fn(batch) for batch in batches if batch.num_rows), np.zeros(length, "i8" if kind == "long" else "f8"))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "total"])
+
+    sums = df.mapInArrow(add, f"at long, total {kind}").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+    out = np.zeros(length, "i8" if kind == "long" else "f8")
+    out[sums["at"].to_numpy("i8")] = sums["total"]
+    return out
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long lists without nulls as one row each."""
+    values = np.asarray(column.flatten())
+    return values.reshape(len(column), -1)
+
+
+def is_finite_vector(values: Column) -> Column:
+    """Whether an array column holds at least one number, and no null, infinite or undefined one."""
+    return F.coalesce((F.size(values) > 0) & F.forall(
+        values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))

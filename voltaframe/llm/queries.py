@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaframe.llm.bpe import encoding_digests
+from voltaframe.llm.centroids import cluster
 from voltaframe.llm.embedding_dedup import embedding_links
+from voltaframe.llm.importance import resample
 from voltaframe.llm.licenses import license_scan
 from voltaframe.llm.line_dedup import line_dedup_digests
 from voltaframe.llm.main_text import extract_main_text
 from voltaframe.llm.near_dedup import duplicate_groups
 from voltaframe.llm.packing import pack
+from voltaframe.llm.permutation_index import nearest_neighbours
 from voltaframe.llm.personal_data import personal_data_report
 from voltaframe.llm.quality import quality_report
 from voltaframe.llm.warc import archive_pages
@@ -69,3 +72,18 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word measures and quality verdict of every document."""
     return quality_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark texts."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its cluster."""
+    return cluster(_table(spark, tables_dir, "embeddings"))
