@@ -50,3 +50,11 @@ def test_skew_safe_plans_use_no_window_per_key(spark, tables_root):
     assert "Window" not in _plan(Warehouse(spark, tables).forecasts)
     ranges = _plan(jobs.check_mutually_exclusive_ranges(spark, tables))
     assert "_split" in ranges
+
+
+@pytest.mark.parametrize("name, scans", [
+    ("heat_rate_buckets", 4), ("unpivot_fact_measures", 4), ("check_columns_equal", 4), ("unmatched_fuel_keys_check", 8),
+    ("plant_primary_fuel_by_id", 8), ("plants_in_box_primary_fuel", 9), ("plant_operating_periods", 4)])
+def test_fact_readers_do_not_compute_unused_shares(spark, tables_root, name, scans):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(tables_root, "sf0.001")))
+    assert plan.count("FileScan parquet") <= scans

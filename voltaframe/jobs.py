@@ -19,7 +19,7 @@ from voltaframe.functions.columns import (empty_strings_to_null, safe_add, safe_
 from voltaframe.functions.text import slug, url_host, url_parameter, url_path
 from voltaframe.operators import reshape
 from voltaframe.operators.values import column_values_ranked, relations_by_pattern
-from voltaframe.plans import datacenters, forecasts, quality, resources, served
+from voltaframe.plans import capacity, datacenters, forecasts, histories, quality, resources, served
 from voltaframe.plans.warehouse import Warehouse, build_warehouse as _build
 from voltaframe.session import work_dir
 from voltaframe.sources import listings, snapshots, workbook
@@ -234,14 +234,14 @@ def data_centers_with_coordinates(spark: SparkSession, tables_dir: str) -> DataF
 def nearest_plant_per_data_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest located plant per data center and its distance in miles."""
     w = Warehouse(spark, tables_dir)
-    return datacenters.nearest_plant(w.data_center_dimension, w.plant_dimension)
+    return datacenters.nearest_plant(w.data_center_dimension, w.src.plants)
 
 
 def data_center_plant_pairs_within_radius(spark: SparkSession, tables_dir: str,
                                           radius_miles: float = 25.0) -> DataFrame:
     """Data-center and plant pairs within a great-circle radius."""
     w = Warehouse(spark, tables_dir)
-    return datacenters.plant_pairs_within(w.data_center_dimension, w.plant_dimension,
+    return datacenters.plant_pairs_within(w.data_center_dimension, w.src.plants,
                                           radius_miles)
 
 
@@ -255,7 +255,7 @@ def generation_by_census_region(spark: SparkSession, tables_dir: str) -> DataFra
 def plant_primary_fuel_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each plant's largest fuel by positive generation, with its source type and share."""
     w = Warehouse(spark, tables_dir)
-    return served.primary_fuel_by_plant(w.generation_fact, w.fuel_dimension)
+    return served.primary_fuel_by_plant(w.generation_core, w.fuel_dimension)
 
 
 def data_center_nearby_generation(spark: SparkSession, tables_dir: str,
@@ -263,14 +263,14 @@ def data_center_nearby_generation(spark: SparkSession, tables_dir: str,
                                   since: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     """Plants within the radius of each located data center and their recent generation."""
     w = Warehouse(spark, tables_dir)
-    return datacenters.nearby_generation(w.data_center_dimension, w.plant_dimension,
-                                         w.generation_fact, radius_miles, since)
+    return datacenters.nearby_generation(w.data_center_dimension, w.src.plants,
+                                         w.generation_core, radius_miles, since)
 
 
 def plants_in_box_primary_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plants in the state box with total generation and primary fuel type."""
     w = Warehouse(spark, tables_dir)
-    return served.plants_in_box_primary_fuel(w.plant_dimension, w.generation_fact,
+    return served.plants_in_box_primary_fuel(w.src.plants, w.generation_core,
                                              w.fuel_dimension)
 
 
@@ -344,15 +344,47 @@ def export_json_records(spark: SparkSession, tables_dir: str,
     return spark.read.text(out_dir).withColumnRenamed("value", "record")
 
 
+def plant_operating_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken periods in which each plant generated power: openings, outages and closures."""
+    return histories.plant_operating_periods(Warehouse(spark, tables_dir).plant_months)
+
+
+def data_center_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each data center appeared in the saved snapshots, vanished, and returned."""
+    return histories.data_center_history(Sources(spark, tables_dir).data_center_snapshots)
+
+
+def load_forecast_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly energy and peak load of every zone and vintage, with growth and revision."""
+    return forecasts.load_outlook(Warehouse(spark, tables_dir).forecasts)
+
+
+def supply_margin_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast peak load of the focus zone against the capacity installed in its service area."""
+    w = Warehouse(spark, tables_dir)
+    return capacity.supply_margin_outlook(forecasts.load_outlook(w.forecasts), w.src.plants, w.src.plant_capacity)
+
+
+def plant_capacity_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly generation of each plant as a share of what its capacity could produce."""
+    w = Warehouse(spark, tables_dir)
+    return capacity.plant_capacity_factors(w.plant_months, w.src.plant_capacity)
+
+
+def state_carbon_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly generation of each state by carbon intensity and dispatchability."""
+    return capacity.carbon_mix_by_year(Warehouse(spark, tables_dir).combine_generation)
+
+
 def heat_rate_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of fact heat rates in equal-width buckets."""
-    return served.heat_rate_histogram(Warehouse(spark, tables_dir).generation_fact)
+    return served.heat_rate_histogram(Warehouse(spark, tables_dir).generation_core)
 
 
 def unmatched_fuel_keys_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose fuel key is NULL or missing from the fuel dimension."""
     w = Warehouse(spark, tables_dir)
-    return served.unmatched_fuel_keys(w.generation_fact, w.fuel_dimension)
+    return served.unmatched_fuel_keys(w.generation_core, w.fuel_dimension)
 
 
 def pivot_fuel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +394,7 @@ def pivot_fuel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unpivot_fact_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact's five summed measures as long (measure, value) rows."""
-    return served.fact_measures_long(Warehouse(spark, tables_dir).generation_fact)
+    return served.fact_measures_long(Warehouse(spark, tables_dir).generation_core)
 
 
 def fuel_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,7 +486,7 @@ def union_tables_by_pattern(spark: SparkSession, tables_dir: str,
                             pattern: str = "generation%") -> DataFrame:
     """Register the input tables as views, find those matching ``pattern`` and union them."""
     src = Sources(spark, tables_dir)
-    registered = src.register_views()
+    registered = src.register_views(quality.DOCUMENTED_TABLES)
     names = relations_by_pattern(spark, pattern, among=registered)
     if not names:
         raise ValueError(f"no input table matches {pattern!r}")
@@ -486,6 +518,12 @@ def resource_name_set(spark: SparkSession, tables_dir: str, year: int = 2025,
     return store.read("plant_names")
 
 
+def resource_plant_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similarly named plant of the focus state for each capacity-resource name and list year."""
+    src = Sources(spark, tables_dir)
+    return resources.plant_crosswalk(src.resource_units, src.plants)
+
+
 def actual_vs_forecast_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actuals of focus-state plants fuzzily matching that year's resource names, beside forecasts."""
     w = Warehouse(spark, tables_dir)

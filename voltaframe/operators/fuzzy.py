@@ -111,3 +111,21 @@ def fuzzy_pairs(left: DataFrame, right: DataFrame, block: str, left_text: str,
     scored = plausible.withColumn("ratio", lcs_ratio_udf("_a", "_b"))
     return (scored.filter(F.col("ratio") > threshold)
             .select(block, F.col("_a").alias(left_text), F.col("_b").alias(right_text), "ratio"))
+
+
+def best_matches(left: DataFrame, right: DataFrame, left_text: str, right_text: str, right_id: str,
+                 threshold: float = 80.0) -> DataFrame:
+    """The most similar row of ``right`` per distinct text of ``left``, if its ratio is above ``threshold``.
+
+    Ties go to the smaller ``right_id``.  Returns ``left_text``, the columns of
+    ``right`` and ``ratio``; texts without a match are left out.
+    """
+    # rows with the same text have the same ratio, so only the one with the smallest id can win
+    rest = [c for c in right.columns if c not in (right_text, right_id)]
+    firsts = right.groupBy(right_text).agg(F.min(F.struct(right_id, *rest)).alias("_row"))
+    everywhere = F.lit(0).alias("_block")
+    pairs = fuzzy_pairs(left.select(everywhere, left_text), firsts.select(everywhere, right_text), "_block",
+                        left_text, right_text, threshold)
+    best = pairs.join(firsts, right_text).groupBy(left_text).agg(
+        F.min(F.struct((-F.col("ratio")).alias("_worse"), "_row", F.col(right_text))).alias("_best"))
+    return best.select(left_text, f"_best.{right_text}", "_best._row.*", (-F.col("_best._worse")).alias("ratio"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaframe.functions.columns import iso_midnight_text, nan_to_null
@@ -56,6 +56,26 @@ def actual_vs_forecast(summary: DataFrame, forecasts: DataFrame, horizon: int =
             .select(*AVF_COLUMNS))
 
 
+def load_outlook(forecasts: DataFrame) -> DataFrame:
+    """Yearly energy and peak load per zone and vintage, beside the year and the vintage before.
+
+    A year's energy needs all twelve months.  ``growth_ratio`` compares it with
+    the year before in the same vintage, ``revision_ratio`` with the latest earlier
+    vintage that has a value for the year.  Windows hold one row per year or per
+    vintage.
+    """
+    energy = F.when(F.count("energy_gwh") == 12, F.sum("energy_gwh"))
+    yearly = (forecasts.filter(F.col("month").between(1, 12)).groupBy("publication_year", "zone_name", "year")
+              .agg(energy.alias("energy_gwh"), F.max("peak_mw").alias("peak_mw")))
+    year_before = F.max("energy_gwh").over(
+        Window.partitionBy("publication_year", "zone_name").orderBy("year").rangeBetween(-1, -1))
+    vintage_before = F.last("energy_gwh", ignorenulls=True).over(
+        Window.partitionBy("zone_name", "year").orderBy("publication_year").rowsBetween(Window.unboundedPreceding, -1))
+    return yearly.select("publication_year", "zone_name", "year", "energy_gwh", "peak_mw",
+                         (F.col("energy_gwh") / F.nullif(year_before, F.lit(0.0))).alias("growth_ratio"),
+                         (F.col("energy_gwh") / F.nullif(vintage_before, F.lit(0.0))).alias("revision_ratio"))
+
+
 def serve_actual_vs_forecast(avf: DataFrame) -> DataFrame:
     """ISO-8601 date text and NaN written as NULL, ordered by forecast month."""
     return (avf.select(iso_midnight_text("report_date").alias("report_date"), "forecast_year",

@@ -77,8 +77,23 @@ def _aggregated(combined: DataFrame, keys: list[str]) -> DataFrame:
         F.min("plant_latitude").alias("plant_latitude"), F.min("plant_longitude").alias("plant_longitude"))
 
 
+CORE_COLUMNS = ["plant_id_eia", "report_date", "fuel_dim_key", *SUMMED, "avg_fuel_mmbtu_per_unit",
+                "heat_rate_btu_per_kwh", "generator_count", "nuclear_unit_count", "final_records",
+                "provisional_records", "total_records"]
+
+
+def generation_core(combined: DataFrame) -> DataFrame:
+    """Generation per plant, month and fuel key with ratios and counts, and the plant's state as ``_state``."""
+    # one state per plant id, as in the register, so the state as a key adds no groups
+    return (_aggregated(combined.withColumn("fuel_dim_key", fuel_key()).withColumnRenamed("state", "_state"),
+                        ["plant_id_eia", "report_date", "fuel_dim_key", "_state"])
+            .withColumn("heat_rate_btu_per_kwh", heat_rate(F.col("fuel_consumed_for_electricity_mmbtu"),
+                                                           F.col("net_generation_mwh")))
+            .select(*CORE_COLUMNS, "_state"))
+
+
 def generation_fact(combined: DataFrame) -> DataFrame:
-    """Generation per plant, month and fuel key with ratios, counts and shares.
+    """The core fact with each row's share of its plant's and its state's generation.
 
     The plant share is a window over the aggregated fact rows (one small
     partition per plant and month).  The state total comes from a grouped sum
@@ -86,14 +101,9 @@ def generation_fact(combined: DataFrame) -> DataFrame:
     joins back: the fact aggregation runs once, and a state holding most rows
     is summed map-side instead of forming one window partition.
     """
-    # one state per plant id, as in the register, so the state as a key adds no groups
-    facts = (_aggregated(combined.withColumn("fuel_dim_key", fuel_key()).withColumnRenamed("state", "_state"),
-                         ["plant_id_eia", "report_date", "fuel_dim_key", "_state"])
-             .withColumn("heat_rate_btu_per_kwh", heat_rate(F.col("fuel_consumed_for_electricity_mmbtu"),
-                                                            F.col("net_generation_mwh"))))
     plant_total = F.sum("net_generation_mwh").over(
         Window.partitionBy("plant_id_eia", "report_date"))
-    with_share = facts.withColumn("pct_of_plant_generation",
+    with_share = generation_core(combined).withColumn("pct_of_plant_generation",
                                   F.try_divide(F.col("net_generation_mwh"),
                                                F.nullif(plant_total, F.lit(0.0))))
     state_totals = (combined.groupBy(F.col("state").alias("_s"), F.col("report_date").alias("_d"))
@@ -102,9 +112,7 @@ def generation_fact(combined: DataFrame) -> DataFrame:
                              F.col("_state").eqNullSafe(F.col("_s"))
                              & (F.col("report_date") == F.col("_d")), "left")
     return joined.select(
-        "plant_id_eia", "report_date", "fuel_dim_key", *SUMMED, "avg_fuel_mmbtu_per_unit",
-        "heat_rate_btu_per_kwh", "generator_count", "nuclear_unit_count", "final_records",
-        "provisional_records", "total_records", "pct_of_plant_generation",
+        *CORE_COLUMNS, "pct_of_plant_generation",
         F.try_divide(F.col("net_generation_mwh"), F.nullif(F.col("_state_total"), F.lit(0.0)))
         .alias("pct_of_state_generation"))
 

@@ -45,7 +45,7 @@ def check_cardinality_equality(w: Warehouse) -> DataFrame:
 
 def check_columns_equal(w: Warehouse) -> DataFrame:
     """Fact rows whose total record count is not final plus provisional."""
-    fact = w.generation_fact.select(
+    fact = w.generation_core.select(
         "plant_id_eia", "report_date", "fuel_dim_key", F.col("total_records").alias("actual"),
         (F.col("final_records") + F.col("provisional_records")).alias("expected"))
     return C.columns_equal(fact, F.col("actual"), F.col("expected"))

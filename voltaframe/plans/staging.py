@@ -32,11 +32,25 @@ def _plant_lookup(plants: DataFrame) -> DataFrame:
                          "latitude", "longitude", "timezone")
 
 
+def _kept(generation: DataFrame) -> DataFrame:
+    return generation.filter(F.col("net_generation_mwh").isNotNull()
+                             & (F.col("net_generation_mwh") >= 0))
+
+
+def plant_months(regular: DataFrame, nuclear: DataFrame) -> DataFrame:
+    """Generation per plant and month over the rows that staging keeps of both feeds.
+
+    Needs no plant attributes, so the register isn't read.
+    """
+    rows = [_kept(feed).select("plant_id_eia", month_start("report_date").alias("report_month_start"), "net_generation_mwh")
+            for feed in (regular, nuclear)]
+    return (rows[0].unionByName(rows[1]).groupBy("plant_id_eia", "report_month_start")
+            .agg(F.sum("net_generation_mwh").alias("net_generation_mwh")))
+
+
 def _stage(generation: DataFrame, plants: DataFrame, unit_cols: list[str],
            category, generator_id, source: str) -> DataFrame:
-    kept = generation.filter(F.col("net_generation_mwh").isNotNull()
-                             & (F.col("net_generation_mwh") >= 0))
-    joined = kept.join(_plant_lookup(plants), "plant_id_eia", "left")
+    joined = _kept(generation).join(_plant_lookup(plants), "plant_id_eia", "left")
     return joined.select(
         "plant_id_eia", "report_date", *unit_cols, *_plant_attributes(), *CODES,
         *GENERATION_MEASURES, "data_maturity",

@@ -39,6 +39,7 @@ class Warehouse:
                      "data_center_dimension"):
             model = getattr(cls(spark, tables_dir), name)
             wh.__dict__[name] = store.read(name).select(*model.columns)
+        wh.__dict__["generation_core"] = wh.generation_fact.select(*marts.CORE_COLUMNS)
         wh.__dict__["_forecast_ingest"] = (store.read("forecasts"),
                                            cls(spark, tables_dir).forecast_rejects)
         return wh
@@ -56,6 +57,10 @@ class Warehouse:
     def combine_generation(self) -> DataFrame:
         return staging.combine(self.stage_generation, self.stage_generation_nuclear)
 
+    @cached_property
+    def plant_months(self) -> DataFrame:
+        return staging.plant_months(self.src.generation_fuel, self.src.generation_fuel_nuclear)
+
     # marts
     @cached_property
     def fuel_dimension(self) -> DataFrame:
@@ -65,6 +70,11 @@ class Warehouse:
     def plant_dimension(self) -> DataFrame:
         return marts.plant_dimension(self.src.plants, self.combine_generation)
 
+    @cached_property
+    def generation_core(self) -> DataFrame:
+        """The fact without its shares of plant and state, for queries that don't use them."""
+        return marts.generation_core(self.combine_generation).select(*marts.CORE_COLUMNS)
+
     @cached_property
     def generation_fact(self) -> DataFrame:
         return marts.generation_fact(self.combine_generation)
@@ -132,6 +142,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str,
     for name in ("fuel_dimension", "plant_dimension", "generation_fact"):
         landed[name] = store.replace(name, getattr(wh, name))
         wh.__dict__[name] = landed[name].select(*getattr(wh, name).columns)
+    wh.__dict__["generation_core"] = wh.generation_fact.select(*marts.CORE_COLUMNS)
     landed["actual_vs_forecast"] = store.replace("actual_vs_forecast", wh.actual_vs_forecast)
     landed["data_center_dimension"] = store.replace("data_center_dimension",
                                                     wh.data_center_dimension)

@@ -61,6 +61,13 @@ RESOURCE_UNITS = _struct(
     ("file_year", I), ("zone_name", S), ("row_number", L), ("unit_name", S),
 )
 
+PLANT_CAPACITY = _struct(("plant_id_eia", L), ("report_year", I), ("nameplate_capacity_mw", D))
+
+GENERATION_DELIVERIES = _struct(
+    ("report_id", L), ("delivered_on", DT), ("plant_id_eia", L), ("report_date", DT),
+    ("energy_source_code", S), ("prime_mover_code", S), ("net_generation_mwh", D),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "plants": PLANTS,
     "generation_fuel": GENERATION_FUEL,
@@ -71,4 +78,6 @@ SOURCES: dict[str, T.StructType] = {
     "data_center_snapshots": DATA_CENTER_SNAPSHOTS,
     "geocode_candidates": GEOCODE_CANDIDATES,
     "resource_units": RESOURCE_UNITS,
+    "plant_capacity": PLANT_CAPACITY,
+    "generation_deliveries": GENERATION_DELIVERIES,
 }
