@@ -9,7 +9,6 @@ checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +17,13 @@ from voltaframe.functions.columns import (empty_strings_to_null, safe_add, safe_
                                           safe_subtract, surrogate_key)
 from voltaframe.functions.text import slug, url_host, url_parameter, url_path
 from voltaframe.operators import reshape
+from voltaframe.operators.gates import land_through_gate
 from voltaframe.operators.values import column_values_ranked, relations_by_pattern
-from voltaframe.plans import capacity, datacenters, forecasts, histories, quality, resources, served
+from voltaframe.plans import capacity, datacenters, forecasts, generators, histories, quality, resources, served
 from voltaframe.plans.warehouse import Warehouse, build_warehouse as _build
 from voltaframe.session import work_dir
 from voltaframe.sources import listings, snapshots, workbook
+from voltaframe.sources.feeds import FeedFolder
 from voltaframe.sources.landing import TableStore
 from voltaframe.sources.schemas import DATA_CENTER_SNAPSHOTS, SOURCES
 from voltaframe.sources.tables import Sources
@@ -331,17 +332,29 @@ def export_json_records(spark: SparkSession, tables_dir: str,
                         out_root: str | None = None) -> DataFrame:
     """Write the national monthly mix as JSON lines (null fields kept) and read the records back.
 
-    Each export is a new folder under ``out_root`` (its name carries a fresh
-    id), so a reader of an earlier export never sees a partly written one and
-    nothing is deleted.
+    Exporting to the same folder again replaces the records for everyone who
+    reads them through ``FeedFolder(spark, out_root).read``.
     """
-    out_dir = f"{out_root.rstrip('/')}/records-{uuid.uuid4().hex}" if out_root \
-        else work_dir(spark, "json-export")
-    rows = national_monthly_mix(spark, tables_dir)
-    records = rows.select(F.to_json(F.struct(*rows.columns),
-                                    {"ignoreNullFields": "false"}).alias("record"))
-    records.write.mode("errorifexists").text(out_dir)
-    return spark.read.text(out_dir).withColumnRenamed("value", "record")
+    feeds = FeedFolder(spark, out_root or work_dir(spark, "json-export"))
+    feeds.publish({"us-monthly-generation": national_monthly_mix(spark, tables_dir)})
+    return feeds.read("us-monthly-generation")
+
+
+def publish_dashboard_feeds(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            warehouse_root: str | None = None) -> DataFrame:
+    """Publish all dashboard feeds as JSON records from one state of the warehouse; returns their record counts.
+
+    The feeds come from the warehouse built in ``warehouse_root``.  Without one,
+    the models they share are landed first, so no feed sees other input than the rest.
+    """
+    root = root or work_dir(spark, "dashboard-feeds")
+    if warehouse_root:
+        w = Warehouse.over_store(spark, tables_dir, TableStore(spark, warehouse_root))
+    else:
+        w, models = Warehouse(spark, tables_dir), TableStore(spark, f"{root}/models")
+        for name in ("combine_generation", "monthly_generation_summary", "actual_vs_forecast"):
+            w.land(models, name)
+    return FeedFolder(spark, root).publish(served.dashboard_feeds(w))
 
 
 def plant_operating_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,6 +425,17 @@ def approx_generator_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return served.approx_generators(Warehouse(spark, tables_dir).stage_generation)
 
 
+def rolling_generator_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """About how many different generators reported per state in the twelve months up to each month.
+
+    The reports are read once, into sketches per state and month that stay
+    under ``root``; this and any other period is counted from those.
+    """
+    store = TableStore(spark, root or work_dir(spark, "generator-sketches"))
+    return generators.rolling_generators(
+        store.replace("generator_sketches", generators.generator_sketches(Warehouse(spark, tables_dir).stage_generation)))
+
+
 def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month starts over the generation reporting span."""
     return served.month_spine(Sources(spark, tables_dir).generation_fuel)
@@ -577,6 +601,21 @@ def run_checks_with_thresholds(spark: SparkSession, tables_dir: str,
     return written
 
 
+def gate_new_generation(spark: SparkSession, tables_dir: str, root: str | None = None, fail: bool = False) -> DataFrame:
+    """Check the newest year of generation reports while landing it; with ``fail``, errors stop the run.
+
+    The status table is written before the run fails, and the rows that were
+    checked are landed as ``new_generation`` beside it.
+    """
+    src = Sources(spark, tables_dir)
+    store = TableStore(spark, root or work_dir(spark, "generation-gate"))
+    status = land_through_gate(store, "new_generation", quality.newest_year(src.generation_fuel, src.plants),
+                               quality.new_generation_checks())
+    if fail and not status.filter(F.col("status") == "error").isEmpty():
+        raise RuntimeError("new generation reports failed their checks")
+    return status
+
+
 def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing-row counts of the declared column tests and the missing-months test."""
     return quality.run_declared_tests(Warehouse(spark, tables_dir))

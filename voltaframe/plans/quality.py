@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaframe.operators import checks as C
+from voltaframe.operators.gates import GateCheck
 from voltaframe.plans.served import missing_months
 from voltaframe.plans.warehouse import Warehouse
 from voltaframe.sources import snapshots
@@ -205,3 +206,23 @@ def run_declared_tests(w: Warehouse) -> DataFrame:
     return status.select("check_name", "failures",
                          F.when(F.col("failures") > 0, "fail").otherwise("pass").alias("status")
                          ).withColumnRenamed("check_name", "test_name")
+
+
+def newest_year(generation: DataFrame, plants: DataFrame) -> DataFrame:
+    """Generation rows of the twelve months up to the newest report, with ``_known`` where the register has the plant."""
+    newest = generation.select(F.max("report_date")).scalar()
+    known = plants.select("plant_id_eia").distinct().withColumn("_known", F.lit(True))
+    return generation.filter(F.col("report_date") > F.add_months(newest, -12)).join(known, "plant_id_eia", "left")
+
+
+def new_generation_checks() -> list[GateCheck]:
+    """What new reports must meet before a rebuild, each count with its own row filter and limit."""
+    final = F.col("data_maturity") == "final"
+    return [
+        GateCheck("reports_present", F.count(F.lit(1)), error_if="< 1"),
+        GateCheck("months_present", F.size(F.collect_set(F.trunc("report_date", "month"))), error_if="< 12"),
+        GateCheck("final_without_generation", F.count_if(final & F.col("net_generation_mwh").isNull()), error_if="> 0"),
+        GateCheck("unknown_plants", F.count_if(F.col("_known").isNull()), error_if="> 0"),
+        GateCheck("fuel_above_total", F.count_if(
+            final & (F.col("fuel_consumed_for_electricity_mmbtu") > F.col("fuel_consumed_mmbtu"))), warn_if="> 0"),
+    ]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from voltaframe.functions.classify import FUEL_CATEGORIES
 from voltaframe.functions.columns import iso_midnight_text, width_bucket
 from voltaframe.operators.reshape import pivot
+from voltaframe.plans.datacenters import with_coordinates
+from voltaframe.plans.forecasts import mase_by_vintage, serve_actual_vs_forecast
 
 # Bounding box of the focus state (inclusive degrees).
 BOX_LAT = (36.970298, 42.508481)
@@ -178,6 +180,20 @@ def missing_months(summary: DataFrame) -> DataFrame:
     return expected.join(present, "report_date", "left_anti")
 
 
+def dashboard_feeds(warehouse) -> dict[str, DataFrame]:
+    """The rows of every dashboard feed by feed name, all from one model graph."""
+    avf, summary = warehouse.actual_vs_forecast, warehouse.monthly_generation_summary
+    return {
+        "il-data-centers": with_coordinates(warehouse.data_center_dimension),
+        "il-power-plants": plants_in_box_primary_fuel(warehouse.src.plants, warehouse.generation_core,
+                                                      warehouse.fuel_dimension),
+        "us-monthly-generation": monthly_mix(summary),
+        "il-monthly-generation": monthly_mix(summary, "IL"),
+        "actual-vs-forecast": serve_actual_vs_forecast(avf),
+        "actual-vs-forecast-mase": mase_by_vintage(avf),
+    }
+
+
 def generation_by_census_region(summary: DataFrame) -> DataFrame:
     """Monthly generation per census region and fuel category (region from the plant's state)."""
     from voltaframe.functions.classify import census_region

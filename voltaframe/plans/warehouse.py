@@ -44,6 +44,11 @@ class Warehouse:
                                            cls(spark, tables_dir).forecast_rejects)
         return wh
 
+    def land(self, store: TableStore, name: str) -> None:
+        """Store one model; the models and queries that follow read the stored copy."""
+        model = getattr(self, name)
+        self.__dict__[name] = store.replace(name, model).select(*model.columns)
+
     # staging and intermediate
     @cached_property
     def stage_generation(self) -> DataFrame:
@@ -111,25 +116,35 @@ class Warehouse:
         return datacenters.data_center_dimension(self.data_centers)
 
 
+def create_staging_views(wh: Warehouse, store: TableStore, database: str) -> None:
+    """Define both staging models as catalogue views over the stored combined table."""
+    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, source in VIEW_MODELS.items():
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(getattr(wh, name).columns)} "
+                     f"FROM parquet.`{store.folder('combine_generation')}` WHERE generation_source = '{source}'")
+
+
 MODEL_ORDER = [
     "stage_generation", "stage_generation_nuclear", "combine_generation", "fuel_dimension",
     "plant_dimension", "generation_fact", "monthly_generation_summary", "actual_vs_forecast",
     "data_center_dimension",
 ]
-VIEW_MODELS = {"stage_generation", "stage_generation_nuclear"}
+#: Models kept as views, with the source tag of their rows in the combined table.
+VIEW_MODELS = {"stage_generation": "regular", "stage_generation_nuclear": "nuclear"}
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str,
-                    store: TableStore) -> tuple[DataFrame, Warehouse]:
+def build_warehouse(spark: SparkSession, tables_dir: str, store: TableStore,
+                    database: str = "voltaframe") -> tuple[DataFrame, Warehouse]:
     """Build every model in dependency order; returns (model, row_count) and the built graph.
 
-    Staging models are plans that are never stored, and any process can compose
-    them again from the feeds; the combined table is landed once and the marts
-    read it back, so the feeds are scanned and joined a single time.
+    The combined table is landed once and the marts read it back, so the feeds are
+    scanned and joined a single time.  The staging models are views over it in
+    ``database`` of the session's catalogue, where other sessions find them.
     """
     wh = Warehouse(spark, tables_dir)
     combined = store.replace("combine_generation", wh.combine_generation)
     wh.combine_generation = combined
+    create_staging_views(wh, store, database)
     landed = {"combine_generation": combined}
     landed["forecasts"] = store.replace("forecasts", wh.forecasts)
     wh.__dict__["_forecast_ingest"] = (landed["forecasts"], wh.forecast_rejects)
@@ -148,7 +163,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str,
                                                     wh.data_center_dimension)
     counts = []
     for name in MODEL_ORDER:
-        df = getattr(wh, name) if name in VIEW_MODELS else landed[name]
+        df = spark.table(f"{database}.{name}") if name in VIEW_MODELS else landed[name]
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("model"), "row_count"))
     out = counts[0]

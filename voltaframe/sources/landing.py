@@ -51,6 +51,13 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._next(name, "more"))
         return self.read(name)
 
+    def folder(self, name: str) -> str:
+        """The folder of a table's newest whole version, for readers outside this library such as catalogue views."""
+        versions = self._current(name)
+        if not versions:
+            raise LookupError(f"no landed table {name!r} under {self.root}")
+        return f"{self.root}/{name}/{versions[0]}"
+
     def exists(self, name: str) -> bool:
         return bool(self._current(name))
 
