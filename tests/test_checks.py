@@ -117,3 +117,17 @@ def test_range_gap_modes(spark):
     assert C.mutually_exclusive_ranges(zero, F.col("lo"), F.col("hi"), ["k"]).count() == 1
     assert C.mutually_exclusive_ranges(zero, F.col("lo"), F.col("hi"), ["k"],
                                        zero_length_range_allowed=True).count() == 0
+
+
+def test_shared_passes_count_what_each_check_returns(spark, tables_root):
+    from voltaframe.operators.checks import run_checks
+    from voltaframe.plans import quality
+    from voltaframe.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, f"{tables_root}/odd")
+    status = run_checks(spark, quality.configured_checks(w))
+    assert status._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") <= 33
+    counted = {r["check_name"]: r["failures"] for r in status.collect()}
+    assert counted.keys() == quality.THRESHOLD_CHECKS.keys()
+    for name in quality.shared_passes(w):
+        assert counted[name] == quality.THRESHOLD_CHECKS[name](w).count(), name

@@ -125,3 +125,19 @@ def test_latest_month_by_state_over_several_batches(spark, tables_root, descendi
                                  TableStore(spark, root), os.path.join(root, "_progress"))
     expected = sg.latest_by_state(src.generation_fuel, src.plants)
     assert_same_bag([tuple(r) for r in out.collect()], [tuple(r) for r in expected.collect()], out.columns)
+
+
+def test_readers_open_the_newest_base_and_the_epochs_since(spark, tmp_path, monkeypatch):
+    from voltaframe.streaming import sinks
+
+    monkeypatch.setattr(sinks, "EPOCHS_PER_BASE", 3)
+    frame = spark.createDataFrame([], "k string, v int")
+    sink, want = sinks.KeyedUpsertSink(TableStore(spark, str(tmp_path)), "t", ["k"], frame.schema), {}
+    for epoch in range(8):
+        rows = {key: epoch * 10 + i for i, key in enumerate([None, "a", f"b{epoch}"]) if (epoch + i) % 3}
+        want |= rows
+        for _ in range(1 + (epoch == 5)):  # the last epoch before a base is delivered twice
+            sink(spark.createDataFrame(list(rows.items()), frame.schema), epoch)
+        assert dict(map(tuple, sink.read().collect())) == want
+    plan = sink.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(epoch" in plan and "(epoch" in plan and "> 5)" in plan

@@ -146,8 +146,15 @@ def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field_name:
     """(value, count) pairs present on one side only, tagged model_only / to_only."""
     a = df.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
     b = to.groupBy(F.col(field_name).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return (a.subtract(b).select(F.lit("model_only").alias("side"), column, "num_rows")
-            .unionByName(b.subtract(a).select(F.lit("to_only").alias("side"), column, "num_rows")))
+    return _one_sided(a, b, [column, "num_rows"], "side", "model_only", "to_only")
+
+
+def _one_sided(a: DataFrame, b: DataFrame, columns: Sequence[str], tag: str, only_a: str, only_b: str) -> DataFrame:
+    """Distinct rows found on one side only (NULLs equal), tagged; each side is read once."""
+    both = a.select(*columns, F.lit(True).alias("_in_a")).unionByName(b.select(*columns, F.lit(False).alias("_in_a")))
+    sides = both.groupBy(*columns).agg(F.bool_and("_in_a").alias("_a"), F.bool_or("_in_a").alias("_any_a"))
+    return (sides.filter(F.col("_a") == F.col("_any_a"))
+            .select(F.when(F.col("_a"), only_a).otherwise(only_b).alias(tag), *columns))
 
 
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
@@ -177,8 +184,7 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
     if strict:
         return (x.exceptAll(y).select(F.lit("a_minus_b").alias(tag), *cols)
                 .unionByName(y.exceptAll(x).select(F.lit("b_minus_a").alias(tag), *cols)))
-    return (x.subtract(y).select(F.lit("a_minus_b").alias(tag), *cols)
-            .unionByName(y.subtract(x).select(F.lit("b_minus_a").alias(tag), *cols)))
+    return _one_sided(x, y, cols, tag, "a_minus_b", "b_minus_a")
 
 
 _GAPS = {"not_allowed": lambda u, n: u != n, "allowed": lambda u, n: u > n,
@@ -292,7 +298,9 @@ class CheckSpec:
     A threshold is the number of rows still allowed, or a comparison such as
     ``"< 1"`` that is true of a count to report.  A check that looks at single
     rows may give their condition as ``violates``; ``build`` then returns the
-    whole table, and all such checks of one table are counted in one pass.
+    whole table, and all such checks of one table are counted in one pass.  With
+    ``group_by`` the condition is one on each group, made of aggregates, and the
+    checks of one table with the same groups share a pass.
     """
     name: str
     build: Callable[[], DataFrame]
@@ -300,6 +308,7 @@ class CheckSpec:
     error_if: int | str = 0
     warn_if: int | str = 0
     violates: Column | None = None
+    group_by: tuple[str, ...] = ()
 
 
 def _reached(failures: Column, threshold: int | str) -> Column:
@@ -333,9 +342,13 @@ def run_checks(spark: SparkSession, checks: Sequence[CheckSpec]) -> DataFrame:
         if spec.violates is None:
             parts.append(df.agg(F.count(F.lit(1)).alias("failures")).select(*result(spec, F.col("failures"))))
         else:
-            tables.setdefault(id(df), (df, []))[1].append(spec)
-    for df, specs in tables.values():
-        counts = df.agg(*[F.count_if(spec.violates).alias(f"failures_{i}") for i, spec in enumerate(specs)])
+            tables.setdefault((id(df), spec.group_by), (df, []))[1].append(spec)
+    for (_, group_by), (df, specs) in tables.items():
+        conditions = [spec.violates for spec in specs]
+        if group_by:
+            df = df.groupBy(*group_by).agg(*[c.alias(f"violates_{i}") for i, c in enumerate(conditions)])
+            conditions = [F.col(f"violates_{i}") for i in range(len(specs))]
+        counts = df.agg(*[F.count_if(c).alias(f"failures_{i}") for i, c in enumerate(conditions)])
         results = F.array(*[F.struct(*result(spec, F.col(f"failures_{i}"))) for i, spec in enumerate(specs)])
         parts.append(counts.select(F.inline(results)))
     return reduce(DataFrame.unionByName, parts)

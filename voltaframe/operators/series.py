@@ -31,11 +31,13 @@ def mase(long: DataFrame, series: str, order: str, actual: str, forecast: str,
 def linear_trend(long: DataFrame, series: str, x: str, value: str) -> DataFrame:
     """Ordinary least squares of ``value`` on ``x`` per series, with fitted values per row.
 
-    Slope and intercept are window aggregates over the series (one pass, no
-    join back); fitted is NULL when a series has fewer than two distinct x.
+    Slope and intercept are combined map-side into one row per series, which
+    joins back, so a long series is never held by one task.  Fitted is NULL when a
+    series has fewer than two distinct x.
     """
-    w = Window.partitionBy(series)
-    slope = F.regr_slope(F.col(value), F.col(x)).over(w)
-    intercept = F.regr_intercept(F.col(value), F.col(x)).over(w)
-    distinct_x = F.size(F.collect_set(x).over(w))
-    return long.withColumn("fitted", F.when(distinct_x >= 2, intercept + slope * F.col(x)))
+    two = F.min(x) < F.max(x)
+    lines = long.groupBy(F.col(series).alias("_series")).agg(
+        F.when(two, F.regr_slope(F.col(value), F.col(x))).alias("_slope"),
+        F.when(two, F.regr_intercept(F.col(value), F.col(x))).alias("_intercept"))
+    return (long.join(lines, F.col(series).eqNullSafe(F.col("_series")), "left")
+            .withColumn("fitted", F.col("_intercept") + F.col("_slope") * F.col(x)).select(*long.columns, "fitted"))

@@ -7,8 +7,9 @@ Every check is a function of the model graph returning its violating rows;
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaframe.operators import checks as C
@@ -172,14 +173,52 @@ THRESHOLD_CHECKS = {
 }
 
 
+def shared_passes(w: Warehouse) -> dict[str, tuple[DataFrame, Column, tuple[str, ...]]]:
+    """Checks whose violations are counted together: their table, the condition that violates them, and its groups.
+
+    Each counts what the check of that name returns as rows.
+    """
+    plants, generation = w.src.plants, w.src.generation_fuel
+    known = plants.select(F.col("plant_id_eia").alias("_known")).distinct()
+    registered = generation.join(known, F.col("plant_id_eia") == F.col("_known"), "left")
+    by_date = reduce(DataFrame.unionByName, [
+        rows.select("report_date", F.lit(tag).alias("_feed"))
+        for tag, rows in (("source", generation), ("staged", w.stage_generation), ("nuclear", w.src.generation_fuel_nuclear))])
+
+    def rows_of(feed: str):
+        return F.count_if(F.col("_feed") == feed)
+
+    latitude, maturity, generated = F.col("latitude"), F.col("data_maturity"), F.col("net_generation_mwh")
+    share = F.count("latitude") / F.count(F.lit(1))
+    return {
+        "check_accepted_range": (plants, (latitude < 17) | (latitude > 72), ()),
+        "check_not_empty_string": (plants, F.trim("street_address") == "", ()),
+        "check_not_null_proportion": (plants, (share < 0.95) | (share > 1), ("state",)),
+        "check_expression_is_true": (
+            registered, F.col("fuel_consumed_for_electricity_mmbtu") > F.col("fuel_consumed_mmbtu"), ()),
+        "check_relationships_where": (registered, F.col("_known").isNull() & (F.col("report_date") >= "2010-01-01"), ()),
+        "check_at_least_one": (generation, F.count("fuel_consumed_units") == 0, ("plant_id_eia",)),
+        "check_not_constant": (generation, F.min(generated) == F.max(generated), ("plant_id_eia",)),
+        "check_accepted_values": (generation, F.first(~maturity.isin("final", "provisional")), ("data_maturity",)),
+        "check_not_accepted_values": (generation, F.first(maturity == "incremental_ytd"), ("data_maturity",)),
+        "check_equal_rowcount": (by_date, rows_of("source") != rows_of("staged"), ("report_date",)),
+        "check_fewer_rows_than": (
+            by_date, (rows_of("nuclear") >= rows_of("source")) & (rows_of("source") > 0), ("report_date",)),
+    }
+
+
 def configured_checks(w: Warehouse, overrides: dict[str, dict] | None = None) -> list[C.CheckSpec]:
     """Every configured check with its severity and thresholds (defaults: error above 0)."""
-    overrides = overrides or {}
+    overrides, shared = overrides or {}, shared_passes(w)
     specs = []
     for name, fn in THRESHOLD_CHECKS.items():
         opts = overrides.get(name, {})
-        specs.append(C.CheckSpec(name, (lambda f=fn: f(w)), opts.get("severity", "error"),
-                                 opts.get("error_if", 0), opts.get("warn_if", 0)))
+        limits = opts.get("severity", "error"), opts.get("error_if", 0), opts.get("warn_if", 0)
+        if name in shared:
+            table, violates, group_by = shared[name]
+            specs.append(C.CheckSpec(name, (lambda df=table: df), *limits, violates, group_by))
+        else:
+            specs.append(C.CheckSpec(name, (lambda f=fn: f(w)), *limits))
     return specs
 
 

@@ -171,13 +171,12 @@ def month_spine(df: DataFrame, column: str = "report_date") -> DataFrame:
 
 def missing_months(summary: DataFrame) -> DataFrame:
     """Expected monthly dates between the first and last summary date with no summary row."""
-    bounds = summary.agg(F.min("report_date").alias("_m0"), F.max("report_date").alias("_m1"))
-    k = ((F.year("_m1") - F.year("_m0")) * 12 + F.month("_m1") - F.month("_m0"))
-    expected = (bounds.filter(F.col("_m0").isNotNull())
-                .select("_m0", F.explode(F.sequence(F.lit(0), k)).alias("_k"))
-                .select(F.add_months("_m0", F.col("_k")).alias("report_date")))
-    present = summary.select("report_date").distinct()
-    return expected.join(present, "report_date", "left_anti")
+    # one entry per date, so the set stays small and the summary is read once
+    seen = summary.agg(F.collect_set("report_date").alias("_seen")).filter(F.size("_seen") > 0)
+    first, last = F.array_min("_seen"), F.array_max("_seen")
+    k = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    expected = F.transform(F.sequence(F.lit(0), k), lambda i: F.add_months(first, i))
+    return seen.select(F.explode(F.array_except(expected, "_seen")).alias("report_date"))
 
 
 def dashboard_feeds(warehouse) -> dict[str, DataFrame]:
