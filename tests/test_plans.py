@@ -15,7 +15,7 @@ WRITERS = {"land_sources", "build_warehouse", "resume_forecast_ingest", "snapsho
            "ingest_load_forecasts", "forecast_ingest_rejects", "extract_data_centers",
            "geocode_data_centers", "restore_data_centers",
            "refresh_data_centers", "export_json_records", "publish_dashboard_feeds",
-           "gate_new_generation", "rolling_generator_counts", "run_checks_with_thresholds",
+           "gate_new_generation", "rolling_generator_counts", "apply_generation_deliveries", "run_checks_with_thresholds",
            "resource_name_set", "stream_generation_fact_totals", "stream_recency_by_state",
            "stream_monthly_totals_with_watermark", "stream_forecast_upsert"}
 LAZY_JOBS = sorted(

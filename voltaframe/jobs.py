@@ -19,7 +19,7 @@ from voltaframe.functions.text import slug, url_host, url_parameter, url_path
 from voltaframe.operators import reshape
 from voltaframe.operators.gates import land_through_gate
 from voltaframe.operators.values import column_values_ranked, relations_by_pattern
-from voltaframe.plans import capacity, datacenters, forecasts, generators, histories, quality, resources, served
+from voltaframe.plans import capacity, datacenters, deliveries, forecasts, generators, histories, outlook, quality, resources, served
 from voltaframe.plans.warehouse import Warehouse, build_warehouse as _build
 from voltaframe.session import work_dir
 from voltaframe.sources import listings, snapshots, workbook
@@ -389,6 +389,23 @@ def state_carbon_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capacity.carbon_mix_by_year(Warehouse(spark, tables_dir).combine_generation)
 
 
+def forecast_state_generation(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Monthly generation per state and fuel category for the twelve months after ``cutoff``."""
+    return outlook.forecast_generation(Warehouse(spark, tables_dir).combine_generation, cutoff)
+
+
+def complete_recent_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected full generation of months whose reports are still coming in, per energy source."""
+    return deliveries.complete_recent_months(Sources(spark, tables_dir).generation_deliveries)
+
+
+def apply_generation_deliveries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring stored monthly state totals up to the newest delivery; returns the log of all revisions."""
+    src = Sources(spark, tables_dir)
+    return deliveries.apply_deliveries(src.generation_deliveries, src.plants,
+                                       TableStore(spark, root or work_dir(spark, "deliveries")))
+
+
 def heat_rate_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of fact heat rates in equal-width buckets."""
     return served.heat_rate_histogram(Warehouse(spark, tables_dir).generation_core)
