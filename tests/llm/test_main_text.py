@@ -1,6 +1,7 @@
 """Main text of pages: block splitting by hand-worked pages, and the labeller on held-out made-up pages."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -25,6 +26,50 @@ PAGE = f"""<!DOCTYPE html><html><head><title>Flood</title><style>p {{color: red}
 TEXT = f"Flood in the valley\n{SENTENCE}\nFish & boats drifted past — café and all.\n{SENTENCE}"
 
 
+#: Invented pages in common layouts, none of which the labeller was trained on, with their main texts.
+S = SENTENCE
+Q="Officials said the road to the mill would stay closed until the weekend."
+R="Nobody was hurt, but several families spent the night in the school hall."
+LAYOUTS = {
+"news with telling prefixes": (
+    f"""<html><body><div class="c-masthead"><a href="/">The Post</a></div><div class="c-nav"><ul><li><a href=a>Home</a></li><li><a href=b>Sport</a></li></ul></div>
+<div class="c-story"><h1 class="c-story__title">Flood in the valley</h1><div class="c-story__text"><p>{S}</p><p>{Q}</p><p>{R}</p></div></div>
+<div class="c-related"><h3>More stories</h3><ul><li><a href=c>Bridge reopens</a></li></ul></div><div class="c-legal"><p>Copyright 2024 The Post. All rights reserved.</p></div></body></html>""",
+    f"Flood in the valley\n{S}\n{Q}\n{R}"),
+"only a heading and paragraphs": (
+    f"<html><body><h1>Flood in the valley</h1><p>{S}</p><p>{Q}</p><p>{R}</p><p>{S}</p></body></html>",
+    f"Flood in the valley\n{S}\n{Q}\n{R}\n{S}"),
+"blog with a comment list": (
+    f"""<html><body><div id="header"><h2><a href="/">My garden</a></h2></div><div id="content"><div class="post"><h1>Flood in the valley</h1><div class="entry"><p>{S}</p><p>{Q}</p></div></div>
+<h3>2 Comments</h3><ol class="commentlist"><li><cite>Anna</cite> says:<p>Great read, thanks for sharing this with us!</p></li><li><cite>Ben</cite> says:<p>I saw the water from my window that night.</p></li></ol></div>
+<div id="sidebar"><h2>Archives</h2><ul><li><a href=a>March 2009</a></li><li><a href=b>April 2009</a></li></ul></div><div id="footer"><p>Powered by a blog engine</p></div></body></html>""",
+    f"Flood in the valley\n{S}\n{Q}"),
+"old table layout": (
+    f"""<html><body bgcolor=white><table width=100%><tr><td colspan=2><a href="/">Home</a> | <a href="/links">Links</a></td></tr><tr><td width=120><a href=a>News</a><br><a href=b>Maps</a></td><td><h1>Flood in the valley</h1><p>{S}<p>{Q}<p>{R}</td></tr>
+<tr><td colspan=2><font size=1>Last updated 2003</font></td></tr></table></body></html>""",
+    f"Flood in the valley\n{S}\n{Q}\n{R}"),
+"manual page": (
+    f"""<html><body><nav class="toc"><ul><li><a href="#a">Usage</a></li><li><a href="#b">Options</a></li></ul></nav><main><h1>pump</h1><p>{S}</p><h2>Options</h2><pre>pump --fast</pre><ul><li>{Q}</li><li>{R}</li></ul></main><footer>Privacy</footer></body></html>""",
+    f"pump\n{S}\nOptions\npump --fast\n{Q}\n{R}"),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_common_layouts(layout):
+    page, text = LAYOUTS[layout]
+    assert main_texts([page], trained_labeller()) == [text]
+
+
+@pytest.mark.parametrize("piece", ["a <b ", 'a <b " ', "<div>x", "<!- x", "<p title='>", "<script "])
+def test_time_grows_with_the_length(piece):
+    def seconds(n):
+        start = time.perf_counter()
+        leaf_blocks(piece * n)
+        return time.perf_counter() - start
+
+    assert seconds(200_000) < 20 * max(0.05, min(seconds(20_000) for _ in range(3)))
+
+
 def test_blocks_of_odd_markup():
     def texts(page):
         return [b.text for b in leaf_blocks(page)]

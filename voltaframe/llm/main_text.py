@@ -15,6 +15,9 @@ import itertools
 import random
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,13 @@ from pyspark.sql import DataFrame
 from voltaframe.llm.frames import as_texts, map_batches
 from voltaframe.llm.recurrent import SequenceLabeller
 
-#: Tags, comments, and elements whose content is no markup.  An svg may close itself; then what follows is the page's.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
-                    r"|<(script|style|textarea|title|template|svg|select|noscript|iframe)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
+#: What a "<" may open: a comment, a tag, or a declaration.
+OPENING = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)|[!?])")
+#: The rest of a tag, in which quotes may hide a ">".
+REST = re.compile(r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>")
+#: Elements whose content is no text of the page, with what ends them.
+HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
+          "script style textarea title template svg select noscript iframe".split()}
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements inside a line; all others begin and end blocks.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark math q rp rt "
@@ -36,22 +42,61 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 
-PATH_SLOTS, WORD_SLOTS, NUMBERS = 96, 32, 6
-N_HIDDEN, TRAINING_PAGES, EPOCHS = 16, 500, 10
+PATH_SLOTS, WORD_SLOTS, NUMBERS = 128, 48, 7
+N_HIDDEN, TRAINING_PAGES, EPOCHS = 20, 1_500, 8
 #: Blocks labelled in one call; longer pages are labelled alone.
 BLOCKS_AT_ONCE = 20_000
 
 
-class Block:
-    __slots__ = ("path", "text", "linked")
+class Block(NamedTuple):
+    path: int  # the hashed names of the enclosing elements, a bit for each slot
+    text: str
+    linked: int  # characters inside links
 
-    def __init__(self, path: tuple[str, ...], text: str, linked: int):
-        self.path, self.text, self.linked = path, text, linked
+
+def markup(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, "/" if closing, name and attributes of every piece of markup; comments and the like have no name.
+
+    A "<" that opens nothing is text.  The page is read once from front to back:
+    if quotes in a tag never close, they are taken literally from there on.
+    """
+    at, quotes = page.find("<"), True
+    while at >= 0:
+        end = at + 1
+        if m := OPENING.match(page, at):
+            slash, name = m[2] or "", (m[3] or "").lower()
+            if m[1]:
+                end = page.find("-->", m.end()) + 3
+                end = len(page) if end == 2 else end
+            else:
+                rest = REST.match(page, m.end()) if quotes else None
+                quotes = rest is not None
+                end = rest.end() if rest else page.find(">", m.end()) + 1
+                if not end:
+                    return  # no tag closes any more
+            attributes = page[m.end():end - 1] if name else ""
+            if name in HIDDEN and not slash:
+                if not (name == "svg" and attributes.endswith("/")):
+                    close = HIDDEN[name].search(page, end)
+                    end = close.end() if close else len(page)
+                name = ""
+            yield at, end, slash, name, attributes
+        at = page.find("<", end)
+
+
+@functools.lru_cache(maxsize=50_000)
+def slots(names: str) -> int:
+    """The hashed words of an element as bits."""
+    out = 0
+    for name in re.findall("<?[a-z0-9]+", names):
+        out |= 1 << zlib.crc32(name.encode()) % PATH_SLOTS
+    return out
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order: tag path, text with single blanks, and characters inside links."""
-    path: list[tuple[str, str]] = []
+    """The blocks of a page in order, with single blanks between words."""
+    path: list[tuple[str, int]] = [("", 0), ("", 0)]  # open elements, each with the slots of all around it
+    n_open: Counter[str] = Counter()
     blocks: list[Block] = []
     parts: list[str] = []
     linked = at = 0
@@ -61,124 +106,166 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal parts, linked
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                blocks.append(Block(tuple(x for _, x in path), text, linked))
+                # the two innermost elements count once more by their place
+                blocks.append(Block(path[-1][1] | slots(f"0{path[-1][0]}") | slots(f"1{path[-2][0]}"), text, linked))
             parts, linked = [], 0
 
-    for m in MARKUP.finditer(page):
-        if m.start() > at:
-            parts.append(page[at:m.start()])
-            linked += in_link * (m.start() - at)
-        at = m.end()
-        if not m[3]:
+    def leave() -> str:
+        tag = path.pop()[0]
+        n_open[tag] -= 1
+        return tag
+
+    for start, end, slash, tag, attributes in markup(page):
+        if start > at:
+            parts.append(page[at:start])
+            linked += in_link * (start - at)
+        at = end
+        if not tag:
             continue
-        tag = m[3].lower()
         if tag in INLINE:
             if tag == "a":
-                in_link = not m[2]
+                in_link = not slash
             elif tag in ("br", "img"):
                 parts.append(" ")
             continue
         end_block()
-        names = [t for t, _ in path]
-        if m[2]:
-            if tag in names:
-                del path[len(names) - 1 - names[::-1].index(tag):]
+        if slash:
+            while n_open[tag] and leave() != tag:
+                pass
             continue
-        while path and (path[-1][0] == "p" or path[-1][0] in SIBLINGS.get(tag, ())):
-            path.pop()
+        while path[-1][0] == "p" or path[-1][0] in SIBLINGS.get(tag, ()):
+            leave()
         if tag not in VOID:
-            words = " ".join(a or b or c for a, b, c in NAMED.findall(m[4])) if "=" in m[4] else ""
-            path.append((tag, f"{tag} {words.lower()}"))
+            words = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if "=" in attributes else ""
+            path.append((tag, path[-1][1] | slots(f"<{tag} {words.lower()}")))
+            n_open[tag] += 1
     parts.append(page[at:])
     end_block()
     return blocks
 
 
-@functools.lru_cache(maxsize=50_000)
-def path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Hashed tags and class or id words of a tag path; the innermost elements once more by themselves."""
-    out = np.zeros(PATH_SLOTS, "f4")
-    for depth, element in enumerate(reversed(path)):
-        tag, *words = re.findall("[a-z0-9]+", element)
-        for name in [f"<{tag}", *words] + [f"{depth}<{tag}"] * (depth < 2):
-            out[zlib.crc32(name.encode()) % PATH_SLOTS] = 1
-    return out
-
-
 def features(pages: list[list[Block]]) -> list[np.ndarray]:
     """One row per block of each page: path slots, word slots and numbers."""
     blocks = [b for page in pages for b in page]
     out = np.zeros((len(blocks), PATH_SLOTS + WORD_SLOTS + NUMBERS), "f4")
     if blocks:
-        out[:, :PATH_SLOTS] = [path_vector(b.path) for b in blocks]
+        packed = b"".join(b.path.to_bytes(PATH_SLOTS // 8, "little") for b in blocks)
+        out[:, :PATH_SLOTS] = np.unpackbits(np.frombuffer(packed, "u1").reshape(len(blocks), -1), axis=1)
         texts = [b.text.lower().encode() for b in blocks]
         words = [t.split() for t in texts]
         n_words = np.fromiter(map(len, words), "i8", len(words))
         codes = np.fromiter(map(zlib.crc32, itertools.chain.from_iterable(words)), "i8", n_words.sum())
-        slots = np.repeat(np.arange(len(blocks)) * WORD_SLOTS, n_words) + codes % WORD_SLOTS
+        word_slots = np.repeat(np.arange(len(blocks)) * WORD_SLOTS, n_words) + codes % WORD_SLOTS
         n_words = np.maximum(n_words, 1)
-        out[:, PATH_SLOTS:-NUMBERS] = np.bincount(slots, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS) / n_words[:, None]
+        out[:, PATH_SLOTS:-NUMBERS] = np.bincount(word_slots, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS) / n_words[:, None]
         size = np.array([len(b.text) for b in blocks])
         marks = np.array([len(t) - len(t.translate(None, b".,;:!?")) for t in texts])
         place = np.concatenate([np.arange(len(page)) / max(1, len(page)) for page in pages])
         out[:, -NUMBERS:] = np.stack([np.log(size) / 8, np.minimum(1, [b.linked for b in blocks] / size),
-                                      np.minimum(1, n_words / 40), marks / n_words, place, np.ones(len(blocks))], axis=1)
+                                      np.minimum(1, n_words / 40), marks / n_words, place,
+                                      np.concatenate([np.full(len(page), np.log1p(len(page)) / 6) for page in pages]),
+                                      np.ones(len(blocks))], axis=1)
     return np.split(out, np.cumsum([len(page) for page in pages])[:-1])
 
 
-def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
-    """A page of invented words in one of many layouts, and which of its blocks are main text."""
-    def words(low: int, high: int) -> str:
-        text = " ".join("".join(rng.choices("aeioulnrstdmcp", k=rng.randrange(2, 9))) for _ in range(rng.randint(low, high)))
-        return text.capitalize() + rng.choice([".", ".", "", "!"])
+#: What the blocks around an article are called in markup, and words that give them away.
+AROUND = {
+    "nav": ("menu nav navigation navbar breadcrumb tabs", "home about news contact archive next previous"),
+    "header": ("header masthead topbar banner branding", "search login welcome daily"),
+    "footer": ("footer bottom legal colophon credits", "copyright \u00a9 privacy terms rights reserved last updated maintained contact webmaster"),
+    "aside": ("sidebar related widget secondary links", "related popular recent archives categories more stories read also"),
+    "ad": ("ad ads advert banner sponsor promo", "sponsored advertisement buy offer"),
+    "notice": ("cookie notice consent popup alert", "cookies accept subscribe newsletter browser"),
+    "form": ("signup login search newsletter form", "email send submit name password"),
+    "comments": ("comments comment commentlist discussion replies respond thread", "reply says said comment comments wrote ago permalink"),
+}
+MAIN_NAMES = "article content post body entry story text main page copy"
 
-    out, labels = [], []
 
-    def section(opening: str, inner: str, texts: list[str], label: bool) -> None:
-        outer = re.findall(r"<(\w+)", opening)
-        tags = re.findall(r"<(\w+)", inner)
+def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
+    """A page of invented words in one of many layouts, and which of its blocks are main text.
+
+    Names of classes are often missing or tell nothing, so that layout, words and
+    the order of blocks have to count as well.
+    """
+    labels: list[bool] = []
+
+    def word() -> str:
+        return "".join(rng.choices("aeioulnrstdmcp", k=rng.randrange(1, 9)))
+
+    def words(low: int, high: int, cues: str = "") -> str:
+        said = [word() for _ in range(max(rng.randint(low, high), not cues))]
+        for cue in rng.sample(cues.split(), min(len(cues.split()), rng.choice([1, 1, 2]))) if cues else ():
+            said.insert(rng.randint(0, min(3, len(said))), cue)
+        return " ".join(said).capitalize() + rng.choice([".", ".", "", "!"])
+
+    def named(names: str) -> str:
+        kind = rng.random()
+        if kind < 0.35:
+            return ""
+        name = word() + word() if kind < 0.5 else rng.choice(names.split())
+        name = rng.choice(["", "", "", "c-", "site-", "l-"]) + name + rng.choice(["", "", "", "__text", "-inner", "_1"])
+        return f' {rng.choice(["class", "class", "id"])}="{name}"'
+
+    def block(tags: str, text: str, label: bool) -> str:
+        labels.append(label)
+        tags = tags.split()
         closing = "".join(f"</{t}>" for t in reversed(tags))
-        if tags[-1] == "p" and rng.random() < 0.3:
-            closing = ""  # paragraphs are often left open
-        out.append(opening + "".join(inner + t + closing for t in texts) + "".join(f"</{t}>" for t in reversed(outer)))
-        labels.extend([label] * len(texts))
-
-    def boilerplate(kind: str) -> None:
-        cue = {"nav": "home about news", "header": "search login", "footer": "copyright privacy terms", "aside": "related popular",
-               "ad": "sponsored advertisement", "notice": "cookies accept subscribe newsletter", "form": "email send submit",
-               "comments": "reply says comment"}[kind]
-        names = {"nav": "menu nav navigation navbar breadcrumb", "header": "header masthead topbar", "footer": "footer bottom legal",
-                 "aside": "sidebar related widget", "ad": "ad ads advert banner sponsor promo", "notice": "cookie notice consent popup alert",
-                 "form": "signup login search newsletter", "comments": "comments comment discussion replies respond"}[kind].split()
-        tag = kind if kind in ("nav", "header", "footer", "aside", "form") and rng.random() < 0.6 else rng.choice(["div", "section"])
-        name = f' {rng.choice(["class", "id"])}="{rng.choice(names)}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
-        inner = rng.choice(["<ul><li><a>", "<a>", "<div><a>"] if kind == "nav" else ["<p>", "<div>", "<ul><li>", "<h3>"])
-        inner = "<div>" if inner == "<a>" else inner
-        long = kind in ("comments", "ad", "notice", "footer", "aside")
-        texts = [(rng.choice(cue.split()) + " " if rng.random() < 0.4 else "") + words(1, rng.choice([4, 30]) if long else 4)
-                 for _ in range(rng.randint(1, 8 if kind in ("nav", "comments", "aside") else 3))]
-        section(f"<{tag}{name}>", inner, texts, False)
-
-    for kind in ("header", "nav", "notice", "ad", "form"):
-        if rng.random() < (0.8 if kind == "nav" else 0.4):
-            boilerplate(kind)
-    main = rng.choice(["<article>", "<main>", "<main><article>", '<div class="article">', '<div id="content">',
-                       '<div class="post body">', '<div class="entry content">', '<section class="story text">'] + ["<article>"] * 4)
-    if rng.random() < 0.8:
-        section(main, "<h1>", [words(1, 12)], True)
-        out[-1] = out[-1].removesuffix("".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", main))))
+        return "".join(f"<{t}>" for t in tags) + text + ("" if tags[-1] in ("p", "li") and rng.random() < 0.2 else closing)
+
+    def comment(cues: str) -> str:
+        lines = [block(rng.choice(["div", "p", "cite", "h4", "div a"]).replace("cite", "div"), words(1, 3, cues), False)] if rng.random() < 0.7 else []
+        lines += [block(rng.choice(["p", "p", "div"]), words(2, rng.choice([10, 60]), cues if rng.random() < 0.3 else ""), False) for _ in range(rng.choice([1, 1, 2]))]
+        return "".join(lines)
+
+    def around(kind: str, tag: str = "") -> str:
+        names, cues = AROUND[kind]
+        tag = tag or (kind if kind in ("nav", "header", "footer", "aside", "form") and rng.random() < 0.5 else rng.choice(["div", "div", "section"]))
+        if kind not in ("nav", "comments") and rng.random() < 0.4:  # the text stands right in the element
+            labels.append(False)
+            return f"<{tag}{named(names)}>{words(1, rng.choice([3, 5, 30]), cues if rng.random() < 0.6 else '')}</{tag}>"
+        inner = []
+        if kind in ("aside", "comments", "nav") and rng.random() < 0.5:
+            inner.append(block(rng.choice(["h2", "h3", "h4", "div"]), words(0, 2, cues), False))
+        if kind == "comments":
+            item = rng.choice(["li", "li", "div", "article"] if rng.random() < 0.2 else ["li", "div"])
+            bodies = [f"<{item}{named(names)}>{comment(cues)}</{item}>" for _ in range(rng.randint(1, 7))]
+            inner.append("<ol{0}>{1}</ol>".format(named(names), "".join(bodies)) if item == "li" else "".join(bodies))
+        else:
+            leaf = rng.choice(["li a", "li a", "div a", "td a"] if kind == "nav" else ["p", "div", "li a", "h3", "p a"] if kind != "footer" else ["p", "div", "small", "p"])
+            leaf = {"td a": "div a", "small": "div"}.get(leaf, leaf)
+            n = rng.randint(1, 9 if kind in ("nav", "aside") else 3)
+            inner += [block(leaf, words(0 if kind == "footer" else 1, rng.choice([3, 5, 30]) if kind in ("ad", "notice", "footer", "aside") else 4,
+                                        cues if rng.random() < 0.6 else ""), False) for _ in range(n)]
+        return f"<{tag}{named(names)}>{''.join(inner)}</{tag}>"
+
+    def article() -> str:
+        inner = [block("h1", words(1, 12), True)] if rng.random() < 0.8 else []
+        for _ in range(rng.choice([1, 1, 2, 4])):
+            leaf = rng.choice(["p"] * 7 + ["h2", "li", "blockquote p", "pre", "div", "dd"])
+            inner += [block(leaf, words(1, rng.choice([2, 20, 120])), True) for _ in range(rng.choice([1, 2, 4, 5, 12]))]
+            if rng.random() < 0.15:
+                inner.append(around(rng.choice(["ad", "notice", "aside", "form"])))
+        return "".join(inner)
+
+    def some(kinds: dict[str, float], tag: str = "") -> str:
+        return "".join(around(kind, tag) for kind, share in kinds.items() if rng.random() < share)
+
+    before = {"header": 0.4, "nav": 0.7, "notice": 0.3, "ad": 0.4, "form": 0.2}
+    after = {"comments": 0.4, "aside": 0.35, "nav": 0.2, "form": 0.2, "footer": 0.75}
+    layout = rng.random()
+    if layout < 0.12:  # nothing but the text, or little else
+        body = some({"nav": 0.2}) + article() + some({"footer": 0.2})
+    elif layout < 0.32:  # a page laid out as a table
+        row = f"<table><tr>{some({'header': 0.5, 'nav': 0.3}, 'td')}</tr><tr>{some({'nav': 0.8}, 'td')}"
+        body = row + f"<td{named(MAIN_NAMES)}>{article()}</td>{some({'aside': 0.3}, 'td')}</tr><tr>{some({'footer': 0.8}, 'td')}</tr></table>"
+        body += some({"footer": 0.3})
     else:
-        out.append(main)
-    for _ in range(rng.choice([1, 1, 2, 4])):
-        inner = rng.choice(["<p>"] * 6 + ["<h2>", "<ul><li>", "<blockquote><p>", "<pre>", "<table><tr><td>", "<div>"])
-        section("", inner, [words(1, rng.choice([2, 20, 120])) for _ in range(rng.choice([1, 2, 5, 12]))], True)
-        if rng.random() < 0.2:
-            boilerplate(rng.choice(["ad", "notice", "aside", "form"]))
-    out.append("".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", main))))
-    for kind in ("comments", "aside", "nav", "form", "footer"):
-        if rng.random() < (0.8 if kind == "footer" else 0.35):
-            boilerplate(kind)
-    return f"<html><body>{''.join(out)}</body></html>", labels
+        top, tag = some(before), rng.choice(["article"] * 5 + ["main", "div", "div", "div", "section"])
+        outer = rng.choice(["", "", "main", "div"])
+        body = (f"{top}{f'<{outer}{named(MAIN_NAMES)}>' if outer else ''}<{tag}{named(MAIN_NAMES)}>{article()}</{tag}>"
+                + (some({"comments": 0.4, "aside": 0.2}) + f"</{outer}>" if outer else "") + some(after))
+    return f"<html><body>{body}</body></html>", labels
 
 
 @functools.cache
