@@ -69,6 +69,24 @@ def test_standard_notices_and_variable_parts(spark):
     assert [got[i] for i in range(len(NOTICES))] == [want for _, want in NOTICES]
 
 
+STATEMENTS = [
+    ("# SPDX-License-Identifier: MIT\nimport os", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-or-later OR MIT */", "MIT GPL-2.0"),
+    ("name: pump\nlicense: BSD-3-Clause\nversion: 3", "BSD-3-Clause"), ("License: Apache-2.0", "Apache-2.0"), ("MIT licensed", "MIT"),
+    ("The project is MIT licensed. Enjoy!", "MIT"), ("This work is CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under MIT.", "MIT"),
+    ("Photo: https://creativecommons.org/licenses/by-nc/4.0/ by A. Person", "CC-BY-NC-4.0"),
+    ("See http://creativecommons.org/publicdomain/zero/1.0/", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.", "Unlicense"),
+    ("Boost Software License - Version 1.0 - August 17th, 2003\n\n" + wrapped("boost-permission"), "BSL-1.0"),
+    ("A license is needed: MIT students must apply. He is licensed to drive. This work is difficult.", ""),
+]
+
+
+def test_tags_links_and_short_statements(spark):
+    rows = [("x", t, i) for i, (t, _) in enumerate(STATEMENTS)]
+    got = {r["doc_id"]: r["licenses"] for r in license_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(len(STATEMENTS))] == [want for _, want in STATEMENTS]
+
+
 def test_anchors_cover_every_known_sentence():
     assert all(re.search(ANCHORS, s) for s in known_sentences())
     assert set(known_sentences().values()) == {*NAMES, *SENTENCES}

@@ -39,8 +39,21 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-3.0": ["CC BY 3.0"],
+    "CC-BY-SA-3.0": ["CC BY-SA 3.0"],
+    "Unlicense": ["The Unlicense"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
 }
 VERBS = "licensed|released|distributed|redistributed|available|published|provided|offered"
+#: Other ways to state a licence, in normal form; ID stands for the names and identifiers of all licences.
+STATED = [
+    (r"creativecommons org licenses (by(?: (?:sa|nc|nd))* [0-9] [0-9])(?= |$)", "licence tag cc $1"),
+    (r"creativecommons org publicdomain zero 1 0", "licence tag cc0 1 0"),
+    (r"spdx license identifier(?= )", "licence tag"),
+    (r"^(?:the )?licen[cs]e (?:is )?(?=(?:the )?(?:ID)(?: |$))", "licence tag "),
+    (r"^(?:(?:this|the) [a-z]+ is )?(ID) licensed(?= |$)", "licence tag $1"),
+    (r"^this (?:work|book|text|article|page|image|photo|dataset|document) is (?=(?:ID)(?: |$))", "licence tag "),
+]
 #: In normal form: a subject that neither denies the grant nor makes it a condition, up to the verb.
 SUBJECT = (r"(?:(?!(?:if|unless|whether|when|not|no|never|neither|nor|without) )[a-z0-9]++ ){1,40}?(?:is|are|has been|have been) "
            r"(?:(?:also|now|hereby|dual|freely|made) )*")
@@ -81,6 +94,13 @@ SENTENCES = {
        for short, title in [("gpl", "General Public License"), ("lgpl", "Lesser General Public License"),
                             ("agpl", "Affero General Public License")]},
     **{f"version-{v}": f"either version {v} of the License, or (at your option) any later version." for v in ("2", "2.1", "3")},
+    "unlicense-dedication": "This is free and unencumbered software released into the public domain.",
+    "boost-permission": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                        "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+                        "display, distribute, execute, and transmit the Software, and to prepare derivative works of the "
+                        "Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the "
+                        "following:",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "gpl-2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "gpl-3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
@@ -98,16 +118,20 @@ RULES = [("MIT", "mit-permission mit-notice"), ("ISC", "isc-permission"),
          ("Apache-2.0", "Apache-2.0 apache-compliance"), ("Apache-2.0", "apache-compliance apache-copy"),
          ("GPL-2.0", "gpl-terms version-2"), ("GPL-3.0", "gpl-terms version-3"), ("LGPL-2.1", "lgpl-terms version-2.1"),
          ("LGPL-3.0", "lgpl-terms version-3"), ("AGPL-3.0", "agpl-terms version-3"), ("MPL-2.0", "mpl-terms"),
+         ("Unlicense", "unlicense-dedication"), ("BSL-1.0", "boost-title boost-permission"), ("BSL-1.0", "boost-permission"),
+         ("BSL-1.0", "boost-title"),
          ("GPL-2.0", "gpl-2-title"), ("GPL-3.0", "gpl-3-title"), ("LGPL-2.1", "lgpl-2.1-title"), ("LGPL-3.0", "lgpl-3-title"),
          ("AGPL-3.0", "agpl-3-title"), ("MPL-2.0", "mpl-2-title"), ("Apache-2.0", "apache-2-title"),
          *((name, name) for name in NAMES), ("all-rights-reserved", "reserved")]
 #: Every known sentence holds one of these, so other texts need no splitting.
 ANCHORS = (rf"(?i)({VERBS})[^a-z0-9]+under|rights[^a-z0-9]+reserved|permission|permitted|redistributions|"
            r"copyright[^a-z0-9]+notice|the[^a-z0-9]+license|terms[^a-z0-9]+(and[^a-z0-9]+conditions[^a-z0-9]+)?of|"
-           r"(public|apache)[^a-z0-9]+license")
+           r"(public|apache|software)[^a-z0-9]+license|license[^a-z0-9]+identifier|licen[cs]e(d\b|\s*:|[^a-z0-9]+is\b)|creativecommons|"
+           r"unencumbered|this[^a-z0-9]+[a-z]+[^a-z0-9]+is[^a-z0-9]+cc")
 #: A sentence ends at a sign followed by white space, but not at an abbreviation before a number or after a
-#: company's name; at an empty line; and before the version that a GNU notice names after a comma.
-ENDS = (r"(?<=[.!?:;])(?<!(?i:\b(?:v|inc|ltd|co|corp))\.)\s+|\n\s*\n|"
+#: company's name, nor at the colon of a licence tag; at an empty line; before a line with such a tag; and before the version that a GNU notice names after a comma.
+ENDS = (r"(?<=[.!?:;])(?<!(?i:\b(?:v|inc|ltd|co|corp))\.)(?<!(?i:\b(?:licen[cs]e|identifier)):)\s+|\n\s*\n|"
+        r"\n(?=[^A-Za-z0-9\n]*(?i:licen[cs]e\s*:|spdx-))|"
         r"(?<=,)\s[^A-Za-z0-9]*(?=(?:either[^A-Za-z0-9]+)?version[^A-Za-z0-9]+[0-9.]+[^A-Za-z0-9]+of[^A-Za-z0-9]+the[^A-Za-z0-9]+License)")
 
 
@@ -119,17 +143,25 @@ def normalised(sentence: str) -> str:
     return out
 
 
+def titles() -> dict[str, str]:
+    """Licence by every name and identifier that it goes by, in normal form."""
+    return {normalised(title): name for name, known in NAMES.items() for title in [*known, name]}
+
+
 def known_sentences() -> dict[str, str]:
     """Identifier of each known sentence, by its normal form; every grant stands as "licensed under" and a name."""
-    grants = {normalised(f"licensed under {title}"): name for name, titles in NAMES.items() for title in titles}
+    grants = {f"licensed under {title}": name for title, name in titles().items()}
     return grants | {normalised(text): name for name, text in SENTENCES.items()}
 
 
 def grant_pattern() -> str:
     """Finds the names that a sentence in normal form grants, one after the other, whatever follows them."""
-    titles = sorted({normalised(t) for titles in NAMES.values() for t in titles}, key=len, reverse=True)
-    return (rf"(?:^(?:(?:{SUBJECT})?(?:{VERBS})|(?:you (?:can|may) )?redistribute it and or modify it) under|\G (?:and or|and|or))"
-            rf"(?: either| both)?(?: the terms(?: and conditions)? of)?(?: the| a)? ({'|'.join(titles)})(?= |$)")
+    return (rf"(?:licence tag|^(?:(?:{SUBJECT})?(?:{VERBS})|(?:you (?:can|may) )?redistribute it and or modify it) under|\G (?:and or|and|or))"
+            rf"(?: either| both)?(?: the terms(?: and conditions)? of)?(?: the| a)? ({any_title()})(?: or later| only)?(?= |$)")
+
+
+def any_title() -> str:
+    return "|".join(sorted(titles(), key=len, reverse=True))
 
 
 def _normal(sentence: Column) -> Column:
@@ -141,7 +173,10 @@ def _identifiers(sentence: Column, table: Column) -> Column:
     fixed = sentence
     for pattern, text in VARIABLE:
         fixed = F.regexp_replace(fixed, pattern, text)
-    granted = F.regexp_extract_all(sentence, F.lit(grant_pattern()), F.lit(1))
+    stated = sentence
+    for pattern, text in STATED:
+        stated = F.regexp_replace(stated, pattern.replace("ID", any_title()), text)
+    granted = F.regexp_extract_all(stated, F.lit(grant_pattern()), F.lit(1))
     names = F.array_join(F.transform(granted, lambda t: F.try_element_at(table, F.concat(F.lit("licensed under "), t))), " ")
     return F.coalesce(F.nullif(names, F.lit("")), F.try_element_at(table, fixed))
 
