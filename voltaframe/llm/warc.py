@@ -3,6 +3,8 @@
 ``spark.read.format("warc")`` plans one partition per archive file, takes over
 filters on the record type and other header fields, reads each record's
 headers first and skips the payload of records that the filters rule out.
+Archives written here state the compressed length of each record, so skipped
+payloads aren't even decompressed; archives from elsewhere are read through.
 ``df.write.format("warc")`` writes one archive per task; files appear under
 their final names only when the whole job has succeeded.
 """
@@ -15,8 +17,10 @@ import gzip
 import hashlib
 import io
 import re
+import struct
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,7 +40,20 @@ HEADERS = {"record_id": b"WARC-Record-ID", "record_type": b"WARC-Type", "target_
            "refers_to": b"WARC-Refers-To", "payload_digest": b"WARC-Payload-Digest"}
 SAME_PAYLOAD = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_LEVEL = 3
-ROWS_PER_BATCH = 64
+#: A batch ends after so many records or bytes of payload.
+ROWS_PER_BATCH, BYTES_PER_BATCH = 64, 16_000_000
+#: Names that Spark and the archive reader have for the same stores.
+STORES = {"s3a://": "s3://", "s3n://": "s3://", "wasb://": "abfs://", "wasbs://": "abfss://", "dbfs:/": "file:///dbfs/"}
+#: How digests are stated, as name: value, with the value in base32 or hexadecimal.
+DIGESTS = ("sha1", "sha256", "sha512", "md5")
+
+
+def opened_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path in any form that Spark takes, and the path there."""
+    for name, same in STORES.items():
+        if path.startswith(name):
+            path = same + path.removeprefix(name).lstrip("/")
+    return fs.FileSystem.from_uri(path)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -44,6 +61,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def has_digest(payload: bytes, stated: str) -> bool:
+    """Whether a payload has a digest such as ``sha256:...``, SHA-1 if no kind is named; unknown kinds pass."""
+    kind, _, value = stated.rpartition(":")
+    if (kind.lower().replace("-", "") or "sha1") not in DIGESTS:
+        return True
+    digest = hashlib.new(kind.lower().replace("-", "") or "sha1", payload).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
 def header_value(value: str) -> bytes:
     """A header value on one line: control characters are percent-encoded."""
     return re.sub(r"[\x00-\x1f\x7f]", lambda m: f"%{ord(m[0]):02X}", value).encode()
@@ -69,6 +95,17 @@ def record_bytes(row: dict, date: bytes) -> bytes:
     return b"\r\n".join(head) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def compressed(record: bytes) -> bytes:
+    """A gzip member of its own for a record; an extra field holds the lengths of the member and of the record."""
+    deflate = zlib.compressobj(GZIP_LEVEL, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = deflate.compress(record) + deflate.flush()
+    length = 24 + len(body) + 8
+    if max(length, len(record)) >= 2**32:
+        return gzip.compress(record, GZIP_LEVEL, mtime=0)
+    return (b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff" + struct.pack("<H2sHII", 12, b"sl", 8, length, len(record)) + body
+            + struct.pack("<II", zlib.crc32(record), len(record)))
+
+
 @dataclass
 class WrittenFile(WriterCommitMessage):
     name: str | None
@@ -80,29 +117,28 @@ class WarcWriter(DataSourceArrowWriter):
         self.date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ").encode()
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = opened_store(self.path)
         name, out = f"{uuid.uuid4().hex}.warc.gz", None
         for batch in iterator:
-            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-                for row in batch.slice(start, ROWS_PER_BATCH).to_pylist():
-                    if out is None:
-                        store.create_dir(root)
-                        out = store.open_output_stream(f"{root}/_{name}", compression=None)
-                    out.write(gzip.compress(record_bytes(row, self.date), GZIP_LEVEL, mtime=0))
+            for i in range(batch.num_rows):
+                if out is None:
+                    store.create_dir(root)
+                    out = store.open_output_stream(f"{root}/_{name}", compression=None)
+                out.write(compressed(record_bytes(batch.slice(i, 1).to_pylist()[0], self.date)))
         if out is None:
             return WrittenFile(None)
         out.close()
         return WrittenFile(name)
 
     def commit(self, messages: list[WrittenFile | None]) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = opened_store(self.path)
         store.create_dir(root)
         for m in messages:
             if m and m.name:
                 store.move(f"{root}/_{m.name}", f"{root}/{m.name}")
 
     def abort(self, messages: list[WrittenFile | None]) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = opened_store(self.path)
         for m in messages:
             if m and m.name:
                 store.delete_file(f"{root}/_{m.name}")
@@ -129,6 +165,47 @@ def read_headers(stream: io.BufferedIOBase) -> dict[bytes, bytes] | None:
     return headers
 
 
+def member_length(archive: pa.NativeFile, start: int) -> int:
+    """The stated length of the gzip member at ``start``; 0 at the end of the archive or if none is stated."""
+    archive.seek(start)
+    head = archive.read(24)
+    stated = len(head) == 24 and head[:4] == b"\x1f\x8b\x08\x04" and head[10:16] == struct.pack("<H2sH", 12, b"sl", 8)
+    return struct.unpack("<I", head[16:20])[0] if stated else 0
+
+
+def records(archive: pa.NativeFile, zipped: bool) -> Iterator[tuple[dict[bytes, bytes], Callable[[], bytes]]]:
+    """The headers of each record, and a function that reads its block; a block that isn't asked for is skipped."""
+    start = 0
+    while zipped and (length := member_length(archive, start)):
+        archive.seek(start)
+        stream, head, left = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", length
+        while b"\r\n\r\n" not in head:
+            part = stream.unconsumed_tail or archive.read(min(left, 8_192))
+            left -= 0 if stream.unconsumed_tail else len(part)
+            if not part:
+                raise ValueError("a record ends within its headers")
+            head += stream.decompress(part, 4_096)
+
+        def block(start: int = start, length: int = length, at: int = head.index(b"\r\n\r\n") + 4) -> bytes:
+            archive.seek(start)
+            return gzip.decompress(archive.read(length))[at:-4]
+
+        yield read_headers(io.BytesIO(head)), block
+        start += length
+    archive.seek(start)
+    stream = io.BufferedReader(gzip.GzipFile(fileobj=archive) if zipped else archive, 1 << 20)
+    while (headers := read_headers(stream)) is not None:
+        size, asked = int(headers[b"content-length"]), []
+
+        def next_block(size: int = size, asked: list = asked) -> bytes:
+            asked.append(True)
+            return stream.read(size)
+
+        yield headers, next_block
+        if not asked:
+            stream.seek(size, io.SEEK_CUR)
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, with_payload: bool):
         self.path, self.with_payload = path, with_payload
@@ -142,7 +219,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = opened_store(self.path)
         found = store.get_file_info(fs.FileSelector(root)) if store.get_file_info(root).type == fs.FileType.Directory \
             else [store.get_file_info(root)]
         files = sorted((-f.size, f.path) for f in found if f.is_file and f.base_name[0] not in "._")
@@ -161,36 +238,39 @@ class WarcReader(DataSourceReader):
     def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # an empty archive folder has no partitions
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = opened_store(self.path)
         schema = pa.schema([(x.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[x.split()[1]])
                             for x in RECORD.split(", ")])
         rows: list[dict] = []
-        with store.open_input_file(partition.path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
-            stream = io.BufferedReader(stream, 1 << 20)
-            while (headers := read_headers(stream)) is not None:
-                row = {c: v.decode().strip("<>") if (v := headers.get(h.lower())) is not None else None
+        held = 0
+        with store.open_input_file(partition.path) as archive:
+            for headers, block in records(archive, partition.path.endswith(".gz")):
+                row = {c: v.decode("utf-8", "replace").strip("<>") if (v := headers.get(h.lower())) is not None else None
                        for c, h in HEADERS.items()}
                 if row["payload_digest"]:
                     row["payload_digest"] = row["payload_digest"].removeprefix("sha1:")
-                size = int(headers[b"content-length"])
                 if not self.wanted(row):
-                    stream.seek(size, io.SEEK_CUR)
                     continue
-                rows.append(row | self.block(row, stream.read(size)))
-                if len(rows) == ROWS_PER_BATCH:
+                rows.append(row | self.payload(row, block(), headers.get(b"content-type", b"").lower()))
+                held += len(rows[-1]["payload"] or b"")
+                if len(rows) == ROWS_PER_BATCH or held >= BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                    rows = []
+                    rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    def block(self, row: dict, block: bytes) -> dict:
-        """Length and bytes of a record's payload; a stored payload must have the stated digest."""
-        head, _, payload = block.partition(b"\r\n\r\n")
-        stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
+    def payload(self, row: dict, block: bytes, content_type: bytes) -> dict:
+        """Length and bytes of a record's payload; a stored payload must have the stated digest.
+
+        A block of HTTP traffic begins with its headers; any other is all payload.
+        """
+        head, payload = b"", block
+        if content_type.startswith(b"application/http"):
+            head, _, payload = block.partition(b"\r\n\r\n")
         if row["record_type"] == "revisit":
+            stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
             return {"payload_bytes": int(stated[1]) if stated else None, "payload": None}
-        if row["payload_digest"] and payload_digest(payload) != row["payload_digest"]:
+        if row["payload_digest"] and not has_digest(payload, row["payload_digest"]):
             raise ValueError(f"damaged payload in record {row['record_id']}")
         return {"payload_bytes": len(payload), "payload": payload if self.with_payload else None}
 
