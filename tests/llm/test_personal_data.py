@@ -47,7 +47,7 @@ def test_fixed_kinds(spark):
     docs = spark.createDataFrame([("x", t, i, "y") for i, t in enumerate(texts)] + [("x", texts[0], 0, "y")], SCHEMA)
     rows = personal_data_report(docs).collect()
     got = {r["doc_id"]: r for r in rows}
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) + 1  # a repeated row has a result of its own
     for i, text in enumerate(texts):
         want = fixed_spans(text)
         listed = ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in want)
@@ -60,6 +60,15 @@ def test_fixed_kinds(spark):
     assert personal_data_report(docs.limit(0)).count() == 0
 
 
+def test_names_in_prose(spark):
+    # made-up people
+    people = ["Margaret Holloway", "Priya Raman", "Jürgen Adler", "Mohammed Saleh", "Yuki Tanabe", "Diego Fuentes Prieto"]
+    rows = [("x", f"In the evening the report was read by {p} at the harbour.", i, "y") for i, p in enumerate(people * 8)]
+    rows += [("x", "They met at the Green House near the Old Mill, and by the River Road.", 100, "y")]
+    got = {r["doc_id"]: r["text"] for r in redact(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all("[name]" in got[i] for i in range(len(people) * 8)) and got[100] == rows[-1][1]
+
+
 def test_classifier_adds_and_redacts(spark):
     # made-up people, accounts and keys
     texts = ['call Mrs Anna Miller about token = "0f3a9c0b7d5e4f6a8b1c2d3e4f5a6b7c8d9e0f1a" now', "account 1234 5678 90 is closed",

@@ -41,9 +41,23 @@ KINDS = [*PATTERNS, *CANDIDATES]
 NEEDED = {"email": "@", "phone": "+", "ip": "."}
 CONTEXT_CHARS = 32
 
-#: Word lists of the gazetteer labeler: common first names, and the prefixes of well-known access keys.
-FIRST_NAMES = ("Anna Carlos Carmen Claire David Elena Emma Hans Jack James Jean John Jose Juan Julia Karl Laura Lucia "
-               "Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas William").split()
+#: Word lists of the gazetteer labeler: common first names and the prefixes of well-known access keys.
+FIRST_NAMES = (
+    "Adam Ahmed Aisha Alan Albert Alejandro Alex Alexander Alice Alfred Ali Amanda Amelia Amir Amy Ana Andrea Andreas Andrew Angela "
+    "Anita Anna Anne Anthony Antoine Antonio Arthur Barbara Ben Benjamin Bernd Brian Camille Carla Carlos Carmen Carol Caroline "
+    "Catherine Charles Charlotte Chen Chloe Christian Christine Christopher Claire Claudia Daniel David Deborah Dennis Diana Diego "
+    "Dmitri Donald Edward Elena Elizabeth Emily Emma Eric Erika Eva Fatima Felix Fernando Francisco Frank Franz Gabriel George Giulia "
+    "Greta Hannah Hans Hassan Heather Heinrich Helen Helga Henry Hiroshi Hugo Ibrahim Igor Ingrid Isabel Ivan Jack Jacob Jacques James "
+    "Jan Jane Janet Jason Javier Jean Jennifer Jessica Joan Johann Johannes John Jorge Jose José Joseph Joshua Juan Julia Julie Jürgen "
+    "Karen Karl Katharina Kenji Kevin Klaus Laura Lena Leon Linda Lisa Louis Louise Lucas Lucia Lucía Luis Luisa Lukas Manuel Marco "
+    "Margaret Maria María Marie Mark Marta Martin Mary Matthew Max Mei Michael Michel Miguel Mohammed Monika Nancy Nicolas Nicole Nina "
+    "Olga Oliver Olivia Pablo Patricia Patrick Paul Pedro Peter Philip Pierre Priya Rachel Rajesh Richard Robert Rosa Ruth Samuel "
+    "Sandra Sarah Sofia Sophie Stefan Stephen Susan Thomas Ursula Victor William Wolfgang Yuki").split()
+#: Words of places and bodies, whose names look like those of people.
+NO_PEOPLE = ("Avenue Bank Bay Bridge Building Center Centre Church City College Committee Company Council County Court Department East "
+             "Foundation Garden Group Hall Hill Hospital Hotel House Institute Island Lake Lane Library Market Mill Ministry Mountain "
+             "Museum National New North Office Old Park Party Press River Road School South Square Station Street Theatre Tower Union "
+             "United University Valley Village West").split()
 KEY_PREFIXES = "AKIA ASIA ghp_ gho_ github_pat_ glpat- sk- pk_ xoxb- xoxp- AIza eyJ".split()
 #: Forms of address that a name may begin with.
 TITLES = "Mrs?|Ms|Dr|Prof|Herr|Frau|Señora?|Monsieur|Madame"
@@ -55,7 +69,7 @@ CUES = {
 }
 LABELERS = ("shape", "gazetteer", "context")
 FEATURES = ("is_name", "is_number", "is_secret", "long", "quoted", "opens_sentence", "shape_yes", "shape_no",
-            "gazetteer_yes", "context_yes", "context_no")
+            "gazetteer_yes", "gazetteer_no", "context_yes", "context_no")
 #: Assumed before any text is seen: the share of true candidates, a labeler's accuracy, and the weight of both.
 PRIOR, ACCURACY, PRIOR_WEIGHT = 0.3, 0.85, 20.0
 
@@ -115,7 +129,8 @@ def _votes() -> dict[str, Column]:
              .when(kind == "number", F.when(n_digits.between(9, 19), 1).when(n_digits < 7, -1).otherwise(0))
              .otherwise(F.when(hit.rlike("^([0-9a-f]{32,}|[0-9A-F]{32,})$"), 1)
                         .when(hit.rlike("^[a-z]+([-_/][a-z0-9]+)+$"), -1).otherwise(0)))
-    gazetteer = (F.when((kind == "name") & F.arrays_overlap(F.split(hit, " "), F.array(*map(F.lit, FIRST_NAMES))), 1)
+    holds = lambda words: (kind == "name") & F.arrays_overlap(F.split(hit, " "), F.array(*map(F.lit, words)))
+    gazetteer = (F.when(holds(FIRST_NAMES), 1).when(holds(NO_PEOPLE), -1)
                  .when((kind == "secret") & reduce(Column.__or__, map(hit.startswith, KEY_PREFIXES)), 1).otherwise(0))
     cue = reduce(lambda out, k: out.when(kind == k, F.lower("before").rlike(
         rf"(?<!\p{{L}})({CUES[k]})s?[\x20.:=\"'#]*$")), CUES, F)
@@ -130,7 +145,7 @@ def _features() -> dict[str, Column]:
             | {"long": flag(F.length("hit") >= 24), "quoted": flag(F.col("before").rlike("[\"'`]$")),
                "opens_sentence": flag(F.col("before").rlike(r"(^|[.!?:|\n]\s*)$")),
                "shape_yes": flag(F.col("shape") > 0), "shape_no": flag(F.col("shape") < 0),
-               "gazetteer_yes": flag(F.col("gazetteer") > 0),
+               "gazetteer_yes": flag(F.col("gazetteer") > 0), "gazetteer_no": flag(F.col("gazetteer") < 0),
                "context_yes": flag(F.col("context") > 0), "context_no": flag(F.col("context") < 0)})
 
 
@@ -216,10 +231,14 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: the number of spans of each fixed kind, the digest of these spans, and all spans.
 
     Spans are written ``kind:start:end``, sorted by start and kind, joined by commas.
+    A null or empty text has none, repeated rows give repeated results, and an
+    empty table an empty report.  Other columns are not read.
     """
     spans = F.col("spans")
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return personal_spans(docs).select(
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    found = personal_spans(docs).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "spans")
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))).select(
         "doc_id", *map(count, PATTERNS), F.sha2(_listed(F.filter(spans, lambda s: s["fixed"])), 256).alias("base_sha256"),
         _listed(spans).alias("spans"))
 
