@@ -18,7 +18,7 @@ from voltaframe.operators.ids import dense_ids
 from voltaframe.operators.reshape import (date_spine, deduplicate, generate_series, pivot,
                                           star, union_relations, unpivot)
 from voltaframe.operators.series import linear_trend, mase
-from voltaframe.operators.spatial import nearest_planar, pairs_within_radius
+from voltaframe.operators.spatial import chained_points, nearest_planar, pairs_within_radius
 
 
 def _lcs_dp(a: str, b: str) -> int:
@@ -123,6 +123,25 @@ def test_pairs_within_radius_matches_brute_force(spark, radius):
     assert got == want
 
 
+@pytest.mark.parametrize("step", [0.5, 10.0, 400.0])
+def test_chained_points_match_a_plain_search(spark, step):
+    rng = random.Random(5)
+    points = [(rng.gauss(41.9, 0.3), rng.gauss(-87.7, 0.3)) for _ in range(150)]  # a crowded place
+    points += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(100)]
+    points += [(0.0, 179.99), (0.0, -179.99), (89.99, 10.0), (89.99, -170.0), points[0]]
+    want, todo = {}, sorted(set(points))
+    for first in todo:  # in ascending order, so the first point to reach another is the smallest of its chain
+        reached = [] if first in want else [first]
+        while reached:
+            at = reached.pop()
+            want[at] = first
+            near = [p for p in todo if p not in want and p not in reached and _haversine(*at, *p) <= step]
+            reached += near
+    odd = [(None, 1.0), (1.0, None), (float("nan"), 1.0)]
+    got = chained_points(spark.createDataFrame(points + odd, "lat double, lon double"), "lat", "lon", step).collect()
+    assert len(got) == len(want) and {(r["lat"], r["lon"]): tuple(r["first"]) for r in got} == want
+
+
 def test_dense_ids_are_gapless_and_ordered(spark):
     rows = [(f"n{i % 37}", None if i % 11 == 0 else f"a{i % 5}") for i in range(500)]
     rows += [(None, "x"), (None, None)]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from voltaframe.operators.fuzzy import lcs_ratio
-from voltaframe.plans.capacity import plant_capacity_factors, supply_margin_outlook
+from voltaframe.plans.capacity import load_pockets, plant_capacity_factors, supply_margin_outlook
 from voltaframe.plans.forecasts import load_outlook
 from voltaframe.plans.resources import plant_crosswalk
 from voltaframe.sources.schemas import PLANT_CAPACITY, PLANTS, RESOURCE_UNITS
@@ -67,3 +67,15 @@ def test_crosswalk_equals_comparing_all_pairs(spark):
         want.add((year, name, *((best[1], best[2], -best[0]) if -best[0] > 80 else (None, None, None))))
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert any(r["plant_id_eia"] is None for r in got) and any(r["similarity"] == 100 for r in got)
+
+
+def test_load_pockets_count_each_plant_once(spark):
+    # 0.1 degrees of latitude are 6.9 miles: three sites form a chain whose ends lie 13.8 miles apart
+    centers = [("A", "1 Elm", 40.0, -88.0), ("A", "1 Elm", 40.0, -88.0), ("B", None, 40.1, -88.0), ("B", None, 40.2, -88.0),
+               ("C", "x", 40.2, -88.0), ("D", "y", 45.0, -88.0), ("E", "z", None, -88.0), ("F", "z", 50.0, None)]
+    plants = spark.createDataFrame([{"plant_id_eia": i, "latitude": lat, "longitude": lon} for i, lat, lon in
+                                    [(1, 40.1, -88.0), (2, 40.5, -88.0), (3, 39.6, -88.0), (4, None, -88.0), (5, 40.1, -88.1)]], PLANTS)
+    capacity = spark.createDataFrame([(1, 2024, 7.0), (1, 2024, 7.0), (1, 2023, 99.0), (2, 2024, 5.0), (3, 2024, 50.0), (5, 2024, None)],
+                                     PLANT_CAPACITY)
+    got = load_pockets(spark.createDataFrame(centers, "name string, address string, latitude double, longitude double"), plants, capacity)
+    assert sorted(map(tuple, got.collect())) == [(40.0, -88.0, 3, 3, 3, 12.0), (45.0, -88.0, 1, 1, 0, 0.0)]

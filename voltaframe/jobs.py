@@ -384,6 +384,12 @@ def plant_capacity_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capacity.plant_capacity_factors(w.plant_months, w.src.plant_capacity)
 
 
+def data_center_load_pockets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of neighbouring data centers with the plant capacity around each, every plant counted once."""
+    w = Warehouse(spark, tables_dir)
+    return capacity.load_pockets(w.data_centers, w.src.plants, w.src.plant_capacity)
+
+
 def state_carbon_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly generation of each state by carbon intensity and dispatchability."""
     return capacity.carbon_mix_by_year(Warehouse(spark, tables_dir).combine_generation)

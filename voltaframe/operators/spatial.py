@@ -1,6 +1,6 @@
-"""Spatial joins by grid blocking: nearest point and all pairs within a radius.
+"""Spatial joins by grid blocking: nearest point, all pairs within a radius, chains of near points.
 
-Both are equi-joins on grid cells, so no pair of far-apart points is ever
+All are equi-joins on grid cells, so no pair of far-apart points is ever
 formed; the nearest search narrows its cells level by level.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaframe.functions.columns import EARTH_RADIUS_MILES, haversine_distance
+from voltaframe.operators.graph import components
 from voltaframe.session import checkpoint_root
 
 
@@ -95,6 +96,11 @@ def _unit_vector(lat: Column, lon: Column) -> list[Column]:
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
 
+def _chord(miles: float) -> float:
+    """Straight-line length of a great-circle distance, in earth radii."""
+    return 2 * math.sin(min(miles / (2 * EARTH_RADIUS_MILES), math.pi / 2))
+
+
 def pairs_within_radius(left: DataFrame, right: DataFrame, l_lat: str, l_lon: str,
                         r_lat: str, r_lon: str, radius_miles: float) -> DataFrame:
     """All (left, right) row pairs whose great-circle distance is <= ``radius_miles``.
@@ -104,9 +110,7 @@ def pairs_within_radius(left: DataFrame, right: DataFrame, l_lat: str, l_lon: st
     neighbouring cells; only those candidates are compared.  Adds
     ``distance_miles``.
     """
-    chord = 2 * EARTH_RADIUS_MILES * math.sin(min(radius_miles / (2 * EARTH_RADIUS_MILES),
-                                                  math.pi / 2))
-    cell = max(chord * 1.0001, 1e-6) / EARTH_RADIUS_MILES
+    cell = max(_chord(radius_miles) * 1.0001, 1e-6 / EARTH_RADIUS_MILES)
     r_cells = right.filter(F.col(r_lat).isNotNull() & F.col(r_lon).isNotNull()).select(
         "*", *[F.floor(v / cell).alias(f"_c{i}")
                for i, v in enumerate(_unit_vector(F.col(r_lat), F.col(r_lon)))])
@@ -120,3 +124,40 @@ def pairs_within_radius(left: DataFrame, right: DataFrame, l_lat: str, l_lon: st
               .drop("_c0", "_c1", "_c2"))
     dist = haversine_distance(F.col(l_lat), F.col(l_lon), F.col(r_lat), F.col(r_lon))
     return joined.withColumn("distance_miles", dist).filter(F.col("distance_miles") <= radius_miles)
+
+
+def chained_points(points: DataFrame, lat: str, lon: str, step_miles: float) -> DataFrame:
+    """(lat, lon, first) per distinct coordinate: the smallest point that steps of ``step_miles`` at most lead to.
+
+    ``first`` is a struct of latitude and longitude, the same for all points of
+    a chain.  Points without a coordinate are left out.
+
+    Grid cells are so small that all points of one are a single step apart, so a
+    crowded place costs no pairs of its own.  Only cells within reach of each
+    other meet, and their points are compared where their smallest points are
+    more than a step apart.
+    """
+    cell = max(_chord(step_miles) * 0.999 / math.sqrt(3), 1e-9)
+    axes = ["_c0", "_c1", "_c2"]
+    sites = (points.filter(_is_number(lat) & _is_number(lon)).select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
+             .select("*", *[F.floor(v / cell).alias(c) for c, v in zip(axes, _unit_vector(F.col("_lat"), F.col("_lon")))]))
+    heads = sites.groupBy(*axes).agg(F.min(F.struct("_lat", "_lon")).alias("head"))
+    located = sites.join(heads, axes).select("head", "_lat", "_lon")
+
+    # a step spans two cells at most along each axis; one direction of each pair is enough
+    steps = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
+    moved = heads.withColumn("_step", F.explode(F.array(*[F.array(*map(F.lit, s)) for s in steps])))
+    near = (moved.select(F.col("head").alias("a"), *[(F.col(c) + F.col("_step")[i]).alias(c) for i, c in enumerate(axes)])
+            .join(heads.withColumnRenamed("head", "b"), axes).select("a", "b")
+            .withColumn("_linked", _miles_between("a._lat", "a._lon", "b._lat", "b._lon") <= step_miles))
+    one, two = (located.select(F.col("head").alias(side), F.col("_lat").alias(f"_lat_{side}"), F.col("_lon").alias(f"_lon_{side}"))
+                for side in "ab")
+    compared = (near.filter(~F.col("_linked")).join(one, "a").join(two, "b")
+                .filter(_miles_between("_lat_a", "_lon_a", "_lat_b", "_lon_b") <= step_miles).select("a", "b"))
+    chains = components(near.filter("_linked").select("a", "b").unionByName(compared))
+    return (located.join(chains.withColumnRenamed("node", "head"), "head", "left")
+            .select(F.col("_lat").alias(lat), F.col("_lon").alias(lon), F.coalesce("component", "head").alias("first")))
+
+
+def _miles_between(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    return haversine_distance(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2))

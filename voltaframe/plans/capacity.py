@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltaframe.functions import classify
 from voltaframe.functions.columns import days_in_month
+from voltaframe.operators.spatial import chained_points, pairs_within_radius
 from voltaframe.plans.forecasts import FOCUS_COUNTIES, FOCUS_STATE, FOCUS_ZONE
 from voltaframe.plans.marts import fuel_key
 
@@ -51,3 +52,30 @@ def supply_margin_outlook(outlook: DataFrame, plants: DataFrame, capacity: DataF
             .withColumn("capacity_year", F.least("year", newest)).join(installed, "capacity_year", "left")
             .select("publication_year", "year", "peak_mw", "capacity_year", "capacity_mw", spare.alias("spare_capacity_mw"),
                     (spare / F.nullif("peak_mw", F.lit(0.0))).alias("reserve_margin")))
+
+
+def load_pockets(data_centers: DataFrame, plants: DataFrame, capacity: DataFrame, step_miles: float = 10.0,
+                 supply_miles: float = 25.0) -> DataFrame:
+    """Groups of neighbouring data centers, and the capacity of the plants around each group.
+
+    Sites belong together if steps of ``step_miles`` at most lead from one to the
+    other.  A plant counts once for a pocket, however many of its sites lie
+    within ``supply_miles``, with the capacity of the newest report.  Repeated
+    rows change nothing, and plants without a reported capacity add none.
+    """
+    coordinates = ["latitude", "longitude"]
+    sites = chained_points(data_centers, *coordinates, step_miles).withColumnRenamed("first", "pocket")
+    tenants = (data_centers.join(sites, coordinates).select("pocket", "name", "address").distinct()
+               .groupBy("pocket").agg(F.count("*").alias("data_center_count")))
+    located = plants.select("plant_id_eia", F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"))
+    suppliers = (pairs_within_radius(sites, located, *coordinates, "_plat", "_plon", supply_miles)
+                 .select("pocket", "plant_id_eia").distinct())
+    newest = capacity.select(F.max("report_year")).scalar()
+    rated = (capacity.filter(F.col("report_year") == newest).groupBy("plant_id_eia")
+             .agg(F.max("nameplate_capacity_mw").alias("_mw")))
+    supply = (suppliers.join(rated, "plant_id_eia", "left").groupBy("pocket")
+              .agg(F.count("*").alias("plant_count"), F.sum("_mw").alias("capacity_mw")))
+    return (sites.groupBy("pocket").agg(F.count("*").alias("site_count")).join(tenants, "pocket").join(supply, "pocket", "left")
+            .select(F.col("pocket._lat").alias("anchor_latitude"), F.col("pocket._lon").alias("anchor_longitude"), "site_count",
+                    "data_center_count", F.coalesce("plant_count", F.lit(0)).alias("plant_count"),
+                    F.coalesce("capacity_mw", F.lit(0.0)).alias("capacity_mw")))
