@@ -1,8 +1,10 @@
 """Links and groups of embeddings against all pairs."""
 
 import numpy as np
+import pytest
 
-from voltaframe.llm.embedding_dedup import embedding_links
+from voltaframe.llm import embedding_dedup
+from voltaframe.llm.embedding_dedup import SmallWorld, audit, compared, embedding_links, searched, unit
 
 SCHEMA = "n_links string, embedding array<float>, vec_id long"
 
@@ -20,7 +22,10 @@ def vectors():
     return out + [(5000 + i, v) for i, v in enumerate(odd)]
 
 
-def test_links_match_all_pairs(spark):
+@pytest.mark.parametrize("shard_nodes", [embedding_dedup.SHARD_NODES, 150])
+def test_links_match_all_pairs(spark, monkeypatch, shard_nodes):
+    monkeypatch.setattr(embedding_dedup, "SHARD_NODES", shard_nodes)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_NODES", shard_nodes // 3)
     rows = vectors()
     got = {r["vec_id"]: tuple(r)[1:] for r in embedding_links(
         spark.createDataFrame([("x", v, i) for i, v in rows], SCHEMA)).collect()}
@@ -44,5 +49,19 @@ def test_links_match_all_pairs(spark):
     assert all(got[i] == want[i] for i in range(5000, 5008))
 
 
+def test_audit_is_not_deceived_by_a_dense_group(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TOP_NODES", 16)
+    rng = np.random.default_rng(1)
+    pairs = np.repeat(rng.normal(size=(1500, 16)), 2, axis=0) + rng.normal(size=(3000, 16)) * 0.05
+    dense = rng.normal(size=16) + rng.normal(size=(400, 16)) * 0.05
+    nodes = unit(np.concatenate([pairs, dense]))
+    graph = SmallWorld(nodes)
+    graph.beam = 1  # finds a dense group's members, but one of two links of a pair at best
+    audit(graph, nodes, 0.9)
+    sparse = nodes[:3000].astype("f4")
+    true = len(compared(graph, sparse, 0.9)[0])
+    assert graph.beam > 1 and len(searched(graph, sparse, 0.9)[0]) >= 0.96 * true
+
+
 def test_empty_table(spark):
     assert embedding_links(spark.createDataFrame([], SCHEMA)).count() == 0

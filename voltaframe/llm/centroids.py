@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaframe.llm.frames import is_finite_vector, map_batches, matrix, stored, totals
+from voltaframe.llm.frames import is_finite_vector, map_batches, matrix, totals
+from voltaframe.session import stored
 
 CLUSTERS, ROUNDS, SEED = 8, 10, 3
 COMPONENTS = 64

@@ -2,9 +2,9 @@
 
 Equal vectors are one node.  Nodes are dealt at random to shards of bounded
 size, and each shard gets a hierarchical navigable small-world graph.  Every
-node queries every shard, in blocks.  The beam starts at the width at which a
-shard finds its own nodes, and is widened while an audit against all nodes of
-the shard misses links.  A query that lands in a dense group, which no beam
+node queries every shard: a task loads one graph and streams blocks of nodes
+through it.  The beam starts at the width at which a shard finds its own nodes,
+and is widened while an audit against all nodes of the shard misses links.  A query that lands in a dense group, which no beam
 would hold, is compared with the whole shard.  Links are verified in double
 precision.  A block returns link counts and a spanning forest of its links,
 never the links themselves, so a large group of near copies costs no more rows
@@ -19,19 +19,24 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaframe.llm.frames import stored
-from voltaframe.llm.graph import components
+from voltaframe.operators.graph import components
+from voltaframe.session import stored
+
 
 MIN_COSINE = 0.9
-#: Most nodes of a shard's graph, and of a block of queries, on average.
-SHARD_NODES, BLOCK_NODES = 60_000, 12_000
+#: Most nodes of a shard's graph, and of a block of queries, on average; fewer if the vectors are longer than WIDTH.
+SHARD_NODES, BLOCK_NODES, WIDTH = 60_000, 12_000, 512
+#: Blocks that a graph serves each time it is loaded.
+BLOCKS_A_LOAD = 4
 #: Links per node on each level, the share of nodes that reach the next level, and the most nodes of the topmost level,
 #: which has no links: a search meets all its nodes.
 DEGREE, LEVEL_SHARE, TOP_NODES = 16, 1 / 16, 4_096
 FIRST_BEAM, RECALL, AUDITED = 32, 0.98, 256
+#: Samples of AUDITED queries that an audit draws at most in search of queries with links.
+AUDIT_DRAWS = 8
 #: Nodes that a search expands at once.
 EXPANDED = 8
 QUERIES_AT_ONCE = 512
@@ -183,10 +188,26 @@ def searched(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.n
 
 
 def audit(graph: SmallWorld, queries: np.ndarray, least: float) -> None:
-    """Widen the graph's beam while a sample of ``queries`` misses links."""
-    sample = queries[np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int)].astype("f4")
-    true = len(compared(graph, sample, least)[0])
-    while graph.beam < len(graph.vectors) and len(searched(graph, sample, least)[0]) < RECALL * true:
+    """Widen the graph's beam until searches find nearly all links of the sampled queries.
+
+    Queries count alike however many links they have, and those in dense groups
+    are judged apart from the others, so neither kind hides what the other misses.
+    """
+    order = np.random.default_rng(0).permutation(len(queries))[:AUDIT_DRAWS * AUDITED]
+    sample, true = np.empty((0, queries.shape[1]), "f4"), np.empty(0, "i8")
+    for start in range(0, len(order), AUDITED):
+        drawn = queries[order[start:start + AUDITED]].astype("f4")
+        links = np.bincount(compared(graph, drawn, least)[0], minlength=len(drawn))
+        sample, true = np.concatenate([sample, drawn[links > 0]]), np.r_[true, links[links > 0]]
+        if np.sum(true <= CROWDED) >= AUDITED // 2:
+            break
+    kinds = [kind for kind in (true > CROWDED, true <= CROWDED) if kind.any()]
+
+    def misses() -> bool:
+        found = np.bincount(searched(graph, sample, least)[0], minlength=len(sample)) / true
+        return any(found[kind].mean() < RECALL for kind in kinds)
+
+    while kinds and graph.beam < len(graph.vectors) and misses():
         graph.beam *= 2
 
 
@@ -212,18 +233,16 @@ def join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def link_block(block: dict, shard: dict, least: float) -> pd.DataFrame:
-    """Links of a block of nodes into one shard.
+    """Links of a block of nodes, with ``unit`` vectors, into one shard.
 
     Per linked node: how many vectors of the shard it links to (for the block's
     nodes), and the smallest node of its tree among these links.
     """
-    inner, outer = unit(block["vectors"].astype("f8")), unit(shard["vectors"].astype("f8"))
     ids = np.union1d(block["ids"], shard["ids"])  # numbered by id, so that the smallest item has the smallest id
     at_block, at_shard = np.searchsorted(ids, block["ids"]), np.searchsorted(ids, shard["ids"])
     counts, root = np.zeros(len(ids), "i8"), np.arange(len(ids))
-    audit(shard["graph"], inner, least - ROUNDING)
-    for start in range(0, len(inner), QUERIES_AT_ONCE):
-        q, node = links_into(shard["graph"], outer, inner[start:start + QUERIES_AT_ONCE], least)
+    for start in range(0, len(block["unit"]), QUERIES_AT_ONCE):
+        q, node = links_into(shard["graph"], shard["unit"], block["unit"][start:start + QUERIES_AT_ONCE], least)
         a, b = at_block[start + q], at_shard[node]
         np.add.at(counts, a[a != b], shard["copies"][node[a != b]])
         root = join_trees(root, a, b)
@@ -247,12 +266,14 @@ def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     nodes = rows.where("embedding is not null and vec_id is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(nodes.withColumn("size", F.size("embedding")), "vectors")
-    n_nodes = nodes.count()
-    n_shards = -(-n_nodes // SHARD_NODES)
+    n_nodes, n_values = nodes.agg(F.count("*"), F.sum("size")).first()
     if not n_nodes:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.col("vec_id").isNotNull().alias("kept"))
 
+    def pieces(of_nodes: int) -> int:
+        return -(-max(n_nodes, n_values // WIDTH) // of_nodes)
+
     def packed(part: pd.DataFrame, with_graph: bool) -> bytes:
         part = part.sort_values("node")
         vectors = np.stack(part["embedding"])
@@ -269,17 +290,33 @@ def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
                 .applyInPandas(build, f"size int, {name} long, {name}_data binary"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, audited = {}, False
         for batch in batches:
             for i in range(batch.num_rows):
-                block, shard = (pickle.loads(batch.column(c)[i].as_py()) for c in range(2))
-                yield pa.RecordBatch.from_pandas(link_block(block, shard, least), preserve_index=False)
-
-    shards = stored(grouped("shard", n_shards, True), "graphs")
-    blocks = grouped("block", -(-n_nodes // BLOCK_NODES), False)
-    # every block queries every shard: one row, and one task, for each such pair
-    targets = blocks.select("size", "block_data", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))).alias("shard"))
-    found = stored(targets.join(shards, ["size", "shard"]).select("block_data", "shard_data")
-                   .repartition(n_shards * -(-n_nodes // BLOCK_NODES))
+                size, data = batch.column(0)[i].as_py(), pickle.loads(batch.column(1)[i].as_py())
+                data |= {"size": size, "unit": unit(data["vectors"].astype("f8"))}
+                if "graph" in data:
+                    shard, audited = data, False
+                elif shard.get("size") == size:  # a shard may hold no vector of this length
+                    if not audited:  # nodes are dealt at random, so one block speaks for the others
+                        audit(shard["graph"], data["unit"], least - ROUNDING)
+                        audited = True
+                    yield pa.RecordBatch.from_pandas(link_block(data, shard, least), preserve_index=False)
+
+    n_shards, n_blocks = pieces(SHARD_NODES), pieces(BLOCK_NODES)
+    n_loads = -(-n_blocks // BLOCKS_A_LOAD)
+    graphs, blocks = stored(grouped("shard", n_shards, True), "graphs"), grouped("block", n_blocks, False)
+
+    def numbers(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    # every block meets every shard; a task holds one graph at a time, followed by its blocks
+    loaded = graphs.withColumn("load", numbers(n_loads)).select("size", "shard", "load", F.lit(-1).alias("block"), F.col("shard_data").alias("data"))
+    asking = blocks.withColumn("shard", numbers(n_shards)).select(
+        "size", "shard", F.pmod("block", F.lit(n_loads)).alias("load"), "block", F.col("block_data").alias("data"))
+    found = stored(loaded.unionByName(asking)
+                   .repartitionById(n_shards * n_loads, (F.col("shard") * n_loads + F.col("load")).cast("int"))
+                   .sortWithinPartitions("size", "shard", "load", "block").select("size", "data")
                    .mapInArrow(link, "node long, n_links long, component long"), "vector-links")
 
     reached = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")))

@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus operators: Arrow batches, fresh column names, stored steps."""
+"""Small helpers shared by the corpus operators: Arrow batches, fresh column names, totals."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from voltaframe.session import work_dir
 
 #: Rows handed to a batch function at once; keeps a task's memory flat whatever the partition's size.
 BATCH_ROWS = 512
@@ -62,17 +61,6 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    What follows restarts from these files when an executor is lost, nothing
-    upstream is computed twice, and Spark knows the true size of the result.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def totals(df: DataFrame, fn: Callable[[pa.RecordBatch], np.ndarray], length: int, kind: str = "long") -> np.ndarray:
     """The sum of the arrays that ``fn`` makes of the Arrow batches of ``df``.
 

@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaframe.llm.frames import as_bytes, map_batches, stored, totals
+from voltaframe.llm.frames import as_bytes, map_batches, totals
 from voltaframe.operators.ids import dense_ids
+from voltaframe.session import stored
 
 #: Features are runs of up to so many words, hashed to so many buckets.
 LONGEST_RUN, BUCKETS = 1, 10_000

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaframe.llm.frames import BATCH_ROWS, as_bytes, fresh_name, map_batches, stored
+from voltaframe.llm.frames import BATCH_ROWS, as_bytes, fresh_name, map_batches
+from voltaframe.session import stored
 
 #: Shortest key, in code points, that counts as repeated.
 MIN_CHARS = 10

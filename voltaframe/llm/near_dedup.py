@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaframe.llm.frames import as_bytes, fresh_name, map_batches, stored
-from voltaframe.llm.graph import components
+from voltaframe.llm.frames import as_bytes, fresh_name, map_batches
+from voltaframe.operators.graph import components
+from voltaframe.session import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8

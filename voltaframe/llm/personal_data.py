@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from voltaframe.llm.frames import fresh_name, stored
+from voltaframe.llm.frames import fresh_name
+from voltaframe.session import stored
 
 # Possessive quantifiers and look-behinds only spare retries that cannot succeed; they change no match.
 #: Kinds with a fixed pattern, in the order in which spans at one place are listed.
