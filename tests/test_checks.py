@@ -126,7 +126,7 @@ def test_shared_passes_count_what_each_check_returns(spark, tables_root):
 
     w = Warehouse(spark, f"{tables_root}/odd")
     status = run_checks(spark, quality.configured_checks(w))
-    assert status._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") <= 33
+    assert status._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") <= 27
     counted = {r["check_name"]: r["failures"] for r in status.collect()}
     assert counted.keys() == quality.THRESHOLD_CHECKS.keys()
     for name in quality.shared_passes(w):

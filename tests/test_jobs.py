@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_bag
 from voltaframe import jobs
 from voltaframe.operators.fuzzy import lcs_ratio
+from voltaframe.sources.landing import TableStore
 from voltaframe.sources.schemas import SOURCES
 from voltaframe.sources.tables import Sources
+from voltaframe.sources.workbook import ingest_forecasts
 
 
 def write_tables(spark, tables: dict[str, list[tuple]], base: str | None = None) -> str:
@@ -95,9 +97,12 @@ def test_geocode_snapshot_restore_refresh(spark):
                    ("A", 4): (4.0, 9.0)}
     restored = sorted(tuple(r) for r in jobs.restore_data_centers(spark, folder).collect())
     assert restored == [("Y", "8 St", None, None), ("Y", "8 St", None, None)]
-    store = jobs.snapshot_data_centers(spark, folder)
+    saved = f"{folder}/saved"
+    Sources(spark, folder).data_center_snapshots.write.partitionBy("snapshot_ts").parquet(saved)
+    store = jobs.snapshot_data_centers(spark, folder, saved)
     assert store.count() == 3 + 4
     assert store.filter(F.col("snapshot_ts") == dt.datetime(2025, 9, 8)).count() == 4
+    assert jobs.snapshot_data_centers(spark, folder, saved, dt.datetime(2025, 9, 9)).count() == 3 + 4 + 4
     refreshed = sorted(tuple(r) for r in jobs.refresh_data_centers(spark, folder).collect())
     assert refreshed == sorted([("A", "1 St", 4.0, 9.0), ("B", "2 St", None, None),
                                 ("C", "3 St", None, None), ("A", "1 St", 4.0, 9.0)])
@@ -111,7 +116,8 @@ def test_geocode_snapshot_restore_refresh(spark):
         jobs.refresh_data_centers(spark, write_tables(spark, {}))
     # an empty current table adds no snapshot
     empty = write_tables(spark, {"data_center_snapshots": snaps})
-    assert jobs.snapshot_data_centers(spark, empty).count() == 3
+    assert jobs.snapshot_data_centers(spark, empty, saved).count() == 3 + 4 + 4
+    assert jobs.snapshot_data_centers(spark, empty).count() == 0
 
 
 def test_data_center_dimension_ids(spark, tables_root):
@@ -134,8 +140,12 @@ def test_forecast_laws(spark, tables_root, folder):
     assert landed.select("pk").distinct().count() == landed.count()
     full = [tuple(r) for r in landed.collect()]
     for cutoff in ("2016", "2019-load", "2020", "2099"):
-        resumed = jobs.resume_forecast_ingest(spark, tables, cutoff)
-        assert_same_bag([tuple(r) for r in resumed.collect()], full, resumed.columns)
+        src, root = Sources(spark, tables), tempfile.mkdtemp()
+        early, _ = ingest_forecasts(src.forecast_rows.filter(F.col("file_name") < cutoff), src.forecast_sheets)
+        TableStore(spark, root).replace("forecasts", early)
+        for _ in range(2):  # a second run appends nothing
+            resumed = jobs.resume_forecast_ingest(spark, tables, root)
+            assert_same_bag([tuple(r) for r in resumed.collect()], full, resumed.columns)
 
 
 def test_land_sources_and_build_warehouse(spark, tables_root):

@@ -132,20 +132,20 @@ def forecast_ingest_rejects(spark: SparkSession, tables_dir: str,
     return _land_forecasts(spark, tables_dir, root).read("forecast_rejects")
 
 
-def resume_forecast_ingest(spark: SparkSession, tables_dir: str, cutoff: str = "2020",
-                           root: str | None = None) -> DataFrame:
-    """Land the tabs before ``cutoff``, then resume over all tabs inserting absent keys only."""
+def resume_forecast_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add the forecast rows that the table landed under ``root`` lacks; rows already there never change.
+
+    A landing that stopped part-way is completed this way.  Running it again
+    appends nothing.
+    """
     src = Sources(spark, tables_dir)
-    store = TableStore(spark, root or work_dir(spark, "forecast-resume"))
-    rows, sheets = src.forecast_rows, src.forecast_sheets
-    early, _ = workbook.ingest_forecasts(rows.filter(F.col("file_name") < cutoff), sheets)
-    store.replace("forecasts", early)
-    full, _ = workbook.ingest_forecasts(rows, sheets)
-    for _ in range(2):  # the second pass proves the resume appends nothing new
-        missing = workbook.append_absent_keys(store.read("forecasts"), full)
-        if not missing.isEmpty():
-            store.append("forecasts", missing)
-    return store.read("forecasts")
+    store = TableStore(spark, root or work_dir(spark, "forecast-landing"))
+    rows, _ = workbook.ingest_forecasts(src.forecast_rows, src.forecast_sheets)
+    if store.exists("forecasts"):
+        rows = workbook.append_absent_keys(store.read("forecasts"), rows)
+        if rows.isEmpty():
+            return store.read("forecasts")
+    return store.append("forecasts", rows)
 
 
 # ---------------------------------------------------------------- data centers
@@ -196,15 +196,13 @@ def restore_data_centers(spark: SparkSession, tables_dir: str,
     return store.read("data_centers")
 
 
-def snapshot_data_centers(spark: SparkSession, tables_dir: str,
-                          ts: dt.datetime = DEFAULT_SNAPSHOT_TS,
-                          store_path: str | None = None) -> DataFrame:
-    """Append the geocoded data-center table to a snapshot store seeded with the saved snapshots."""
-    src = Sources(spark, tables_dir)
+def snapshot_data_centers(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                          ts: dt.datetime = DEFAULT_SNAPSHOT_TS) -> DataFrame:
+    """Append the geocoded data-center table, if it holds rows, to the snapshot store; returns all snapshots."""
     store_path = store_path or work_dir(spark, "dc-snapshots")
-    src.data_center_snapshots.write.mode("append").partitionBy("snapshot_ts").parquet(store_path)
-    current = _geocoded(src).select("name", "address", "latitude", "longitude")
-    snapshots.append_snapshot(current, store_path, ts)
+    current = _geocoded(Sources(spark, tables_dir)).select("name", "address", "latitude", "longitude")
+    if not snapshots.append_snapshot(current, store_path, ts) and not TableStore(spark, store_path).folders(store_path):
+        return spark.createDataFrame([], DATA_CENTER_SNAPSHOTS)
     return snapshots.read_store(spark, store_path, DATA_CENTER_SNAPSHOTS)
 
 

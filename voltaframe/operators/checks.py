@@ -146,13 +146,17 @@ def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field_name:
     """(value, count) pairs present on one side only, tagged model_only / to_only."""
     a = df.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
     b = to.groupBy(F.col(field_name).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return _one_sided(a, b, [column, "num_rows"], "side", "model_only", "to_only")
+    return one_sided(_both(a, b, [column, "num_rows"]), "_in_a", [column, "num_rows"], "side", "model_only", "to_only")
 
 
-def _one_sided(a: DataFrame, b: DataFrame, columns: Sequence[str], tag: str, only_a: str, only_b: str) -> DataFrame:
-    """Distinct rows found on one side only (NULLs equal), tagged; each side is read once."""
-    both = a.select(*columns, F.lit(True).alias("_in_a")).unionByName(b.select(*columns, F.lit(False).alias("_in_a")))
-    sides = both.groupBy(*columns).agg(F.bool_and("_in_a").alias("_a"), F.bool_or("_in_a").alias("_any_a"))
+def _both(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of both sides, with ``_in_a`` for those of the first."""
+    return a.select(*columns, F.lit(True).alias("_in_a")).unionByName(b.select(*columns, F.lit(False).alias("_in_a")))
+
+
+def one_sided(both: DataFrame, in_a: str, columns: Sequence[str], tag: str, only_a: str, only_b: str) -> DataFrame:
+    """Distinct rows found on one side only (NULLs equal), tagged; the column ``in_a`` tells the side of a row."""
+    sides = both.groupBy(*columns).agg(F.bool_and(in_a).alias("_a"), F.bool_or(in_a).alias("_any_a"))
     return (sides.filter(F.col("_a") == F.col("_any_a"))
             .select(F.when(F.col("_a"), only_a).otherwise(only_b).alias(tag), *columns))
 
@@ -184,7 +188,7 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
     if strict:
         return (x.exceptAll(y).select(F.lit("a_minus_b").alias(tag), *cols)
                 .unionByName(y.exceptAll(x).select(F.lit("b_minus_a").alias(tag), *cols)))
-    return _one_sided(x, y, cols, tag, "a_minus_b", "b_minus_a")
+    return one_sided(_both(x, y, cols), "_in_a", cols, tag, "a_minus_b", "b_minus_a")
 
 
 _GAPS = {"not_allowed": lambda u, n: u != n, "allowed": lambda u, n: u > n,

@@ -61,9 +61,8 @@ def check_equal_rowcount(w: Warehouse) -> DataFrame:
 def check_equality(w: Warehouse) -> DataFrame:
     """Rows that differ between the newest and the previous data-center snapshot."""
     cols = ["name", "address", "latitude", "longitude"]
-    snaps = w.src.data_center_snapshots
-    return C.equality(snapshots.newest_snapshot(snaps).select(*cols),
-                      snapshots.previous_snapshot(snaps).select(*cols), cols)
+    return C.one_sided(snapshots.two_newest_snapshots(w.src.data_center_snapshots), "is_newest", cols,
+                       "which_diff", "a_minus_b", "b_minus_a")
 
 
 def check_expression_is_true(w: Warehouse) -> DataFrame:

@@ -38,12 +38,12 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.filter(F.col("snapshot_ts") == latest).drop("snapshot_ts")
 
 
-def previous_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the second greatest ``snapshot_ts`` without that column."""
-    latest = snapshots.select(F.max("snapshot_ts")).scalar()
-    previous = (snapshots.filter(F.col("snapshot_ts") < latest)
-                .select(F.max("snapshot_ts")).scalar())
-    return snapshots.filter(F.col("snapshot_ts") == previous).drop("snapshot_ts")
+def two_newest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Rows of the two greatest ``snapshot_ts``, with ``is_newest`` in place of that column."""
+    times = snapshots.select("snapshot_ts").distinct().orderBy(F.desc("snapshot_ts")).limit(2)
+    bounds = times.select(F.struct(F.min("snapshot_ts").alias("previous"), F.max("snapshot_ts").alias("newest"))).scalar()
+    return (snapshots.filter(F.col("snapshot_ts") >= bounds["previous"])
+            .withColumn("is_newest", F.col("snapshot_ts") == bounds["newest"]).drop("snapshot_ts"))
 
 
 def restore_into(store, table: str, snapshots: DataFrame) -> bool:
