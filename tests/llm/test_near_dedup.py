@@ -3,9 +3,7 @@
 import random
 
 import numpy as np
-import pytest
 
-from voltaframe.operators.graph import components
 from voltaframe.llm.near_dedup import drop_near_duplicates, duplicate_groups, earliest_darts, shingle_sets
 
 SCHEMA = "group_id string, doc_id long, text string, bucket int"
@@ -80,15 +78,9 @@ def test_empty_table(spark):
     assert duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_components(spark, seed):
-    rng = random.Random(seed)
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
-    links += [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(90)] + [(7, 7)]
-    label = {n: n for link in links for n in link}
-    for _ in label:
-        for a, b in links:
-            label[a] = label[b] = min(label[a], label[b])
-    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    alone = {a for a, b in links if a == b and sum(a in link for link in links) == 1}
-    assert got == {n: c for n, c in label.items() if n not in alone}
+def test_a_text_meets_its_repetitions(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(150)) for _ in range(80)]
+    rows = [("g", 2 * i + twice, " ".join([t] * (3 if twice else 1)), 1) for i, t in enumerate(texts) for twice in (0, 1)]
+    got = {r["doc_id"]: r["group_id"] for r in duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i - i % 2 for i in range(160)}

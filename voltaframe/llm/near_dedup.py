@@ -1,7 +1,7 @@
 """Near-duplicate documents by DartMinHash signatures and banded joins.
 
-A text is the set of its five-word shingles, each weighted by the damped count
-of its occurrences.  Hashed darts fall on every shingle along a rank axis, as a
+A text is the set of its five-word shingles, each weighted by a little more the
+more often it occurs.  Hashed darts fall on every shingle along a rank axis, as a
 Poisson process that is the same in every document; a dart counts if it lands
 inside the shingle's weight.  Only darts below a rank bound are thrown, about
 k ln k per document whatever its length.  Each dart belongs to one of the k
@@ -32,8 +32,11 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Signature: so many bands of so many coordinates.  A pair at 0.8 shares a band with probability 0.99997.
 BANDS, ROWS = 20, 4
-#: Documents of a bucket that are compared with as many others at once.
-BLOCK_DOCS = 64
+#: What a shingle's weight gains with the logarithm of its count.  Links are judged on plain sets, so a text and the same
+#: text three times over must agree in most coordinates too: at this gain they do in 0.9 of them.
+COUNT_GAIN = 0.1
+#: Documents of a bucket that are compared with as many others at once, and their shingles; fewer if they are long.
+BLOCK_DOCS, BLOCK_SHINGLES = 64, 4_000_000
 #: Odd multipliers that mix words into shingles and darts into hashes.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "u8")
 
@@ -113,7 +116,7 @@ def earliest_darts(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_d
 def sketch_batch(texts: list[bytes], bands: int = BANDS, rows: int = ROWS) -> list[tuple]:
     """Per text: number of distinct shingles, their sorted 32-bit hashes, a 128-bit digest of the set, band hashes."""
     doc, element, count = shingle_sets(texts)
-    signature = earliest_darts(doc, element, 1 + np.log(count), len(texts), bands * rows).reshape(-1, bands, rows)
+    signature = earliest_darts(doc, element, 1 + COUNT_GAIN * np.log(count), len(texts), bands * rows).reshape(-1, bands, rows)
     hashed = np.zeros(signature.shape[:2], "u8")
     for i in range(rows):
         hashed = mixed(hashed + signature[:, :, i] * MIX[i])
@@ -227,12 +230,13 @@ def duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFram
     placed = crowded.select("bucket", "doc_id", "n_shingles").join(
         parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "part", F.coalesce("component", "doc_id")).drop("component")
-    sizes = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("largest"),
-                                        F.count("*").alias("n_parts"), F.sum("n").alias("n")).where("n_parts > 1")
+    sizes = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    n_blocks = F.greatest(F.sum("n") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)
+    split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), n_blocks.alias("n_blocks"),
+                                        F.count("*").alias("n_parts")).where("n_parts > 1")
     minor = F.col("part") != F.col("largest")
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_DOCS))
-    blocks = stored(placed.join(split.select("bucket", "largest", "n"), "bucket").join(sets, "doc_id")
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil("n_blocks"))
+    blocks = stored(placed.join(split.select("bucket", "largest", "n_blocks"), "bucket").join(sets, "doc_id")
                     .groupBy("bucket", minor.alias("minor"), block.alias("block"))
                     .agg(F.collect_list(F.struct("doc_id", "part", "shingles")).alias("docs")), "apart")
     other = blocks.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("minor", "block", "docs")])
