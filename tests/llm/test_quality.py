@@ -70,3 +70,23 @@ def test_labels_narrow_the_bands(spark):
     assert kept == {r["doc_id"] for r in quality_report(docs, labels).where("kept").collect()}
     assert len(kept & set(range(300, 600))) >= 297 and not kept & set(range(610, 640))
     assert keep_good_documents(docs, labels.limit(0)).count() == 640
+
+
+def test_every_good_text_shapes_the_bands(spark):
+    """One unusual text among thousands and one unusual stretch of a long text, all made up, let others like them stay."""
+    def signs(seed, size):
+        return " ".join(w + "#%&$"[len(w) % 4] * 6 for w in prose(seed, size // 4).split())[:size]
+
+    common = [prose(i)[:800] for i in range(50)] * 100
+    common[2584] = signs(1, 800)
+    long = prose(2, 120_000)[:120 * 4096]
+    texts = [*common, long[:3 * 4096] + signs(3, 4096) + long[4 * 4096:], signs(4, 800), signs(5, 4 * 4096)]
+    labels = spark.range(5001).selectExpr("id AS doc_id", "1 AS quality")
+
+    def kept(texts):
+        docs = spark.createDataFrame([(t, "", i) for i, t in enumerate(texts)], SCHEMA)
+        return {r["doc_id"] for r in quality_report(docs, labels).where("kept").collect()}
+
+    assert kept(texts) == set(range(5003))
+    texts[2584], texts[5000] = common[0], long
+    assert kept(texts) == set(range(5001))

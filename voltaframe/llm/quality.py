@@ -5,17 +5,19 @@ compresses is noise.  zstandard ratios are taken over the whole text and over
 fixed chunks, because a repetitive or random stretch hides in the average of a
 long text, and they are held against bands that depend on the length, because
 short texts compress less.  How well good prose compresses differs between
-corpora, so the bands of chunks are learned from documents labelled as good.
+corpora, so the bands of chunks are learned from all documents labelled as good.
 """
 
 from __future__ import annotations
 
 import functools
+from bisect import bisect_left
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltaframe.llm.frames import as_bytes, filter_batches, map_batches
@@ -30,11 +32,9 @@ TEXT_BANDS = ((500, 1.05, 3.0), (2_000, 1.2, 4.0), (10_000, 1.4, 5.0), (float("i
 CHUNK_BYTES, MAX_BAD_CHUNKS = 4_096, 0.25
 #: The bands of chunks where no labels tell more; a shorter text is one chunk, for which the band of the text is enough.
 CHUNK_BANDS = ((CHUNK_BYTES - 1, 0.0, float("inf")), (float("inf"), 1.3, 5.0))
-#: Bands are learned from so many good documents at most and so many chunks of each, spread over its whole text, with at
-#: least so many chunks a band.
-SAMPLE_DOCUMENTS, SAMPLE_CHUNKS, BAND_CHUNKS = 4_000, 16, 100
-#: A learned band reaches so far beyond the ratios of its sample, so that good documents outside the sample stay;
-#: the fewer chunks it has seen, the farther.
+#: A learned band covers neighbouring lengths with at least so many good chunks.
+BAND_CHUNKS = 100
+#: It reaches so far beyond their ratios, so that good documents without a label stay; the fewer chunks there are, the farther.
 MARGIN = 0.05
 LEVEL = 3
 
@@ -85,7 +85,7 @@ def chunks(text: bytes) -> list[bytes]:
 
 
 def in_band(size: int, ratio: float, bands: tuple) -> bool:
-    low, high = next((low, high) for end, low, high in bands if size <= end)
+    _, low, high = bands[bisect_left(bands, size, key=itemgetter(0))]
     return low <= ratio <= high
 
 
@@ -100,48 +100,47 @@ def in_compression_bands(text: bytes, chunk_bands: tuple = CHUNK_BANDS) -> bool:
     return bad <= MAX_BAD_CHUNKS * len(parts)
 
 
-def bands_around(sizes: np.ndarray, ratios: np.ndarray) -> tuple:
-    """Bands around the ratios of good chunks, by length; lengths outside the sample keep the general bands."""
-    if not len(sizes):
+def bands_around(found: list[Row]) -> tuple:
+    """Bands around the ratios of good chunks, by length; lengths beyond those found keep the general bands.
+
+    ``found`` holds a length, its number of chunks, and their least and greatest ratio, shortest first.
+    """
+    if not found:
         return CHUNK_BANDS
-    margin = 1 + MARGIN * max(1, BAND_CHUNKS / len(sizes))
-    order = np.argsort(sizes, kind="stable")
-    sizes, ratios = sizes[order], ratios[order]
-    bands, start = [(int(sizes[0]) - 1, 0.0, float("inf"))], 0
-    while start < len(sizes):
-        end = int(np.searchsorted(sizes, sizes[min(start + BAND_CHUNKS, len(sizes)) - 1], "right"))
-        if len(sizes) - end < BAND_CHUNKS:
-            end = len(sizes)
-        part = ratios[start:end]
-        bands.append((int(sizes[end - 1]), float(part.min() / margin), float(part.max() * margin)))
-        start = end
+    left = sum(n for _, n, _, _ in found)
+    margin = 1 + MARGIN * max(1, BAND_CHUNKS / left)
+    bands, part, held = [(found[0][0] - 1, 0.0, float("inf"))], [], 0
+    for size, n, least, greatest in found:
+        part += [least, greatest]
+        held, left = held + n, left - n
+        if not left or min(held, left) >= BAND_CHUNKS:
+            bands.append((size, min(part) / margin, max(part) * margin))
+            part, held = [], 0
     return (*bands, CHUNK_BANDS[-1])
 
 
 def learned_bands(docs: DataFrame, labels: DataFrame) -> tuple:
-    """Chunk bands from documents whose ``quality`` in ``labels`` is 1.
+    """Chunk bands from every chunk of all documents whose ``quality`` in ``labels`` is 1.
 
-    The sample is the labelled ids with the smallest hashes, so it has a fixed
-    size and is the same in every run.  Without good documents the general bands hold.
+    Texts are measured where they lie and only their ratios meet the labels, so
+    no text is shuffled.  Repeated rows count once.  Without good documents the
+    general bands hold.
     """
     def measure(batch: pa.RecordBatch) -> dict[str, list]:
         sizes, ratios = [], []
         for text in as_bytes(batch.column(1)):
             words = text.split()
-            good = not fails_base_rules(len(words), repeated_window_words(words))
-            parts = chunks(text) if good else []
-            parts = [parts[i] for i in np.linspace(0, len(parts) - 1, min(len(parts), SAMPLE_CHUNKS)).astype(int)]
+            parts = [] if fails_base_rules(len(words), repeated_window_words(words)) else chunks(text)
             sizes.append([len(part) for part in parts])
             ratios.append([compression_ratio(part) for part in parts])
-        return {"doc_id": batch.column(0), "sizes": sizes, "ratios": ratios}
-
-    sample = (labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-              .distinct())
-    good = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
-    rows = (map_batches(good, measure, "doc_id long, sizes array<long>, ratios array<double>")
-            .groupBy("doc_id").agg(F.min(F.struct("sizes", "ratios")).alias("found"))
-            .select("found.*").collect())  # one short row per sampled document
-    return bands_around(np.array([x for r in rows for x in r["sizes"]], "i8"), np.array([x for r in rows for x in r["ratios"]]))
+        return {"doc_id": batch.column(0), "size": sizes, "ratio": ratios}
+
+    measured = map_batches(docs.select("doc_id", "text"), measure, "doc_id long, size array<int>, ratio array<double>")
+    found = (measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").distinct()
+             .select(F.inline(F.arrays_zip("size", "ratio")))
+             .groupBy("size").agg(F.count("*"), F.min("ratio"), F.max("ratio"))
+             .collect())  # one short row per length of a chunk, so fewer than 2 * CHUNK_BYTES
+    return bands_around(sorted(found))
 
 
 def fails_base_rules(n_words: int, n_repeat_words: int) -> bool:
